@@ -1,15 +1,16 @@
 """Order-based operators that stay parallel when one key holds most rows.
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task. With
-a hot key (an unknown opponent placeholder, a scripted client, a franchise
+a hot key (an unknown-opponent placeholder, a scripted client, a franchise
 with a long history at large scale) that task holds a third of the table.
 The operators here split such keys instead:
 
-* :func:`with_position` numbers rows within a key by range-partitioning on
-  (key, order). A hot key spans several range partitions; each partition
-  numbers its own rows and adds the row counts of the earlier partitions of
-  the same key. The count table has at most one row per (partition, key)
-  pair, so it is bounded by partitions plus keys.
+* :func:`with_position` numbers rows within a key. Rows are first numbered
+  within (key, split), where ``split`` is a coarse prefix of the order such as
+  the game date; a small table of row counts per (key, split) then gives each
+  split group the number of rows that come before it. All values are
+  deterministic functions of the data, so recomputation after a lost
+  executor yields the same numbers.
 * :func:`rolling_mean` cuts each key's numbered rows into fixed-size buckets
   and copies the last ``n`` rows of every bucket into the next one as a halo,
   so a bounded window frame sees its predecessors while no task ever holds
@@ -39,30 +40,37 @@ def _null_safe_on(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Co
 
 
 def with_position(df: DataFrame, order: Sequence, keys: Sequence[str] = (),
-                  name: str = "position", start: int = 1,
-                  num_partitions: int | None = None) -> DataFrame:
+                  split: Sequence[str] = (), split_descending: bool = False,
+                  name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name``: the row's place within ``keys`` when sorted by ``order``.
 
-    ``order`` must make rows unique within a key (end it with an id). Positions
-    start at ``start``. Null keys form their own group. Works without ever
-    placing a whole key, or the whole table, in one task.
+    ``order`` must make rows unique within a key (end it with an id).
+    ``split`` names columns of ``df`` whose sort (descending when
+    ``split_descending``) agrees with ``order``: sorting by ``split`` and then
+    ``order`` gives the same sequence as ``order`` alone. Typically it is the
+    leading order column or a coarser form of it. Each (key, split) group is
+    numbered by one task, so ``split`` should make groups small; the offset
+    table has one row per (key, split) group. Positions start at ``start``;
+    null keys form their own group.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(keys)
+    keys, split = list(keys), list(split)
     order_cols = _cols(order)
-    sort_exprs = [*_cols(keys), *order_cols]
-    ranged = (df.repartitionByRange(n, *sort_exprs)
-                .withColumn("_part", F.spark_partition_id()))
-    local_w = Window.partitionBy("_part", *keys).orderBy(*order_cols)
-    local = ranged.withColumn("_local", F.row_number().over(local_w))
-    counts = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
+    groups = [*keys, *split]
+    if groups:
+        local_w = Window.partitionBy(*groups).orderBy(*order_cols)
+    else:
+        local_w = Window.orderBy(*order_cols)
+    local = df.withColumn("_local", F.row_number().over(local_w))
+    if not split:
+        pos = (F.col("_local") + F.lit(start - 1)).cast("bigint")
+        return local.select(*[F.col(c) for c in df.columns], pos.alias(name))
+    counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows"))
+    split_order = [F.col(c).desc() if split_descending else F.col(c).asc() for c in split]
+    before = (Window.partitionBy(*keys) if keys else Window).orderBy(*split_order) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part", *keys,
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    on = _null_safe_on(local, offsets, ["_part", *keys])
+        *groups, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    on = _null_safe_on(local, offsets, groups)
     joined = local.join(offsets, on, "inner")
     out_cols = [local[c] for c in df.columns]
     pos = (joined["_offset"] + joined["_local"] + F.lit(start - 1)).cast("bigint")
@@ -71,7 +79,7 @@ def with_position(df: DataFrame, order: Sequence, keys: Sequence[str] = (),
 
 def rolling_mean(df: DataFrame, keys: Sequence[str], order: Sequence,
                  values: dict[str, Column | str], n: int = 5,
-                 include_current: bool = True,
+                 include_current: bool = True, split: Sequence[str] = (),
                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Mean of each value over a key's last ``n`` rows in ``order``.
 
@@ -85,7 +93,7 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], order: Sequence,
     keys = list(keys)
     value_exprs = {k: (F.col(v) if isinstance(v, str) else v) for k, v in values.items()}
     staged = df.select("*", *[e.alias(f"_v_{k}") for k, e in value_exprs.items()])
-    seq = with_position(staged, order, keys, name="_seq", start=0)
+    seq = with_position(staged, order, keys, split=split, name="_seq", start=0)
     bucket = F.floor(F.col("_seq") / F.lit(bucket_rows))
     own = seq.withColumn("_bucket", bucket).withColumn("_halo", F.lit(False))
     carry_cols = [*keys, "_seq", *[f"_v_{k}" for k in value_exprs]]
