@@ -103,3 +103,15 @@ def empty_to_null(c) -> Column:
     """Exactly empty text becomes null; blanks and everything else are kept."""
     c = _col(c)
     return F.when(c != F.lit(""), c)
+
+
+def utc_day(c) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(c))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
+def utc_hour_start(c) -> Column:
+    """The start of the UTC hour holding a timestamp."""
+    seconds = F.unix_seconds(_col(c))
+    return F.timestamp_seconds(F.floor(seconds / F.lit(3600)) * F.lit(3600))
