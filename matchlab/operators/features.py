@@ -19,13 +19,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlab.functions.values import (
     DEFAULT_LINE, home_win_label, line_is_missing, line_value, mdy_date, nan_to_null)
 from matchlab.operators.dimension import broadcast_if_small
-from matchlab.operators.ordering import rolling_mean, with_position
+from matchlab.operators.ordering import rolling_mean
+from matchlab.session import new_run_dir
+from matchlab.sources.files import materialize
 
 # Numeric columns filled with their median before training.
 MEDIAN_FILLED = ["spread_favorite", "weather_temperature", "weather_wind_mph",
@@ -124,65 +126,64 @@ def with_team_ids(games: DataFrame, teams: DataFrame) -> DataFrame:
 FORM_ORDER = ["game_date", "game_id", "_home_row", "_away_row"]
 
 
-def add_code_form(df: DataFrame, stats: dict[str, str], include_current: bool = True,
-                  key_null_token: str | None = None) -> DataFrame:
+def add_code_form(df: DataFrame, stats: dict[str, str], include_current: bool = True) -> DataFrame:
     """Rolling means per code and side, named ``<side id>_last5_<stat>``.
 
-    ``stats`` maps a stat name to the column averaged. Rows whose code is null
-    get null form unless ``key_null_token`` is given, in which case all of them
-    form one group under that token.
+    ``stats`` maps a stat name to the column averaged; rows whose code is null
+    get null form. The input is first written as a Parquet table in the
+    shared work folder, so the per-side steps (and their hot-key checks) scan
+    that copy instead of recomputing the cleaning and joins.
     """
-    out = df
+    out = materialize(df, new_run_dir(df.sparkSession, "form_input"))
     for side in ("team_home_id", "team_away_id"):
-        key = "_form_key"
-        key_col = F.col(side) if key_null_token is None \
-            else F.coalesce(F.col(side), F.lit(key_null_token))
-        staged = out.withColumn(key, key_col)
         names = {f"{side}_last5_{s}": c for s, c in stats.items()}
-        has_key = staged.where(F.col(key).isNotNull())
-        no_key = staged.where(F.col(key).isNull())
-        rolled = rolling_mean(has_key, [key], FORM_ORDER, names, n=FORM_GAMES,
+        has_code = out.where(F.col(side).isNotNull())
+        no_code = out.where(F.col(side).isNull()).select(
+            "*", *[F.lit(None).cast("double").alias(n) for n in names])
+        rolled = rolling_mean(has_code, [side], FORM_ORDER, names, n=FORM_GAMES,
                               include_current=include_current, split=["game_date"])
-        for n in names:
-            no_key = no_key.withColumn(n, F.lit(None).cast("double"))
-        out = rolled.unionByName(no_key).drop(key)
+        out = rolled.unionByName(no_code)
     return out
 
 
 def code_values(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """(category, value, code): each category's distinct texts numbered from 0.
 
-    Codes follow code-point order. Numbering is split by a two-character
-    prefix, which agrees with the full order, so no task numbers all values.
+    Codes follow code-point order. The distinct values of a category are
+    bounded by the directory and venue lists, not by the games, so one window
+    partition per category numbers them.
     """
-    parts = [df.select(F.lit(cat).alias("category"), expr.alias("value"))
-             for cat, expr in columns.items()]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    values = values.distinct().withColumn("_prefix", F.substring("value", 1, 2))
-    numbered = with_position(values, ["value"], ["category"], split=["_prefix"],
-                             name="code", start=0)
-    return numbered.select("category", "value", F.col("code").cast("int").alias("code"))
+    entries = F.array(*[F.struct(F.lit(cat).alias("category"), expr.alias("value"))
+                        for cat, expr in columns.items()])
+    values = df.select(F.inline(entries)).distinct()
+    w = Window.partitionBy("category").orderBy("value")
+    return values.select("category", "value",
+                         (F.row_number().over(w) - 1).cast("int").alias("code"))
 
 
-def encode_sides(df: DataFrame, null_token: str) -> tuple[DataFrame, DataFrame]:
-    """Replace both side codes by their per-side number; nulls read as ``null_token``.
+def encode_sides(df: DataFrame, null_token: str,
+                 suffix: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Number both side codes per side; nulls read as ``null_token``.
 
-    Returns (encoded table, vocabulary).
+    Without ``suffix`` the code columns are replaced by their numbers; with
+    it, the numbers are added as ``<side id><suffix>`` next to the codes.
+    Returns (table, vocabulary).
     """
     texts = {"team_home_id": F.coalesce(F.col("team_home_id"), F.lit(null_token)),
              "team_away_id": F.coalesce(F.col("team_away_id"), F.lit(null_token))}
-    vocab = code_values(df, texts)
-    small = broadcast_if_small(vocab)
+    vocab = materialize(code_values(df, texts), new_run_dir(df.sparkSession, "code_values"))
+    small = vocab
     out = df
     for side, text in texts.items():
         v = small.where(F.col("category") == side).select(
             F.col("value").alias("_v"), F.col("code").alias(f"_{side}_code"))
         out = out.join(v, text == F.col("_v"), "left").drop("_v")
-    encoded = out.select(*[F.col(f"_{c}_code").alias(c) if c in texts else F.col(c)
-                           for c in df.columns])
-    return encoded, vocab
+    if suffix is None:
+        cols = [F.col(f"_{c}_code").alias(c) if c in texts else F.col(c) for c in df.columns]
+    else:
+        cols = [F.col(c) for c in df.columns] + \
+            [F.col(f"_{c}_code").alias(f"{c}{suffix}") for c in texts]
+    return out.select(*cols), vocab
 
 
 def base_table(games: DataFrame, teams: DataFrame) -> DataFrame:
@@ -225,25 +226,29 @@ def training_form14(games: DataFrame, teams: DataFrame) -> DataFrame:
     return formed.select("game_id", *zero, "label")
 
 
-def form12_rows(games: DataFrame, teams: DataFrame, include_current: bool = True) -> DataFrame:
-    """form12 rows before encoding: base features, ids, dates, form, label.
+def form12_rows(games: DataFrame, teams: DataFrame,
+                include_current: bool = True) -> tuple[DataFrame, DataFrame]:
+    """form12 rows with codes, their numbers (``*_num``), dates, form and label.
 
     Form is the mean of the scores over the code's last five games on that
     side (with the game itself unless ``include_current`` is false); nulls use
     a slot but are not averaged; no values or no code give 0. Null scores are
-    then 0 and the label compares the filled scores.
+    then 0 and the label compares the filled scores. Codes are numbered before
+    the rolling step, from the cheap joined table. Returns (rows, vocabulary).
     """
     kept = fill_medians(kept_games(games))
     joined = with_team_ids(kept.withColumn("over_under_line", line_form12()), teams)
+    numbered, vocab = encode_sides(joined, NO_CODE_FORM12, suffix="_num")
     stats = {"score_home": "score_home", "score_away": "score_away"}
-    formed = add_code_form(joined, stats, include_current=include_current)
+    formed = add_code_form(numbered, stats, include_current=include_current)
     filled = formed.select(
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c in FORM4 else F.col(c)
           for c in formed.columns])
     filled = (filled.withColumn("score_home", F.coalesce("score_home", F.lit(0)))
                     .withColumn("score_away", F.coalesce("score_away", F.lit(0))))
-    return (filled.withColumn("stadium_neutral", F.col("stadium_neutral").cast("int"))
+    rows = (filled.withColumn("stadium_neutral", F.col("stadium_neutral").cast("int"))
                   .withColumn("label", (F.col("score_home") > F.col("score_away")).cast("int")))
+    return rows, vocab
 
 
 FORM12_COLUMNS = ["game_id"] + FORM12 + ["label"]
@@ -251,10 +256,11 @@ FORM12_COLUMNS = ["game_id"] + FORM12 + ["label"]
 
 def training_form12(games: DataFrame, teams: DataFrame,
                     include_current: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The form12 table, its code vocabulary and its unencoded rows."""
-    rows = form12_rows(games, teams, include_current)
-    encoded, vocab = encode_sides(rows, NO_CODE_FORM12)
-    return encoded.select(*FORM12_COLUMNS), vocab, rows
+    """The form12 table, its code vocabulary and its rows with unnumbered codes."""
+    rows, vocab = form12_rows(games, teams, include_current)
+    table = rows.select(*[F.col(f"{c}_num").alias(c) if c in ("team_home_id", "team_away_id")
+                          else F.col(c) for c in FORM12_COLUMNS])
+    return table, vocab, rows
 
 
 def latest_form(rows: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ The operators here split such keys instead:
   split group the number of rows that come before it. All values are
   deterministic functions of the data, so recomputation after a lost
   executor yields the same numbers.
-* :func:`rolling_mean` cuts each key's numbered rows into fixed-size buckets
-  and copies the last ``n`` rows of every bucket into the next one as a halo,
-  so a bounded window frame sees its predecessors while no task ever holds
-  more than one bucket of a key.
+* :func:`rolling_mean` gives ordinary keys one window partition each and
+  sends only hot keys (more rows than a limit) down a split path: their
+  numbered rows are cut into fixed-size buckets and the last ``n`` rows of
+  every bucket are copied into the next one as a halo, so a bounded window
+  frame sees its predecessors while no task holds more than one bucket.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 # Rows per bucket in the rolling windows: the most rows of one key a window
 # task holds at a time.
 BUCKET_ROWS = 1 << 16
+# Keys with more rows than this are split across tasks in the rolling windows.
+HOT_KEY_ROWS = 1 << 20
 
 
 def _cols(cs) -> list[Column]:
@@ -77,9 +80,16 @@ def with_position(df: DataFrame, order: Sequence, keys: Sequence[str] = (),
     return joined.select(*out_cols, pos.alias(name))
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Keys holding more than ``limit`` rows (at most rows / ``limit`` of them)."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > F.lit(limit)).select(*keys)
+
+
 def rolling_mean(df: DataFrame, keys: Sequence[str], order: Sequence,
                  values: dict[str, Column | str], n: int = 5,
                  include_current: bool = True, split: Sequence[str] = (),
+                 hot_key_rows: int = HOT_KEY_ROWS,
                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Mean of each value over a key's last ``n`` rows in ``order``.
 
@@ -89,11 +99,32 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], order: Sequence,
     frame but are not averaged; an all-null frame gives null. Rows with a null
     key are averaged as one group; callers that want them excluded filter
     first. The result keeps every input column plus the output columns.
+
+    Keys with at most ``hot_key_rows`` rows use one window partition each.
+    Keys above it (found by one partially aggregated count; there can be at
+    most rows / ``hot_key_rows`` of them, so the list is collected and
+    broadcast, and the split path is planned only when it is not empty) are
+    numbered with :func:`with_position` (``split`` is passed on) and cut into
+    buckets of ``bucket_rows`` rows, each carrying the previous bucket's last
+    ``n`` rows as a halo; no task then holds more than one bucket of a key.
     """
     keys = list(keys)
     value_exprs = {k: (F.col(v) if isinstance(v, str) else v) for k, v in values.items()}
     staged = df.select("*", *[e.alias(f"_v_{k}") for k, e in value_exprs.items()])
-    seq = with_position(staged, order, keys, split=split, name="_seq", start=0)
+    lo, hi = (-(n - 1), 0) if include_current else (-n, -1)
+    w = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(lo, hi)
+    outputs = [F.avg(f"_v_{k}").over(w).alias(k) for k in value_exprs]
+    # At most rows / hot_key_rows keys: a bounded list, collected to pick the plan.
+    hot_rows = hot_keys(staged, keys, hot_key_rows).collect()
+    if not hot_rows:
+        return staged.select(*[F.col(c) for c in df.columns], *outputs)
+    hot = F.broadcast(df.sparkSession.createDataFrame(hot_rows, staged.select(*keys).schema))
+    on = _null_safe_on(staged, hot, keys)
+    normal = staged.join(hot, on, "left_anti")
+    heavy = staged.join(hot, on, "left_semi")
+    plain = normal.select(*[F.col(c) for c in df.columns], *outputs)
+
+    seq = with_position(heavy, order, keys, split=split, name="_seq", start=0)
     bucket = F.floor(F.col("_seq") / F.lit(bucket_rows))
     own = seq.withColumn("_bucket", bucket).withColumn("_halo", F.lit(False))
     carry_cols = [*keys, "_seq", *[f"_v_{k}" for k in value_exprs]]
@@ -102,12 +133,11 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], order: Sequence,
                .withColumn("_bucket", bucket + F.lit(1))
                .withColumn("_halo", F.lit(True)))
     framed = own.unionByName(halo, allowMissingColumns=True)
-    lo, hi = (-(n - 1), 0) if include_current else (-n, -1)
-    w = Window.partitionBy(*keys, "_bucket").orderBy("_seq").rowsBetween(lo, hi)
-    out = framed.select(
-        *[F.col(c) for c in df.columns], F.col("_halo"),
-        *[F.avg(f"_v_{k}").over(w).alias(k) for k in value_exprs])
-    return out.where(~F.col("_halo")).drop("_halo")
+    hw = Window.partitionBy(*keys, "_bucket").orderBy("_seq").rowsBetween(lo, hi)
+    split_out = (framed.select(*[F.col(c) for c in df.columns], F.col("_halo"),
+                               *[F.avg(f"_v_{k}").over(hw).alias(k) for k in value_exprs])
+                 .where(~F.col("_halo")).drop("_halo"))
+    return plain.unionByName(split_out)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -31,8 +31,9 @@ def distinct_requests(matchups: DataFrame) -> DataFrame:
 
 
 def account_ids(accounts: DataFrame) -> DataFrame:
-    """Distinct account ids, marked for broadcast when few."""
-    return broadcast_if_small(accounts.select(F.col("id").alias("_acct")).distinct())
+    """Distinct account ids (they grow with the data: the join strategy is left to
+    adaptive execution, which broadcasts them only when the measured size is small)."""
+    return accounts.select(F.col("id").alias("_acct")).distinct()
 
 
 def of_known_clients(df: DataFrame, accounts: DataFrame, column: str = "client_id") -> DataFrame:
@@ -124,7 +125,7 @@ def null_name_accounts(accounts: DataFrame) -> DataFrame:
 def purge(accounts: DataFrame, predictions: DataFrame,
           deleted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accounts, predictions) without the deleted ids and their history."""
-    gone = broadcast_if_small(deleted.select(F.col("id").alias("_gone")).distinct())
+    gone = deleted.select(F.col("id").alias("_gone")).distinct()
     kept_accounts = accounts.join(gone, accounts["id"] == gone["_gone"], "left_anti")
     kept_history = predictions.join(gone, predictions["client_id"] == gone["_gone"], "left_anti")
     return kept_accounts, kept_history

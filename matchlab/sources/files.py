@@ -56,3 +56,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     """Write ``df`` as Parquet at ``path`` and return the written table."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet and continue from the written table.
+
+    Cuts the lineage of a plan that several later steps read: they scan the
+    columnar copy (with column pruning) instead of recomputing the plan, and
+    a lost executor costs a re-read, not a recomputation.
+    """
+    return write_parquet(df, path)
