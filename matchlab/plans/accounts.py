@@ -193,7 +193,7 @@ CLIENT_REQUEST_ACTIVITY_SQL = """
 WITH m AS (SELECT DISTINCT * FROM matchups)
 SELECT client_id, CAST(date_trunc('month', requested_at) AS DATE) AS month, count(*) AS requests,
        count(DISTINCT (home_team, away_team)) AS distinct_pairs,
-       count_if(received_at > requested_at + INTERVAL 1 HOUR) AS late_requests
+       count(*) FILTER (WHERE received_at > requested_at + INTERVAL 1 HOUR) AS late_requests
 FROM m GROUP BY 1, 2
 """
 
@@ -305,7 +305,7 @@ q AS (
   SELECT d, EXISTS (SELECT 1 FROM teams t WHERE t.team_name = p.home_team AND t.team_id = p.winner) AS h
   FROM p WHERE d IS NOT NULL AND winner IS NOT NULL)
 SELECT CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS predictions,
-       count_if(h) AS home_picks, count_if(h) / count(*) AS home_pick_rate
+       count(*) FILTER (WHERE h) AS home_picks, count(*) FILTER (WHERE h) / count(*) AS home_pick_rate
 FROM q GROUP BY 1
 """
 

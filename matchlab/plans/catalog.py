@@ -354,8 +354,8 @@ WITH s AS (
   SELECT team_home AS team, 'home' AS side, schedule_season AS season FROM games
   UNION ALL
   SELECT team_away, 'away', schedule_season FROM games)
-SELECT team AS team_name, count_if(side = 'home') AS home_games,
-       count_if(side = 'away') AS away_games, min(season) AS first_season,
+SELECT team AS team_name, count(*) FILTER (WHERE side = 'home') AS home_games,
+       count(*) FILTER (WHERE side = 'away') AS away_games, min(season) AS first_season,
        max(season) AS last_season
 FROM s WHERE team NOT IN (SELECT team_name FROM teams WHERE team_name IS NOT NULL)
 GROUP BY team
@@ -514,13 +514,13 @@ def season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SEASON_SUMMARY_SQL = """
 SELECT schedule_season AS season, count(*) AS games,
-       count_if(score_home IS NOT NULL AND score_away IS NOT NULL) AS played,
-       count_if(score_home IS NULL AND score_away IS NULL) AS unplayed,
-       count_if(score_home = score_away) AS ties,
-       count_if(score_home > score_away)
-         / nullif(count_if(score_home IS NOT NULL AND score_away IS NOT NULL), 0) AS home_win_rate,
+       count(*) FILTER (WHERE score_home IS NOT NULL AND score_away IS NOT NULL) AS played,
+       count(*) FILTER (WHERE score_home IS NULL AND score_away IS NULL) AS unplayed,
+       count(*) FILTER (WHERE score_home = score_away) AS ties,
+       count(*) FILTER (WHERE score_home > score_away)
+         / nullif(count(*) FILTER (WHERE score_home IS NOT NULL AND score_away IS NOT NULL), 0) AS home_win_rate,
        avg(score_home + score_away) AS avg_total_points,
-       count_if(over_under_line IS NULL OR over_under_line IN ('', 'NA', 'NaN')
+       count(*) FILTER (WHERE over_under_line IS NULL OR over_under_line IN ('', 'NA', 'NaN')
                 OR NOT regexp_full_match(trim(over_under_line, ' '), '[+-]?[0-9]+(\\.[0-9]+)?'))
          AS missing_line
 FROM games GROUP BY schedule_season

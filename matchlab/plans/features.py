@@ -153,18 +153,18 @@ WITH n AS (
   UNION ALL SELECT 'weather_temperature', weather_temperature IS NULL OR isnan(weather_temperature) FROM games
   UNION ALL SELECT 'weather_wind_mph', weather_wind_mph IS NULL OR isnan(weather_wind_mph) FROM games
   UNION ALL SELECT 'weather_humidity', weather_humidity IS NULL OR isnan(weather_humidity) FROM games)
-SELECT feature, count_if(miss) AS missing_before,
-       CASE WHEN count_if(NOT miss) > 0 THEN 0 ELSE count_if(miss) END AS missing_after
+SELECT feature, count(*) FILTER (WHERE miss) AS missing_before,
+       CASE WHEN count(*) FILTER (WHERE NOT miss) > 0 THEN 0 ELSE count(*) FILTER (WHERE miss) END AS missing_after
 FROM n GROUP BY feature
 UNION ALL
 SELECT 'over_under_line',
-       count_if(over_under_line IS NULL OR over_under_line IN ('', 'NA', 'NaN')
+       count(*) FILTER (WHERE over_under_line IS NULL OR over_under_line IN ('', 'NA', 'NaN')
                 OR NOT regexp_full_match(trim(over_under_line, ' '), '[+-]?[0-9]+(\\.[0-9]+)?')),
-       count_if(NOT (over_under_line IS NULL OR over_under_line IN ('', 'NA', 'NaN'))
+       count(*) FILTER (WHERE NOT (over_under_line IS NULL OR over_under_line IN ('', 'NA', 'NaN'))
                 AND NOT regexp_full_match(trim(over_under_line, ' '), '[+-]?[0-9]+(\\.[0-9]+)?'))
 FROM games
 UNION ALL
-SELECT 'team_favorite_id', count_if(team_favorite_id IS NULL), 0 FROM games
+SELECT 'team_favorite_id', count(*) FILTER (WHERE team_favorite_id IS NULL), 0 FROM games
 """
 
 

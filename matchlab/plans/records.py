@@ -56,7 +56,7 @@ WITH s AS (
   SELECT team_home AS team, schedule_season AS season, score_home > score_away AS won FROM games
   UNION ALL
   SELECT team_away, schedule_season, score_away > score_home FROM games)
-SELECT team, season, count(*) AS games, count_if(coalesce(won, false)) AS wins
+SELECT team, season, count(*) AS games, count(*) FILTER (WHERE coalesce(won, false)) AS wins
 FROM s GROUP BY team, season
 """
 
@@ -72,7 +72,7 @@ WITH s AS (
   UNION ALL
   SELECT team_away, schedule_season, score_away > score_home FROM games)
 SELECT team, CAST(floor(season / 5) * 5 AS INTEGER) AS period,
-       count_if(coalesce(won, false)) AS wins
+       count(*) FILTER (WHERE coalesce(won, false)) AS wins
 FROM s GROUP BY 1, 2
 """
 
@@ -97,8 +97,8 @@ WITH s AS (
   UNION ALL
   SELECT team_away, schedule_season, score_away > score_home FROM games)
 SELECT season,
-       count_if(team = 'Branaford Hawks' AND coalesce(won, false)) AS team_one_wins,
-       count_if(team = 'Coraford Otters' AND coalesce(won, false)) AS team_two_wins
+       count(*) FILTER (WHERE team = 'Branaford Hawks' AND coalesce(won, false)) AS team_one_wins,
+       count(*) FILTER (WHERE team = 'Coraford Otters' AND coalesce(won, false)) AS team_two_wins
 FROM s WHERE team IN ('Branaford Hawks', 'Coraford Otters')
 GROUP BY season
 """
@@ -128,8 +128,8 @@ WITH s AS (
   UNION ALL
   SELECT team_away, schedule_season, score_away > score_home FROM games)
 SELECT CAST(floor(season / 5) * 5 AS INTEGER) AS period,
-       count_if(team = 'Branaford Hawks' AND coalesce(won, false)) AS team_one_wins,
-       count_if(team = 'Coraford Otters' AND coalesce(won, false)) AS team_two_wins
+       count(*) FILTER (WHERE team = 'Branaford Hawks' AND coalesce(won, false)) AS team_one_wins,
+       count(*) FILTER (WHERE team = 'Coraford Otters' AND coalesce(won, false)) AS team_two_wins
 FROM s WHERE team IN ('Branaford Hawks', 'Coraford Otters')
 GROUP BY 1
 """
@@ -169,7 +169,7 @@ WITH s AS (
   SELECT team_away, schedule_season, score_away > score_home FROM games),
 w AS (
   SELECT team, CAST(floor(season / 5) * 5 AS INTEGER) AS period,
-         count_if(coalesce(won, false)) AS wins
+         count(*) FILTER (WHERE coalesce(won, false)) AS wins
   FROM s GROUP BY 1, 2),
 p AS (
   SELECT DISTINCT home_team_name, away_team_name FROM matchups
@@ -221,9 +221,9 @@ s AS (
 f AS (SELECT s.game_id, s.side, c.team_id, s.season, s.scored, s.conceded
       FROM s JOIN c ON c.team_name = s.team)
 SELECT team_id, season, count(*) AS games,
-       count_if(scored > conceded) AS wins,
-       count_if(scored < conceded) AS losses,
-       count_if(scored = conceded) AS ties
+       count(*) FILTER (WHERE scored > conceded) AS wins,
+       count(*) FILTER (WHERE scored < conceded) AS losses,
+       count(*) FILTER (WHERE scored = conceded) AS ties
 FROM f GROUP BY team_id, season
 """
 
@@ -261,7 +261,7 @@ s AS (
 f AS (SELECT s.game_id, s.side, c.team_id, s.season, s.won
       FROM s JOIN c ON c.team_name = s.team),
 w AS (SELECT team_id AS team, CAST(floor(season / 5) * 5 AS INTEGER) AS period,
-             count_if(won) AS wins FROM f GROUP BY 1, 2),
+             count(*) FILTER (WHERE won) AS wins FROM f GROUP BY 1, 2),
 p AS (
   SELECT DISTINCT home_team, away_team FROM matchups
   WHERE home_team IN (SELECT team_id FROM teams WHERE team_id <> '')
@@ -300,8 +300,8 @@ WITH s AS (
   UNION ALL
   SELECT team_away, schedule_season, score_away, score_home
   FROM games WHERE score_home IS NOT NULL AND score_away IS NOT NULL)
-SELECT team, season, count(*) AS played, count_if(sc > co) AS wins,
-       count_if(sc < co) AS losses, count_if(sc = co) AS ties,
+SELECT team, season, count(*) AS played, count(*) FILTER (WHERE sc > co) AS wins,
+       count(*) FILTER (WHERE sc < co) AS losses, count(*) FILTER (WHERE sc = co) AS ties,
        CAST(sum(sc) AS BIGINT) AS points_for, CAST(sum(co) AS BIGINT) AS points_against
 FROM s GROUP BY team, season
 """
@@ -335,9 +335,9 @@ k AS (
          CASE WHEN team_home < team_away THEN score_away ELSE score_home END AS b,
          team_home < team_away AS a_home
   FROM g)
-SELECT team_a, team_b, count(*) AS played, count_if(a > b) AS team_a_wins,
-       count_if(a < b) AS team_b_wins, count_if(a = b) AS ties,
-       count_if(a_home) AS team_a_home_games
+SELECT team_a, team_b, count(*) AS played, count(*) FILTER (WHERE a > b) AS team_a_wins,
+       count(*) FILTER (WHERE a < b) AS team_b_wins, count(*) FILTER (WHERE a = b) AS ties,
+       count(*) FILTER (WHERE a_home) AS team_a_home_games
 FROM k GROUP BY team_a, team_b
 """
 
@@ -356,10 +356,10 @@ def home_win_rate_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
 
 HOME_WIN_RATE_BY_SEASON_SQL = """
 SELECT schedule_season AS season, count(*) AS played,
-       count_if(score_home > score_away) AS home_wins,
-       count_if(score_home < score_away) AS away_wins,
-       count_if(score_home = score_away) AS ties,
-       count_if(score_home > score_away) / count(*) AS home_win_rate
+       count(*) FILTER (WHERE score_home > score_away) AS home_wins,
+       count(*) FILTER (WHERE score_home < score_away) AS away_wins,
+       count(*) FILTER (WHERE score_home = score_away) AS ties,
+       count(*) FILTER (WHERE score_home > score_away) / count(*) AS home_win_rate
 FROM games WHERE score_home IS NOT NULL AND score_away IS NOT NULL
 GROUP BY schedule_season
 """

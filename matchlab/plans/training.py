@@ -76,7 +76,9 @@ _RUNS: dict[tuple, PresetRun] = {}
 
 
 def _input_key(games: DataFrame, teams: DataFrame) -> tuple:
-    return tuple(sorted(games.inputFiles())) + tuple(sorted(teams.inputFiles()))
+    """The session and the input files: a fit is reused only for the same inputs."""
+    session = games.sparkSession.sparkContext.applicationId
+    return (session,) + tuple(sorted(games.inputFiles())) + tuple(sorted(teams.inputFiles()))
 
 
 def run_preset(games: DataFrame, teams: DataFrame, preset: str,
@@ -202,9 +204,9 @@ WITH g AS (
                            AND t.team_id = games.team_favorite_id) THEN 1 ELSE 0 END AS p
   FROM games WHERE score_home IS NOT NULL AND score_away IS NOT NULL),
 c AS (
-  SELECT count(*) AS n, count_if(y = 1 AND p = 1) AS tp1, count_if(y = 0 AND p = 0) AS tp0,
-         count_if(y = 0 AND p = 1) AS fp1, count_if(y = 1 AND p = 0) AS fp0,
-         count_if(y = 1) AS s1, count_if(y = 0) AS s0 FROM g),
+  SELECT count(*) AS n, count(*) FILTER (WHERE y = 1 AND p = 1) AS tp1, count(*) FILTER (WHERE y = 0 AND p = 0) AS tp0,
+         count(*) FILTER (WHERE y = 0 AND p = 1) AS fp1, count(*) FILTER (WHERE y = 1 AND p = 0) AS fp0,
+         count(*) FILTER (WHERE y = 1) AS s1, count(*) FILTER (WHERE y = 0) AS s0 FROM g),
 m AS (
   SELECT *, CASE WHEN tp0 + fp0 = 0 THEN 0 ELSE tp0 / (tp0 + fp0) END AS p0,
          CASE WHEN s0 = 0 THEN 0 ELSE tp0 / s0 END AS r0,
