@@ -263,22 +263,37 @@ def training_form12(games: DataFrame, teams: DataFrame,
     return table, vocab, rows
 
 
-def latest_form(rows: DataFrame) -> DataFrame:
-    """(team_id, side, last_game_id, form_for, form_against) from unencoded form12 rows.
-
-    The latest row per code and side (date, then game id) may be an unplayed
-    game. A grouped max over a struct: partial aggregation bounds the work
-    per key.
+def latest_form(games: DataFrame, teams: DataFrame, n: int = FORM_GAMES) -> DataFrame:
+    """(team_id, side, last_game_id, form_for, form_against) per code and side.
+
+    The latest form12 row of a code on a side averages that row and the code's
+    four earlier rows there, i.e. its five latest rows. So this keeps the
+    ``n`` latest rows per (code, side) with a ``row_number() <= n`` filter,
+    which Spark plans as a partial top-n before the shuffle (a hot key sends
+    at most ``n`` rows per task), and averages them. The latest row may be
+    an unplayed game; nulls are skipped and no values give 0.
     """
-    parts = []
-    for side, key, f, a in (("home", "team_home_id", FORM4[0], FORM4[1]),
-                            ("away", "team_away_id", FORM4[2], FORM4[3])):
-        packed = F.struct(*[F.col(c) for c in FORM_ORDER],
-                          F.col(f).alias("_for"), F.col(a).alias("_against"))
-        last = (rows.where(F.col(key).isNotNull())
-                .groupBy(F.col(key).alias("team_id")).agg(F.max(packed).alias("_l")))
-        parts.append(last.select("team_id", F.lit(side).alias("side"),
-                                 F.col("_l.game_id").alias("last_game_id"),
-                                 F.col("_l._for").alias("form_for"),
-                                 F.col("_l._against").alias("form_against")))
-    return parts[0].unionByName(parts[1])
+    kept = kept_games(games).select("game_id", "game_date", "team_home", "team_away",
+                                    "score_home", "score_away")
+    joined = with_team_ids(kept, teams)
+    sides = F.array(F.struct(F.col("team_home_id").alias("team_id"), F.lit("home").alias("side")),
+                    F.struct(F.col("team_away_id").alias("team_id"), F.lit("away").alias("side")))
+    rows = (joined.select(*FORM_ORDER, "score_home", "score_away", F.inline(sides))
+            .where(F.col("team_id").isNotNull()))
+    newest = Window.partitionBy("team_id", "side").orderBy(
+        *[F.col(c).desc() for c in FORM_ORDER])
+    top = rows.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= n)
+    agg = top.groupBy("team_id", "side").agg(
+        F.max(F.struct(*[F.col(c) for c in FORM_ORDER])).alias("_last"),
+        F.avg("score_home").alias("_for"), F.avg("score_away").alias("_against"))
+    return agg.select("team_id", "side", F.col("_last.game_id").alias("last_game_id"),
+                      F.coalesce("_for", F.lit(0.0)).alias("form_for"),
+                      F.coalesce("_against", F.lit(0.0)).alias("form_against"))
+
+
+def form12_vocabulary(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """The form12 code numbers of each side, from validly dated, joined games."""
+    joined = with_team_ids(kept_games(games).select("team_home", "team_away"), teams)
+    return code_values(joined, {
+        "team_home_id": F.coalesce(F.col("team_home_id"), F.lit(NO_CODE_FORM12)),
+        "team_away_id": F.coalesce(F.col("team_away_id"), F.lit(NO_CODE_FORM12))})

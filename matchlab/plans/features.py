@@ -366,7 +366,7 @@ FROM v
 
 def latest_form_per_team(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each code's form from its latest game on each side."""
-    return X.latest_form(X.form12_rows(*_games_teams(spark, base_dir))[0])
+    return X.latest_form(*_games_teams(spark, base_dir))
 
 
 LATEST_FORM_PER_TEAM_SQL = _FORM12 + """,

@@ -134,9 +134,8 @@ _STATES: dict[tuple, str] = {}
 
 def fit_match_state(games: DataFrame, teams: DataFrame, rounds: int | None = None) -> FittedState:
     """Fit the form12 model with its codes, scaling and latest form (unsaved)."""
-    table, vocab, rows = X.training_form12(games, teams)
     run = run_preset(games, teams, "boosted_form12", rounds)
-    return FittedState(run.fitted, vocab, X.latest_form(rows))
+    return FittedState(run.fitted, X.form12_vocabulary(games, teams), X.latest_form(games, teams))
 
 
 def match_state(spark: SparkSession, base_dir: str, rounds: int | None = None,
