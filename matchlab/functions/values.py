@@ -32,6 +32,19 @@ def mdy_date(c) -> Column:
     return F.when(c.rlike(MDY_SHAPE), F.try_to_date(c, "M/d/yyyy"))
 
 
+def mdy_date_strict(c) -> Column:
+    """The date named by M/D/YYYY text; text that is not such a day fails the job.
+
+    For pipelines that must stop on bad input instead of quarantining it.
+    """
+    c = _col(c)
+    checked = F.when(c.isNull() | c.rlike(MDY_SHAPE), c).otherwise(
+        F.raise_error(F.concat(F.lit("not a M/D/YYYY date: "), c)))
+    parsed = F.try_to_date(checked, "M/d/yyyy")
+    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(
+        F.raise_error(F.concat(F.lit("not a calendar day: "), c)))
+
+
 def mdy_problem(c) -> Column:
     """Why a schedule date cannot be read: null when it is a valid M/D/YYYY day."""
     c = _col(c)

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlab.functions.values import (
-    DEFAULT_LINE, home_win_label, line_is_missing, line_value, mdy_date, nan_to_null)
+    DEFAULT_LINE, home_win_label, line_is_missing, line_value, mdy_date, mdy_date_strict,
+    nan_to_null)
 from matchlab.operators.dimension import broadcast_if_small
 from matchlab.operators.ordering import rolling_mean
 from matchlab.session import new_run_dir
@@ -73,12 +74,17 @@ def approx_medians(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
                  F.percentile_approx("value", 0.5, accuracy).alias("median")))
 
 
-def kept_games(games: DataFrame) -> DataFrame:
-    """Games with a valid M/D/YYYY date (``game_date``) and NaN doubles as null."""
+def kept_games(games: DataFrame, strict: bool = False) -> DataFrame:
+    """Games with a valid M/D/YYYY date (``game_date``) and NaN doubles as null.
+
+    Rows whose date is not a readable day are left out; with ``strict`` such a
+    row fails the job instead (a null date still just drops the row).
+    """
     cols = []
     for c in games.columns:
         cols.append(nan_to_null(c).alias(c) if c in MEDIAN_FILLED else F.col(c))
-    return (games.select(*cols, mdy_date("schedule_date").alias("game_date"))
+    parse = mdy_date_strict if strict else mdy_date
+    return (games.select(*cols, parse("schedule_date").alias("game_date"))
             .where(F.col("game_date").isNotNull()))
 
 

@@ -159,3 +159,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c_{c}") for c in carry])
     agg = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
     return agg.select(*keys, *[F.col(f"_first._c_{c}").alias(c) for c in carry])
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order``: a distributed top-n, not a full sort."""
+    return df.orderBy(*order).limit(n)

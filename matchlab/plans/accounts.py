@@ -239,9 +239,15 @@ FROM predictions WHERE client_id IS NULL OR client_id NOT IN (SELECT id FROM acc
 """
 
 
-def prediction_history(spark: SparkSession, base_dir: str, json_dir: str | None = None) -> DataFrame:
-    """Stored prediction rows of every existing account; also written as JSON."""
+def prediction_history(spark: SparkSession, base_dir: str, json_dir: str | None = None,
+                       client_ids: Sequence[int] | None = None) -> DataFrame:
+    """Stored prediction rows of existing accounts (all, or ``client_ids``); also as JSON.
+
+    An account without predictions, or an id that is not an account, has no rows.
+    """
     p, accounts = read_named(spark, base_dir, "predictions"), read_named(spark, base_dir, "accounts")
+    if client_ids is not None:
+        p = p.where(F.col("client_id").isin([int(i) for i in client_ids]))
     rows = of_known_clients(p, accounts).select(*HISTORY_COLUMNS)
     target = json_dir or os.path.join(new_run_dir(spark, "prediction_history"), "json")
     write_json_records(rows, target)
