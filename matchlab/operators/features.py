@@ -26,7 +26,7 @@ from matchlab.functions.values import (
     DEFAULT_LINE, home_win_label, line_is_missing, line_value, mdy_date, mdy_date_strict,
     nan_to_null)
 from matchlab.operators.dimension import broadcast_if_small
-from matchlab.operators.ordering import rolling_mean
+from matchlab.operators.ordering import id_block, rolling_mean
 from matchlab.session import new_run_dir
 from matchlab.sources.files import materialize
 
@@ -143,12 +143,12 @@ def add_code_form(df: DataFrame, stats: dict[str, str], include_current: bool =
     out = materialize(df, new_run_dir(df.sparkSession, "form_input"))
     for side in ("team_home_id", "team_away_id"):
         names = {f"{side}_last5_{s}": c for s, c in stats.items()}
-        has_code = out.where(F.col(side).isNotNull())
+        has_code = out.where(F.col(side).isNotNull()).withColumn("_block", id_block("game_id"))
         no_code = out.where(F.col(side).isNull()).select(
             "*", *[F.lit(None).cast("double").alias(n) for n in names])
         rolled = rolling_mean(has_code, [side], FORM_ORDER, names, n=FORM_GAMES,
-                              include_current=include_current, split=["game_date"])
-        out = rolled.unionByName(no_code)
+                              include_current=include_current, split=["game_date", "_block"])
+        out = rolled.drop("_block").unionByName(no_code)
     return out
 
 

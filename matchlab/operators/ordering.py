@@ -33,6 +33,15 @@ BUCKET_ROWS = 1 << 16
 HOT_KEY_ROWS = 1 << 20
 
 
+# Ids per numbering block: unique ids make each block at most this many rows.
+ID_BLOCK = 1 << 16
+
+
+def id_block(c: str = "game_id") -> Column:
+    """A coarse, order-preserving block of a unique id, for ``split`` columns."""
+    return F.floor(F.col(c) / F.lit(ID_BLOCK))
+
+
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
@@ -43,13 +52,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Co
 
 
 def with_position(df: DataFrame, order: Sequence, keys: Sequence[str] = (),
-                  split: Sequence[str] = (), split_descending: bool = False,
+                  split: Sequence[str] = (), split_descending: bool | Sequence[bool] = False,
                   name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name``: the row's place within ``keys`` when sorted by ``order``.
 
     ``order`` must make rows unique within a key (end it with an id).
     ``split`` names columns of ``df`` whose sort (descending when
-    ``split_descending``) agrees with ``order``: sorting by ``split`` and then
+    ``split_descending``, one flag for all or one per column) agrees with
+    ``order``: sorting by ``split`` and then
     ``order`` gives the same sequence as ``order`` alone. Typically it is the
     leading order column or a coarser form of it. Each (key, split) group is
     numbered by one task, so ``split`` should make groups small; the offset
@@ -68,7 +78,9 @@ def with_position(df: DataFrame, order: Sequence, keys: Sequence[str] = (),
         pos = (F.col("_local") + F.lit(start - 1)).cast("bigint")
         return local.select(*[F.col(c) for c in df.columns], pos.alias(name))
     counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows"))
-    split_order = [F.col(c).desc() if split_descending else F.col(c).asc() for c in split]
+    flags = [split_descending] * len(split) if isinstance(split_descending, bool) \
+        else list(split_descending)
+    split_order = [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(split, flags)]
     before = (Window.partitionBy(*keys) if keys else Window).orderBy(*split_order) \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

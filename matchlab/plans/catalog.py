@@ -20,7 +20,7 @@ from matchlab.functions.values import (
 from matchlab.operators import wins as W
 from matchlab.operators.dimension import broadcast_if_small, first_code_per_name, \
     name_to_codes, with_side_codes
-from matchlab.operators.ordering import first_per_key, with_position
+from matchlab.operators.ordering import first_per_key, id_block, with_position
 from matchlab.session import new_run_dir, table_path
 from matchlab.sources.files import doubles_without_nan, json_text, write_json_records, \
     write_parquet
@@ -234,9 +234,11 @@ def feed_rows(games: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, T.StringType):
             c = empty_to_null(c)
         cleaned.append(c.alias(f.name))
-    staged = dated.select(*cleaned, "_date")
+    staged = dated.select(*cleaned, "_date", id_block("game_id").alias("_block"))
+    # Blocks of ascending ids within a date: the numbering is split by (date,
+    # block), so no task numbers more than one block of one date.
     ranked = with_position(staged, [F.col("_date").desc(), F.col("game_id")],
-                           split=["_date"], split_descending=True)
+                           split=["_date", "_block"], split_descending=[True, False])
     return ranked.select("position", *FEED_COLUMNS)
 
 
@@ -386,7 +388,8 @@ def upcoming_games(spark: SparkSession, base_dir: str) -> DataFrame:
                           "team_home", "team_away")
                   .where(F.col("game_date").isNotNull()))
     coded = with_side_codes(open_games, first_code_per_name(teams))
-    ranked = with_position(coded, ["game_date", "game_id"], split=["game_date"])
+    blocked = coded.withColumn("_block", id_block("game_id"))
+    ranked = with_position(blocked, ["game_date", "game_id"], split=["game_date", "_block"])
     return ranked.select("position", "game_id", "game_date", "team_home", "team_away",
                          "team_home_id", "team_away_id")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchlab.functions.split import is_test_row, split_digest
 from matchlab.functions.values import line_is_missing, line_value, mdy_date, nan_to_null
 from matchlab.operators import features as X
-from matchlab.operators.ordering import rolling_mean
+from matchlab.operators.ordering import id_block, rolling_mean
 from matchlab.sources.tables import read_named
 
 
@@ -172,7 +172,8 @@ SELECT 'team_favorite_id', count(*) FILTER (WHERE team_favorite_id IS NULL), 0 F
 
 def _dated(games: DataFrame) -> DataFrame:
     return (games.select("game_id", "team_home", "team_away", "score_home", "score_away",
-                         mdy_date("schedule_date").alias("_date"))
+                         mdy_date("schedule_date").alias("_date"),
+                         id_block("game_id").alias("_block"))
             .where(F.col("_date").isNotNull()))
 
 
@@ -180,7 +181,7 @@ def _side_form(games: DataFrame, team: str) -> DataFrame:
     stats = {"form_score_home": "score_home", "form_score_away": "score_away",
              "form_point_differential": F.col("score_home") - F.col("score_away")}
     rolled = rolling_mean(_dated(games), [team], ["_date", "game_id"], stats,
-                          n=X.FORM_GAMES, split=["_date"])
+                          n=X.FORM_GAMES, split=["_date", "_block"])
     return rolled.select("game_id", team, *stats)
 
 
@@ -220,11 +221,11 @@ def rolling_form_prior_games(spark: SparkSession, base_dir: str) -> DataFrame:
     home = rolling_mean(dated, ["team_home"], ["_date", "game_id"],
                         {"home_prior_score_home": "score_home",
                          "home_prior_score_away": "score_away"},
-                        n=X.FORM_GAMES, include_current=False, split=["_date"])
+                        n=X.FORM_GAMES, include_current=False, split=["_date", "_block"])
     both = rolling_mean(home, ["team_away"], ["_date", "game_id"],
                         {"away_prior_score_home": "score_home",
                          "away_prior_score_away": "score_away"},
-                        n=X.FORM_GAMES, include_current=False, split=["_date"])
+                        n=X.FORM_GAMES, include_current=False, split=["_date", "_block"])
     return both.select("game_id", "home_prior_score_home", "home_prior_score_away",
                        "away_prior_score_home", "away_prior_score_away")
 

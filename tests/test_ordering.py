@@ -24,6 +24,15 @@ def test_position_matches_row_number(spark, odd_dir):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+def test_position_with_id_blocks(spark, odd_dir):
+    df = _dated(spark, odd_dir).withColumn("blk", F.floor(F.col("game_id") / 7))
+    got = with_position(df, [F.col("d").desc(), F.col("game_id")], split=["d", "blk"],
+                        split_descending=[True, False])
+    w = Window.orderBy(F.col("d").desc(), F.col("game_id"))
+    want = df.withColumn("position", F.row_number().over(w).cast("bigint"))
+    assert normalized(got.collect()) == normalized(want.collect())
+
+
 def test_global_position_descending(spark, odd_dir):
     df = _dated(spark, odd_dir)
     got = with_position(df, [F.col("d").desc(), F.col("game_id")], split=["d"],
