@@ -211,7 +211,7 @@ def popular_matchups_top20(spark: SparkSession, base_dir: str, top: int = 20) ->
                        "home_team", "away_team", "requests", "clients")
 
 
-POPULAR_MATCHUPS_TOP20_SQL = """
+MOST_REQUESTED_PAIRS_SQL = """
 WITH m AS (SELECT DISTINCT * FROM matchups WHERE home_team IS NOT NULL AND away_team IS NOT NULL),
 p AS (SELECT home_team, away_team, count(*) AS requests, count(DISTINCT client_id) AS clients
       FROM m GROUP BY 1, 2),

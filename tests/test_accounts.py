@@ -13,7 +13,7 @@ CASES = [
     (A.purge_account_history, A.PURGE_ACCOUNT_HISTORY_SQL),
     (A.known_client_requests, A.KNOWN_CLIENT_REQUESTS_SQL),
     (A.client_request_activity, A.CLIENT_REQUEST_ACTIVITY_SQL),
-    (A.popular_matchups_top20, A.POPULAR_MATCHUPS_TOP20_SQL),
+    (A.popular_matchups_top20, A.MOST_REQUESTED_PAIRS_SQL),
     (A.orphan_predictions, A.ORPHAN_PREDICTIONS_SQL),
     (A.prediction_history, A.PREDICTION_HISTORY_SQL),
     (A.client_prediction_summary, A.CLIENT_PREDICTION_SUMMARY_SQL),
