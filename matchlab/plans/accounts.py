@@ -357,7 +357,7 @@ def prediction_realized_accuracy(spark: SparkSession, base_dir: str) -> DataFram
     coded = matched.join(broadcast_if_small(firsts), matched["winner_name"] == F.col("_wn"), "left")
     actual = F.col("_t.team_id")
     correct = F.when(F.col("game_id").isNotNull() & F.col("winner_name").isNotNull(),
-                     F.coalesce(F.col("winner") == actual, F.lit(False)))
+                     F.col("winner") == actual)
     return coded.select("id", "game_id", actual.alias("actual_winner"), correct.alias("correct"))
 
 
@@ -383,6 +383,6 @@ t AS (SELECT team_name, (list(team_id ORDER BY row_id))[1] AS code FROM teams
       WHERE team_name IS NOT NULL GROUP BY team_name)
 SELECT c.id, c.game_id, t.code AS actual_winner,
        CASE WHEN c.game_id IS NULL OR c.wn IS NULL THEN NULL
-            ELSE coalesce(c.winner = t.code, false) END AS correct
+            ELSE c.winner = t.code END AS correct
 FROM c LEFT JOIN t ON t.team_name = c.wn WHERE c.rk = 1
 """
