@@ -25,7 +25,7 @@ def _games_teams(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
 # ------------------------------------------------------------------ SQL parts
 
 # Shared SQL text: games with a readable date, NaN as null, numeric line.
-_KEPT = """
+KEPT_GAMES_CTES = """
 k0 AS (
   SELECT *, CAST(try_strptime(schedule_date, '%m/%d/%Y') AS DATE) AS game_date,
          CASE WHEN over_under_line IS NULL OR over_under_line IN ('', 'NA', 'NaN') THEN NULL
@@ -53,7 +53,7 @@ j AS (
   LEFT JOIN (SELECT * FROM teams WHERE team_name IS NOT NULL) a ON a.team_name = f.team_away)
 """
 
-_BASE8 = "WITH " + _KEPT + """,
+BASE8_CTES = "WITH " + KEPT_GAMES_CTES + """,
 b AS (
   SELECT *, CASE WHEN line_missing THEN 45.0 ELSE line_num END AS over_under_line,
          coalesce(home_code, 'nan') AS hc, coalesce(away_code, 'nan') AS ac FROM j),
@@ -62,11 +62,11 @@ e AS (
          CAST(dense_rank() OVER (ORDER BY ac) - 1 AS INTEGER) AS team_away_id FROM b)
 """
 
-_BASE8_COLUMNS = """game_id, team_home_id, team_away_id, spread_favorite, over_under_line,
+BASE8_SELECT = """game_id, team_home_id, team_away_id, spread_favorite, over_under_line,
        weather_temperature, weather_wind_mph, weather_humidity, stadium_neutral,
        CAST(CASE WHEN score_home - score_away > 0 THEN 1 ELSE 0 END AS INTEGER) AS label"""
 
-_FORM12 = "WITH " + _KEPT + """,
+FORM12_CTES = "WITH " + KEPT_GAMES_CTES + """,
 r AS (
   SELECT *, coalesce(line_num, 45.0) AS over_under_line,
     CASE WHEN home_code IS NOT NULL THEN avg(score_home) OVER hw END AS hsh,
@@ -89,7 +89,7 @@ u AS (
   FROM r)
 """
 
-_FORM12_COLUMNS = """game_id, team_home_id, team_away_id, spread_favorite, over_under_line,
+FORM12_SELECT = """game_id, team_home_id, team_away_id, spread_favorite, over_under_line,
        weather_temperature, weather_wind_mph, weather_humidity, stadium_neutral,
        team_home_id_last5_score_home, team_home_id_last5_score_away,
        team_away_id_last5_score_home, team_away_id_last5_score_away, label"""
@@ -307,7 +307,7 @@ def training_table_base8(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.training_base8(*_games_teams(spark, base_dir))
 
 
-TRAINING_TABLE_BASE8_SQL = _BASE8 + "SELECT " + _BASE8_COLUMNS + " FROM e"
+TRAINING_TABLE_BASE8_SQL = BASE8_CTES + "SELECT " + BASE8_SELECT + " FROM e"
 
 
 def training_table_base8_line_filled(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -315,7 +315,7 @@ def training_table_base8_line_filled(spark: SparkSession, base_dir: str) -> Data
     return X.training_base8_line_filled(*_games_teams(spark, base_dir))
 
 
-TRAINING_TABLE_BASE8_LINE_FILLED_SQL = _BASE8 + """,
+TRAINING_TABLE_BASE8_LINE_FILLED_SQL = BASE8_CTES + """,
 lm AS (SELECT median(over_under_line) AS med FROM e)
 SELECT game_id, team_home_id, team_away_id, spread_favorite,
        coalesce(over_under_line, lm.med) AS over_under_line,
@@ -336,7 +336,7 @@ def training_table_form12(spark: SparkSession, base_dir: str) -> DataFrame:
     return table
 
 
-TRAINING_TABLE_FORM12_SQL = _FORM12 + "SELECT " + _FORM12_COLUMNS + " FROM u"
+TRAINING_TABLE_FORM12_SQL = FORM12_CTES + "SELECT " + FORM12_SELECT + " FROM u"
 
 
 def team_code_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,7 +351,7 @@ def team_code_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
-TEAM_CODE_VOCABULARY_SQL = "WITH " + _KEPT + """,
+TEAM_CODE_VOCABULARY_SQL = "WITH " + KEPT_GAMES_CTES + """,
 jj AS (
   SELECT j.*, g.team_favorite_id, g.stadium FROM j JOIN games g USING (game_id)),
 v AS (
@@ -370,7 +370,7 @@ def latest_form_per_team(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.latest_form(*_games_teams(spark, base_dir))
 
 
-LATEST_FORM_PER_TEAM_SQL = _FORM12 + """,
+LATEST_FORM_PER_TEAM_SQL = FORM12_CTES + """,
 lh AS (
   SELECT home_code AS team_id, 'home' AS side, game_id AS last_game_id,
          team_home_id_last5_score_home AS form_for, team_home_id_last5_score_away AS form_against,
@@ -410,7 +410,7 @@ def feature_scaling_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return scaling_stats(train, X.FORM12)
 
 
-FEATURE_SCALING_STATS_SQL = _FORM12 + """,
+FEATURE_SCALING_STATS_SQL = FORM12_CTES + """,
 t AS (SELECT * FROM u
       WHERE NOT CAST(('0x' || substr(md5('42:' || CAST(game_id AS VARCHAR)), 1, 8)) AS UBIGINT)
             < 858993459.2),
