@@ -57,3 +57,21 @@ def test_purge_explicit_ids(spark, small_dir, tmp_path):
     assert not set(ids) & {r.id for r in kept.collect()}
     history = spark.read.parquet(str(tmp_path / "p" / "predictions"))
     assert history.where(history.client_id.isin(ids)).count() == 0
+
+
+def test_store_buckets_and_compaction(spark, tmp_path):
+    from matchlab.sources.store import AppendStore
+    from matchlab.sources.tables import ACCOUNTS_SCHEMA
+    # Made-up accounts: repeated and null names.
+    base = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], ACCOUNTS_SCHEMA)
+    base.write.parquet(str(tmp_path / "base"))
+    store = AppendStore(spark, ACCOUNTS_SCHEMA, "username", str(tmp_path / "batches"),
+                        str(tmp_path / "base"), buckets=4)
+    rows = spark.createDataFrame([(10, "a"), (11, "c"), (12, None), (13, "d")], ACCOUNTS_SCHEMA)
+    assert sorted(r.id for r in store.append(rows).collect()) == [11, 13]
+    assert store.append(rows).count() == 0
+    compacted = store.compact(str(tmp_path / "compact"))
+    assert sorted(r.id for r in compacted.read().collect()) == [1, 2, 3, 11, 13]
+    more = spark.createDataFrame([(20, "c"), (21, "e")], ACCOUNTS_SCHEMA)
+    assert [r.id for r in compacted.append(more).collect()] == [21]
+    assert sorted(r.id for r in compacted.read().collect()) == [1, 2, 3, 11, 13, 21]
