@@ -30,11 +30,35 @@ def test_matches_sql(spark, job, sql, scale):
 
 
 def test_approx_medians_rank_error(spark, small_dir):
+    from matchlab.operators import features as X
     approx = {r.feature: r for r in P.feature_medians_approx(spark, small_dir).collect()}
     exact = {r.feature: r for r in P.feature_medians(spark, small_dir).collect()}
     assert approx.keys() == exact.keys()
+    games = spark.read.parquet(f"{small_dir}/games.parquet")
+    values = {}
+    for r in X.numeric_features(games).where("value IS NOT NULL").collect():
+        values.setdefault(r.feature, []).append(r.value)
     for name, row in approx.items():
-        assert row.non_null == exact[name].non_null
+        assert row.non_null == exact[name].non_null == len(values[name])
+        ordered = sorted(values[name])
+        n = len(ordered)
+        # Some rank holding the approximate median lies within 0.01 n of n / 2.
+        lo = min(i for i, v in enumerate(ordered) if v == row.median)
+        hi = max(i for i, v in enumerate(ordered) if v == row.median)
+        assert lo - 0.01 * n <= n / 2 <= hi + 1 + 0.01 * n
+
+
+def test_form14_consistent(spark, small_dir):
+    from matchlab.operators import features as X
+    form14 = P.training_table_form14(spark, small_dir)
+    assert form14.columns == ["game_id"] + X.FORM14 + ["label"]
+    base = P.training_table_base8(spark, small_dir)
+    assert form14.count() == base.count()
+    bad = form14.join(base.select("game_id", base.label.alias("b_label")).distinct(), "game_id") \
+        .where("label <> b_label").count()
+    assert bad == 0
+    nulls = form14.where(" OR ".join(f"{c} IS NULL" for c in X.FORM14)).count()
+    assert nulls == 0
 
 
 def test_split_share(spark, small_dir):
