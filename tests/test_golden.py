@@ -2,7 +2,6 @@
 
 import pytest
 
-from matchlab.operators import features as X
 from matchlab.plans import catalog as C
 from matchlab.plans import features as P
 from matchlab.plans import records as R

@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlab.operators.metrics import class_report
 from matchlab.plans import records, scoring as S, training as T
