@@ -22,8 +22,8 @@ from matchlab.operators.dimension import broadcast_if_small, first_code_per_name
     name_to_codes, with_side_codes
 from matchlab.operators.ordering import first_per_key, id_block, with_position
 from matchlab.session import new_run_dir, table_path
-from matchlab.sources.files import doubles_without_nan, json_text, write_json_records, \
-    write_parquet
+from matchlab.sources.files import doubles_without_nan, json_text, read_csv_by_name, \
+    write_json_records, write_parquet
 from matchlab.sources.tables import GAMES_SCHEMA, TEAMS_SCHEMA, read_named
 
 
@@ -101,6 +101,36 @@ def ingest_games(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return write_parquet(good, os.path.join(target, "games"))
 
 
+def ingest_games_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Load a games CSV file or folder (header row, any column order) like ``ingest_games``.
+
+    Columns bind by header name and are cast to the declared types; columns
+    the schema does not know pass through as text.
+    """
+    good, bad = split_by_date(read_csv_by_name(spark, csv_path, "games"))
+    write_parquet(bad, os.path.join(out_dir, "quarantine"))
+    return write_parquet(good, os.path.join(out_dir, "games"))
+
+
+def ingest_teams_csv(spark: SparkSession, csv_path: str, out_dir: str,
+                     first_row_id: int = 1) -> DataFrame:
+    """Load a team directory CSV into the typed table, numbering rows in file order.
+
+    A CSV has no row ids, so ``row_id`` is assigned from the file order:
+    ``first_row_id`` for the first data row. The order comes from reading the
+    file's lines in sequence, which holds for one file per directory.
+    """
+    raw = spark.read.option("header", True).csv(csv_path)
+    # Increasing ids whose high bits are the input split: numbering runs per
+    # split, and splits are offset by the row counts of the earlier ones.
+    numbered = (raw.withColumn("row_id", F.monotonically_increasing_id())
+                .withColumn("_split", F.shiftright(F.col("row_id"), 33)))
+    ordered = with_position(numbered, ["row_id"], split=["_split"], name="_pos",
+                            start=first_row_id).drop("_split")
+    typed = typed_teams(ordered.drop("row_id").withColumnRenamed("_pos", "row_id"))
+    return write_parquet(typed, os.path.join(out_dir, "teams"))
+
+
 INGEST_GAMES_SQL = """
 SELECT game_id, CAST(strptime(schedule_date, '%m/%d/%Y') AS DATE) AS game_date, schedule_date,
        schedule_season, schedule_week, schedule_playoff, team_home, team_away, score_home,

@@ -81,3 +81,27 @@ def test_directory_allow_list(spark, small_dir):
     some = C.directory_rows(spark.read.parquet(f"{small_dir}/teams.parquet"), codes)
     assert [r.team_id for r in some.orderBy("rank").collect()] == codes
     assert [r.rank for r in some.orderBy("rank").collect()] == [1, 2, 3]
+
+
+def test_games_csv_ingest_matches_parquet(spark, small_dir, tmp_path):
+    games = spark.read.parquet(f"{small_dir}/games.parquet")
+    shuffled = list(reversed(games.columns))
+    games.select(*shuffled).write.option("header", True).csv(str(tmp_path / "csv"))
+    from_csv = C.ingest_games_csv(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+    from_parquet = C.ingest_games(spark, small_dir, out_dir=str(tmp_path / "pq"))
+    # Text columns may turn empty text into null through CSV; compare the rest.
+    cols = ["game_id", "game_date", "schedule_season", "schedule_playoff", "score_home",
+            "score_away", "spread_favorite", "over_under_value", "stadium_neutral",
+            "weather_temperature", "weather_wind_mph", "weather_humidity"]
+    assert normalized(from_csv.select(*cols).collect()) == \
+        normalized(from_parquet.select(*cols).collect())
+
+
+def test_teams_csv_ingest_keeps_file_order(spark, small_dir, tmp_path):
+    teams = spark.read.parquet(f"{small_dir}/teams.parquet").orderBy("row_id")
+    teams.drop("row_id").coalesce(1).write.option("header", True).csv(str(tmp_path / "csv"))
+    got = C.ingest_teams_csv(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+    want = teams.collect()
+    rows = sorted(got.collect(), key=lambda r: r.row_id)
+    assert [r.row_id for r in rows] == list(range(1, len(want) + 1))
+    assert [r.team_name for r in rows] == [r.team_name or None for r in want]
