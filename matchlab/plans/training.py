@@ -94,6 +94,14 @@ def run_preset(games: DataFrame, teams: DataFrame, preset: str,
     return _RUNS[key]
 
 
+def release_fits() -> None:
+    """Forget cached fits and free their cached training tables."""
+    for run in _RUNS.values():
+        run.table.unpersist()
+    _RUNS.clear()
+    _STATES.clear()
+
+
 def evaluate(spark: SparkSession, base_dir: str, preset: str) -> DataFrame:
     games, teams = read_named(spark, base_dir, "games"), read_named(spark, base_dir, "teams")
     return class_report(run_preset(games, teams, preset).scored)

@@ -115,3 +115,12 @@ def test_pair_graphs_match_win_history(spark, small_dir):
     g = graphs[("Branaford Hawks", None)]
     assert g.team_two_wins == [0] * len(g.decades) and len(g.decades) > 0
     assert (None, None) not in graphs and ("Nobody", "Nobody Else") not in graphs
+
+
+def test_release_fits(spark, small_dir):
+    games = spark.read.parquet(f"{small_dir}/games.parquet")
+    teams = spark.read.parquet(f"{small_dir}/teams.parquet")
+    first = T.run_preset(games, teams, "boosted_form12", rounds=2)
+    assert T.run_preset(games, teams, "boosted_form12", rounds=2) is first
+    T.release_fits()
+    assert T.run_preset(games, teams, "boosted_form12", rounds=2) is not first
