@@ -62,8 +62,10 @@ def standardized(df: DataFrame, scaling: list[tuple[str, float, float]],
 
 
 def new_forest(trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> RandomForestClassifier:
+    """The random forest; node ids are cached between levels, which pays off at depth 10."""
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt",
-                                  seed=MODEL_SEED, featuresCol="features", labelCol="label")
+                                  seed=MODEL_SEED, featuresCol="features", labelCol="label",
+                                  cacheNodeIds=True)
 
 
 def new_boosted(rounds: int = BOOSTED_ROUNDS, step: float = BOOSTED_STEP,
