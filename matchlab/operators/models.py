@@ -121,13 +121,13 @@ class FittedState:
 
     def save(self, path: str) -> None:
         spark = self.vocabulary.sparkSession
-        self.vocabulary.write.mode("overwrite").parquet(os.path.join(path, "codes"))
-        self.latest.write.mode("overwrite").parquet(os.path.join(path, "latest_form"))
+        self.vocabulary.write.mode("errorifexists").parquet(os.path.join(path, "codes"))
+        self.latest.write.mode("errorifexists").parquet(os.path.join(path, "latest_form"))
         spark.createDataFrame(
             [(i, f, m, s) for i, (f, m, s) in enumerate(self.fitted.scaling)],
             "feature_index int, feature string, mean double, scale double") \
-            .write.mode("overwrite").parquet(os.path.join(path, "scaling"))
-        self.fitted.model.write().overwrite().save(os.path.join(path, "model"))
+            .write.mode("errorifexists").parquet(os.path.join(path, "scaling"))
+        self.fitted.model.write().save(os.path.join(path, "model"))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedState":

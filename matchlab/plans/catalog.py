@@ -306,7 +306,7 @@ def games_json_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     cleaned = games.select(*doubles_without_nan(games))
     out = cleaned.select("game_id", json_text(cleaned).alias("json"))
     target = out_dir or os.path.join(new_run_dir(spark, "games_json_export"), "json")
-    out.select("json").write.mode("overwrite").text(target)
+    out.select("json").write.mode("errorifexists").text(target)
     return out
 
 

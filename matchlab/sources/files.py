@@ -48,12 +48,15 @@ def json_text(df: DataFrame, columns: list[str] | None = None) -> Column:
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Write ``df`` as newline-delimited JSON objects with explicit nulls."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write ``df`` as newline-delimited JSON objects with explicit nulls.
+
+    Fails if ``path`` exists: a writer never replaces data it did not make.
+    """
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the written table."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and return the written table."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
