@@ -132,15 +132,17 @@ def with_team_ids(games: DataFrame, teams: DataFrame) -> DataFrame:
 FORM_ORDER = ["game_date", "game_id", "_home_row", "_away_row"]
 
 
-def add_code_form(df: DataFrame, stats: dict[str, str], include_current: bool = True) -> DataFrame:
+def add_code_form(df: DataFrame, stats: dict[str, str], include_current: bool = True,
+                  stage: bool = True) -> DataFrame:
     """Rolling means per code and side, named ``<side id>_last5_<stat>``.
 
     ``stats`` maps a stat name to the column averaged; rows whose code is null
-    get null form. The input is first written as a Parquet table in the
-    shared work folder, so the per-side steps (and their hot-key checks) scan
-    that copy instead of recomputing the cleaning and joins.
+    get null form. With ``stage`` the input is first written as a Parquet
+    table in the shared work folder, so the per-side steps (and their hot-key
+    checks) scan that copy instead of recomputing the cleaning and joins;
+    callers whose input already reads such a copy pass ``stage=False``.
     """
-    out = materialize(df, new_run_dir(df.sparkSession, "form_input"))
+    out = materialize(df, new_run_dir(df.sparkSession, "form_input")) if stage else df
     for side in ("team_home_id", "team_away_id"):
         names = {f"{side}_last5_{s}": c for s, c in stats.items()}
         has_code = out.where(F.col(side).isNotNull()).withColumn("_block", id_block("game_id"))
@@ -244,9 +246,11 @@ def form12_rows(games: DataFrame, teams: DataFrame,
     """
     kept = fill_medians(kept_games(games))
     joined = with_team_ids(kept.withColumn("over_under_line", line_form12()), teams)
-    numbered, vocab = encode_sides(joined, NO_CODE_FORM12, suffix="_num")
+    # Written once; numbering, hot-key checks and both windows read this copy.
+    base = materialize(joined, new_run_dir(games.sparkSession, "form_input"))
+    numbered, vocab = encode_sides(base, NO_CODE_FORM12, suffix="_num")
     stats = {"score_home": "score_home", "score_away": "score_away"}
-    formed = add_code_form(numbered, stats, include_current=include_current)
+    formed = add_code_form(numbered, stats, include_current=include_current, stage=False)
     filled = formed.select(
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c in FORM4 else F.col(c)
           for c in formed.columns])
