@@ -26,7 +26,7 @@ from matchlab.functions.values import (
     DEFAULT_LINE, home_win_label, line_is_missing, line_value, mdy_date, mdy_date_strict,
     nan_to_null)
 from matchlab.operators.dimension import broadcast_if_small
-from matchlab.operators.ordering import id_block, rolling_mean
+from matchlab.operators.ordering import HOT_KEY_ROWS, hot_keys, id_block, rolling_mean
 from matchlab.session import new_run_dir
 from matchlab.sources.files import materialize
 
@@ -143,13 +143,18 @@ def add_code_form(df: DataFrame, stats: dict[str, str], include_current: bool =
     callers whose input already reads such a copy pass ``stage=False``.
     """
     out = materialize(df, new_run_dir(df.sparkSession, "form_input")) if stage else df
-    for side in ("team_home_id", "team_away_id"):
+    sides = ("team_home_id", "team_away_id")
+    # Key counts come from the input itself, not from the first side's output.
+    hot = {side: hot_keys(out.where(F.col(side).isNotNull()), [side], HOT_KEY_ROWS).collect()
+           for side in sides}
+    for side in sides:
         names = {f"{side}_last5_{s}": c for s, c in stats.items()}
         has_code = out.where(F.col(side).isNotNull()).withColumn("_block", id_block("game_id"))
         no_code = out.where(F.col(side).isNull()).select(
             "*", *[F.lit(None).cast("double").alias(n) for n in names])
         rolled = rolling_mean(has_code, [side], FORM_ORDER, names, n=FORM_GAMES,
-                              include_current=include_current, split=["game_date", "_block"])
+                              include_current=include_current, split=["game_date", "_block"],
+                              hot=hot[side])
         out = rolled.drop("_block").unionByName(no_code)
     return out
 

@@ -102,7 +102,7 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], order: Sequence,
                  values: dict[str, Column | str], n: int = 5,
                  include_current: bool = True, split: Sequence[str] = (),
                  hot_key_rows: int = HOT_KEY_ROWS,
-                 bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                 bucket_rows: int = BUCKET_ROWS, hot: list | None = None) -> DataFrame:
     """Mean of each value over a key's last ``n`` rows in ``order``.
 
     With ``include_current`` the frame is the row and up to ``n - 1`` earlier
@@ -127,7 +127,8 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], order: Sequence,
     w = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(lo, hi)
     outputs = [F.avg(f"_v_{k}").over(w).alias(k) for k in value_exprs]
     # At most rows / hot_key_rows keys: a bounded list, collected to pick the plan.
-    hot_rows = hot_keys(staged, keys, hot_key_rows).collect()
+    # Callers that know the key counts already (from a cheaper input) pass ``hot``.
+    hot_rows = hot if hot is not None else hot_keys(staged, keys, hot_key_rows).collect()
     if not hot_rows:
         return staged.select(*[F.col(c) for c in df.columns], *outputs)
     hot = F.broadcast(df.sparkSession.createDataFrame(hot_rows, staged.select(*keys).schema))
