@@ -1,10 +1,12 @@
 """Exact duplicates by a stateful stream of content digests.
 
-Arriving documents update a keyed state on disk (RocksDB), one entry per
-digest and without expiry: the stable identifier of the row that stays (the
-largest ``doc_id``), which also locates its content, and the number of rows
-seen. Whenever a digest is met again the full text is compared with the
-content that the entry locates, so that two texts with one digest stay apart.
+Arriving documents update a keyed state on shared disk, one entry per digest
+and without expiry: the stable identifier of the row that stays (the largest
+``doc_id``), which also locates its content, and the number of rows seen.
+Every micro-batch adds the entries it changed, and reading the state folds
+them by digest, so the state never has to fit in memory. Wherever a digest was
+met more than once the full texts are compared, so that two texts with one
+digest stay apart.
 
 Texts are equal when they are identical after lower-casing A-Z. A null text
 counts as empty, repeated rows count as separate members of their group, and
@@ -21,8 +23,13 @@ from pyspark.sql import functions as F
 from matchlab.llm.corpus import lower_ascii, read_documents, whole_text
 from matchlab.session import new_run_dir
 
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+#: Hit digests are hashed to this many slots; their table, one number per slot at most, is
+#: broadcast to keep the texts of single documents out of the shuffle.
+HIT_SLOTS = 1 << 18
+
+
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("digest"), F.lit(HIT_SLOTS))
 
 
 def sha256(text: Column) -> Column:
@@ -32,32 +39,24 @@ def sha256(text: Column) -> Column:
 def update_state(arrivals: DataFrame, state_dir: str, checkpoint: str) -> None:
     """Fold a stream of (doc_id, digest) into the keyed state; return when caught up.
 
-    Each micro-batch writes the entries it changed to ``state_dir/batch=<id>``;
-    a replayed batch overwrites its own attempt. Calling this again with the
-    same ``checkpoint`` goes on from the stored state.
+    Each micro-batch writes its entries to ``state_dir/batch=<id>``; a replayed
+    batch overwrites its own attempt. Calling this again with the same
+    ``checkpoint`` goes on after the last finished batch.
     """
-    spark = arrivals.sparkSession
-    entries = (arrivals.groupBy("digest")
-               .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
+    def remember(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("digest")
+         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+         .write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}"))
 
-    before = spark.conf.get(_PROVIDER_KEY)
-    spark.conf.set(_PROVIDER_KEY, STATE_PROVIDER)
-    try:
-        (entries.writeStream.outputMode("update").foreachBatch(publish)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-         .start().awaitTermination())
-    finally:
-        spark.conf.set(_PROVIDER_KEY, before)
+    (arrivals.writeStream.foreachBatch(remember).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The latest entry of every digest: digest, keep_id, group_size."""
+    """The entry of every digest seen so far: digest, keep_id, group_size."""
     return (spark.read.schema("digest string, keep_id long, group_size long").parquet(state_dir)
             .groupBy("digest")
-            .agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")))
+            .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
 
 
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
@@ -81,13 +80,14 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
                  state_dir, f"{run}/checkpoint")
     state = read_state(spark, state_dir)
 
-    hits = state.where("group_size > 1")
+    hits = state.where("group_size > 1").select("digest")
+    slots = hits.select(_slot().alias("slot")).distinct()
     members = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-               .withColumn("digest", digest(F.col("text"))).join(hits, "digest"))
-    located = (members.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-               .groupBy("digest").agg(F.max_by("text", F.length("text")).alias("stored")))
-    apart = (members.join(located, "digest").where(F.col("text") != F.col("stored"))
-             .select("digest").distinct())
+               .withColumn("digest", digest(F.col("text")))
+               .join(F.broadcast(slots), _slot() == F.col("slot"), "left_semi")
+               .join(hits, "digest", "left_semi"))
+    apart = (members.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
+             .where("least != most").select("digest"))
     apart.write.parquet(f"{run}/apart")
     apart = spark.read.parquet(f"{run}/apart")
 

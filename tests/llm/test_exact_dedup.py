@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from matchlab.llm.exact_dedup import find_copies
+from matchlab.llm.exact_dedup import find_copies, read_state, update_state
 
 # Made-up rows: copies by case, a null and an empty text, non-ASCII case pairs, repeated rows.
 ROWS = [(1, "Same Text"), (2, "same text"), (3, None), (4, ""), (5, "É"), (6, "é"),
@@ -37,3 +37,12 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a")], "doc_id long, text string")
     assert [tuple(r)[:4] for r in find_copies(docs).collect()] == [(1, 1, 2, True)] * 2
     assert find_copies(docs.limit(0)).count() == 0
+
+
+def test_later_arrivals_meet_the_state_of_earlier_ones(spark, tmp_path):
+    landing, state, checkpoint = (str(tmp_path / x) for x in ("landing", "state", "checkpoint"))
+    for rows in ([(1, "a"), (5, "b")], [(3, "a"), (2, "b")]):
+        spark.createDataFrame(rows, "doc_id long, digest string").write.mode("append").parquet(landing)
+        stream = spark.readStream.schema("doc_id long, digest string").parquet(landing)
+        update_state(stream, state, checkpoint)
+    assert sorted(tuple(r) for r in read_state(spark, state).collect()) == [("a", 3, 2), ("b", 5, 2)]
