@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab.llm.corpus import read_documents, whole_text
-from matchlab.llm.rolling import BYTE_VALUES, PrefixHash, mix, row_ranges, text_bytes
+from matchlab.llm.rolling import BYTE_VALUES, PrefixHash, mix, row_ranges, text_bytes, word_edges
 from matchlab.session import table_path
 
 SEED_WORDS = 3
@@ -53,12 +53,7 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         part, starts = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         if not len(part):
             continue
-        inside = np.zeros(len(part) + 2, bool)
-        inside[1:-1] = _WORD[part]
-        cut = np.zeros(len(part) + 1, bool)
-        cut[starts] = True
-        start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut) & np.append(inside[1:-1], False))
-        end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+        start, end = word_edges(part, starts, _WORD)
         hashes = mix(PrefixHash(_LOWER[part])(start, end))
         yield first, np.searchsorted(starts, start, "right") - 1, hashes
 

@@ -16,7 +16,9 @@ text. The work goes in these steps:
    share has its pieces cut into single windows, which spread by their content.
 4. Each block applies the answers to its documents.
 
-The text itself is shuffled once, by block.
+The text itself is shuffled once, by block. Whole documents that equal an earlier
+one need none of this: they are found by their digests and told to their blocks,
+so that large groups of copies cost a few bytes for each document.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,6 +44,8 @@ KEY_BITS = 48
 #: Blocks that share an anchor before its pieces are cut into single windows.
 WIDE_BLOCKS = 5_000
 LAST = (1 << 63) - 1
+#: What a key stands for that is told to a block.
+SHARED, WIDE, COPY = 0, 1, 2
 
 
 @dataclass
@@ -96,6 +101,7 @@ class Repeats:
     match: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
     window: int
     anchor: int
+    symbol: type = np.uint8
 
     def pieces(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, Pieces]]:
         """Of stretches of rows: the first row, symbols, first symbol of each row, and pieces."""
@@ -107,8 +113,9 @@ class Repeats:
             found.key = found.key >> np.uint64(64 - KEY_BITS)
             yield first, symbols, starts, found
 
-    def anchors(self, docs: pa.Table) -> pa.Table:
+    def anchors(self, docs: pa.Table, copies: pa.Table) -> pa.Table:
         """Each anchor of a block once, and whether several documents of the block have it."""
+        docs, _ = _part(docs, copies.column("row"))
         ids = docs.column("doc").to_numpy()
         found = [(p.key, ids[first + p.row]) for first, _, _, p in self.pieces(docs.column("text"))]
         key, doc = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.uint64), np.empty(0, int))
@@ -121,12 +128,13 @@ class Repeats:
 
     def send(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
         """The pieces of a block around shared anchors, equal ones once, with their earliest document."""
-        if not docs.num_rows or not shared.num_rows:
+        kind, keys = (shared.column(c).to_numpy() for c in ("kind", "key"))
+        docs, _ = _part(docs, pa.array(keys[kind == COPY]))
+        keys = keys.view(np.uint64)
+        wide, keys = np.sort(keys[kind == WIDE]), np.sort(keys[kind != COPY])
+        if not docs.num_rows or not len(keys):
             return _PIECES.empty_table()
         ids = docs.column("doc").to_numpy()
-        keys = shared.column("key").to_numpy().view(np.uint64)
-        wide = np.sort(keys[shared.column("wide").to_numpy()])
-        keys = np.sort(keys)
         tables = []
         for first, symbols, _, p in self.pieces(docs.column("text")):
             doc = ids[first + p.row]
@@ -165,7 +173,7 @@ class Repeats:
             key, content, doc, shift, block = (table.column(c).to_numpy() for c in
                                                ("key", "content", "doc", "shift", "block"))
             data, offsets = text_bytes(table.column("piece").combine_chunks().cast(pa.large_binary()))
-            symbols = data.view(np.uint64) if self.read is not read_bytes else data
+            symbols = data.view(self.symbol)
             starts = offsets // symbols.itemsize
             order = np.lexsort((doc, shift, content, key))
             same = np.zeros(len(order), bool)
@@ -201,8 +209,16 @@ class Repeats:
             same &= symbols[starts[a + 1] - 1 - k] == symbols[starts[b + 1] - 1 - k]
         return same
 
-    def repeated(self, docs: pa.Table, answers: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        """For each document of a block: its row and which of its symbols repeated windows cover."""
+    def repeated(self, docs: pa.Table, answers: pa.Table) -> Iterator[tuple[int | None, str, np.ndarray]]:
+        """For each document of a block: its id, its text, and which of its symbols repeated windows cover."""
+        copy = pc.less(answers.column("begin"), 0)
+        docs, copies = _part(docs, answers.filter(copy).column("content"))
+        data, offsets = text_bytes(copies.column("text"))
+        for first, last in row_ranges(offsets, CHUNK):
+            *_, starts = self.read(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+            for row, size in enumerate(np.diff(starts).tolist(), first):
+                yield *_row(copies, row), np.full(size, size >= self.window)
+        answers = answers.filter(pc.invert(copy))
         ids = docs.column("doc").to_numpy()
         cut = list(self.pieces(docs.column("text")))
         content = np.concatenate([p.content for *_, p in cut] or [np.empty(0, np.uint64)])
@@ -228,7 +244,7 @@ class Repeats:
             n = len(symbols) + 1
             covered = np.cumsum(np.bincount(opened, minlength=n) - np.bincount(closed, minlength=n))[:-1] > 0
             for k in range(len(starts) - 1):
-                yield row + k, covered[starts[k]:starts[k + 1]]
+                yield *_row(docs, row + k), covered[starts[k]:starts[k + 1]]
 
 
 _PIECES = pa.schema([("key", pa.int64()), ("content", pa.int64()), ("doc", pa.int64()), ("shift", pa.int32()),
@@ -240,6 +256,16 @@ def read_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return data, BYTE_VALUES[data], offsets
 
 
+def _part(docs: pa.Table, copies: pa.Array) -> tuple[pa.Table, pa.Table]:
+    """The documents of a block that aren't whole copies, and those that are."""
+    copy = pc.is_in(docs.column("row"), copies)
+    return docs.filter(pc.invert(copy)), docs.filter(copy)
+
+
+def _row(docs: pa.Table, row: int) -> tuple[int | None, str]:
+    return docs.column("doc_id")[row].as_py(), docs.column("text")[row].as_py()
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last places of each run of equal values."""
     if not len(values):
@@ -278,22 +304,30 @@ def mark_repeats(docs: DataFrame, how: Repeats, result: Callable[[str | None, np
     doc_id = F.col("doc_id").cast("long")
     dealt = (docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(LAST)).alias("doc"), whole_text().alias("text"))
              .withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
-             .repartition("block"))
-    blocks = dealt.groupBy("block")
+             .withColumn("row", F.xxhash64("doc", "text")))
+    digests = dealt.select("block", "doc", "row", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
+    originals = digests.groupBy("digest").agg(F.min("doc").alias("first"))
+    copies = digests.join(originals, "digest").where("doc > first").select(
+        F.col("block").alias("block"), F.col("row").alias("row"))
+    blocks = dealt.repartition("block").groupBy("block")
     key = Window.partitionBy("key")
-    shared = (blocks.applyInArrow(lambda docs: how.anchors(docs), "key long, block int, several boolean")
+    shared = (blocks.cogroup(copies.groupBy("block"))
+              .applyInArrow(lambda docs, copies: how.anchors(docs, copies), "key long, block int, several boolean")
               .select("key", "block", F.count(F.lit(1)).over(key).alias("n"), F.max("several").over(key).alias("several"))
-              .where("n > 1 or several").select("key", "block", (F.col("n") > wide_blocks).alias("wide")))
-    sent = blocks.cogroup(shared.groupBy("block")).applyInArrow(
-        lambda docs, shared: how.send(docs, shared), "key long, content long, doc long, shift int, piece binary, block int")
+              .where("n > 1 or several")
+              .select("key", "block", F.when(F.col("n") > wide_blocks, WIDE).otherwise(SHARED).alias("kind")))
+    told = shared.unionByName(copies.select(F.col("row").alias("key"), "block", F.lit(COPY).alias("kind")))
+    sent = blocks.cogroup(told.groupBy("block")).applyInArrow(
+        lambda docs, told: how.send(docs, told), "key long, content long, doc long, shift int, piece binary, block int")
     answers = (sent.repartition("key").sortWithinPartitions("key")
-               .mapInArrow(how.answer, "block int, content long, begin int, end int"))
+               .mapInArrow(how.answer, "block int, content long, begin int, end int")
+               .unionByName(copies.select("block", F.col("row").alias("content"), F.lit(-1).alias("begin"),
+                                          F.lit(-1).alias("end"))))
+
     columns = to_arrow_schema(StructType.fromDDL(f"doc_id long, {schema}"))
 
     def finish(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, ids = docs.column("text").combine_chunks(), docs.column("doc_id")
-        rows = [{"doc_id": ids[row].as_py()} | result(texts[row].as_py(), marks)
-                for row, marks in how.repeated(docs, answers)]
+        rows = [{"doc_id": doc_id} | result(text, marks) for doc_id, text, marks in how.repeated(docs, answers)]
         return pa.Table.from_pylist(rows, columns)
 
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, f"doc_id long, {schema}")

@@ -77,3 +77,12 @@ def row_ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         last = min(n, max(first + 1, last))
         yield first, last
         first = last
+
+
+def word_edges(data: np.ndarray, starts: np.ndarray, part_of_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes and ends of all words; ``starts`` has the offsets of rows, which no word crosses."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = part_of_word[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[starts] = True
+    return (np.flatnonzero(inside[1:] & (~inside[:-1] | cut)), np.flatnonzero(inside[:-1] & (~inside[1:] | cut)))

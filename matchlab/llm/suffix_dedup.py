@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from matchlab.llm.corpus import read_documents
 from matchlab.llm.repeats import WIDE_BLOCKS, Repeats, mark_repeats, read_bytes
-from matchlab.llm.rolling import BYTE_VALUES, PrefixHash
+from matchlab.llm.rolling import BASE, BYTE_VALUES, PrefixHash, mix
 
 WINDOW, ANCHOR = 50, 16
+#: First bytes by which suffixes are grouped before they are sorted.
+HEAD = 8
 
 
 class Suffixes:
@@ -53,7 +55,7 @@ class Suffixes:
     def sort(self, suffix: np.ndarray, group: np.ndarray) -> np.ndarray:
         """Sort suffixes within groups by merging; ``suffix`` is ordered by group on entry."""
         n = len(suffix)
-        first = np.flatnonzero(np.diff(group, prepend=-1)) if n else np.empty(0, int)
+        first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))[:n]
         size = np.diff(first, append=n)
         begin, length = np.repeat(first, size), np.repeat(size, size)
         width = 1
@@ -88,10 +90,20 @@ def match_suffixes(data: np.ndarray, starts: np.ndarray, key: np.ndarray, doc: n
     piece = np.repeat(many, count)
     part = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
     suffix = starts[piece] + part
-    order = np.argsort(anchor[piece], kind="stable")
-    suffix = Suffixes(data, window).sort(suffix[order], anchor[piece][order])
+    # Only suffixes with one anchor and the same first bytes can agree; the others need no sorting.
+    group = anchor[piece].astype(np.uint64)
+    for k in range(HEAD):
+        group = group * np.uint64(BASE) + data[suffix + k]
+    group = mix(group)
+    order = np.argsort(group, kind="stable")
+    suffix, group = suffix[order], group[order]
+    again = np.zeros(len(suffix) + 1, bool)
+    again[1:-1] = group[1:] == group[:-1]
+    again = again[1:] | again[:-1]
+    suffix, group = suffix[again], group[again]
     if not len(suffix):
         return earlier
+    suffix = Suffixes(data, window).sort(suffix, group)
     equal = np.ones(len(suffix) - 1, bool)
     for k in range(window):
         equal &= data[suffix[1:] + k] == data[suffix[:-1] + k]
