@@ -169,7 +169,7 @@ class Repeats:
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For pieces sorted by anchor: runs [begin, end) of windows that an earlier document has."""
-        for table in whole_groups(batches, "key", 50_000):
+        for table in whole_groups(batches, "key", 25_000):
             key, content, doc, shift, block = (table.column(c).to_numpy() for c in
                                                ("key", "content", "doc", "shift", "block"))
             data, offsets = text_bytes(table.column("piece").combine_chunks().cast(pa.large_binary()))
