@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 # Text of a game's schedule date: month/day/four-digit year, one or two digits
 # for month and day, nothing else.
-MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Text of a stored prediction day: day/month/four-digit year, two digits each.
-DMY_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DMY_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Over/under texts that mean "no line was published".
 MISSING_LINE_TOKENS = ["", "NA", "NaN"]
 # Value given to a missing over/under line before training.

@@ -44,9 +44,13 @@ def of_known_clients(df: DataFrame, accounts: DataFrame, column: str = "client_i
 
 # ----------------------------------------------------------------- accounts
 
-def account_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each signed-up name and the account a login with that name reaches."""
-    signups, accounts = read_named(spark, base_dir, "signups"), read_named(spark, base_dir, "accounts")
+def account_lookup(spark: SparkSession, base_dir: str, store: AppendStore | None = None) -> DataFrame:
+    """Each signed-up name and the account a login with that name reaches.
+
+    With ``store``, accounts registered in it are found as well.
+    """
+    signups = read_named(spark, base_dir, "signups")
+    accounts = store.read() if store else read_named(spark, base_dir, "accounts")
     names = signups.where(F.col("username").isNotNull()).select("username").distinct()
     held = (accounts.where(F.col("username").isNotNull()).groupBy("username")
             .agg(F.min("id").alias("account_id"), F.count(F.lit(1)).alias("matches")))
@@ -240,12 +244,15 @@ FROM predictions WHERE client_id IS NULL OR client_id NOT IN (SELECT id FROM acc
 
 
 def prediction_history(spark: SparkSession, base_dir: str, json_dir: str | None = None,
-                       client_ids: Sequence[int] | None = None) -> DataFrame:
+                       client_ids: Sequence[int] | None = None,
+                       store: AppendStore | None = None) -> DataFrame:
     """Stored prediction rows of existing accounts (all, or ``client_ids``); also as JSON.
 
     An account without predictions, or an id that is not an account, has no rows.
+    With ``store``, the predictions recorded in it are listed as well.
     """
-    p, accounts = read_named(spark, base_dir, "predictions"), read_named(spark, base_dir, "accounts")
+    accounts = read_named(spark, base_dir, "accounts")
+    p = store.read() if store else read_named(spark, base_dir, "predictions")
     if client_ids is not None:
         p = p.where(F.col("client_id").isin([int(i) for i in client_ids]))
     rows = of_known_clients(p, accounts).select(*HISTORY_COLUMNS)

@@ -10,13 +10,14 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlab.functions.values import (
     empty_to_null, is_played, line_is_missing, line_value, mdy_date, mdy_problem,
-    nan_to_null)
+    nan_to_null, mdy_date_strict)
 from matchlab.operators import wins as W
 from matchlab.operators.dimension import broadcast_if_small, first_code_per_name, \
     name_to_codes, with_side_codes
@@ -24,7 +25,7 @@ from matchlab.operators.ordering import first_per_key, id_block, with_position
 from matchlab.session import new_run_dir, table_path
 from matchlab.sources.files import doubles_without_nan, json_text, read_csv_by_name, \
     write_json_records, write_parquet
-from matchlab.sources.tables import GAMES_SCHEMA, TEAMS_SCHEMA, read_named
+from matchlab.sources.tables import GAMES_SCHEMA, TEAMS_SCHEMA, read_all_columns, read_named
 
 
 # ------------------------------------------------------------------ ingest
@@ -88,14 +89,19 @@ def split_by_date(games: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def ingest_games(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_games(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 strict: bool = False) -> DataFrame:
     """Load game rows into a typed table; invalid-date rows go to a quarantine.
 
     Writes ``games`` and ``quarantine`` under ``out_dir`` and returns the
-    written typed table.
+    written typed table. Columns that the schema doesn't know pass through; a
+    missing one is an error. With ``strict`` an invalid date fails the job.
     """
-    games = read_named(spark, base_dir, "games")
+    games = read_all_columns(spark, table_path(base_dir, "games"), "games")
     target = out_dir or new_run_dir(spark, "ingest_games")
+    if strict:
+        return write_parquet(typed_games(games).withColumn("game_date", mdy_date_strict("schedule_date")),
+                             os.path.join(target, "games"))
     good, bad = split_by_date(games)
     write_parquet(bad, os.path.join(target, "quarantine"))
     return write_parquet(good, os.path.join(target, "games"))
@@ -506,10 +512,20 @@ def merge_game_copies(games: DataFrame) -> DataFrame:
 
 def games_upsert_corrections(spark: SparkSession, base_dir: str,
                              out_dir: str | None = None) -> DataFrame:
-    """Merge later copies of each game into one current row; writes the table."""
-    games = read_named(spark, base_dir, "games")
+    """Merge later copies of each game into one current row; writes the table.
+
+    A rerun on the same input into the same ``out_dir`` leaves it as it is. Input
+    that gives other rows is an error there: the table is never replaced.
+    """
+    merged = merge_game_copies(read_named(spark, base_dir, "games"))
     target = out_dir or os.path.join(new_run_dir(spark, "games_upsert"), "games")
-    return write_parquet(merge_game_copies(games), target)
+    try:
+        stored = spark.read.schema(merged.schema).parquet(target)
+    except AnalysisException:
+        return write_parquet(merged, target)
+    if merged.exceptAll(stored).isEmpty() and stored.exceptAll(merged).isEmpty():
+        return stored
+    raise ValueError(f"{target} holds the games of another input")
 
 
 GAMES_UPSERT_CORRECTIONS_SQL = """

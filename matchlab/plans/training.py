@@ -76,9 +76,10 @@ _RUNS: dict[tuple, PresetRun] = {}
 
 
 def _input_key(games: DataFrame, teams: DataFrame) -> tuple:
-    """The session and the input files: a fit is reused only for the same inputs."""
-    session = games.sparkSession.sparkContext.applicationId
-    return (session,) + tuple(sorted(games.inputFiles())) + tuple(sorted(teams.inputFiles()))
+    """The session and the input files with size and age: a changed file gives a new fit."""
+    files = [tuple(r) for table in (games, teams) for r in table.select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()]
+    return (games.sparkSession.sparkContext.applicationId, *sorted(files))
 
 
 def run_preset(games: DataFrame, teams: DataFrame, preset: str,

@@ -3,14 +3,9 @@
 A store is a read-only base snapshot plus a folder of appended batches.
 Readers see the union. An append first removes rows whose key is already
 present (an anti-join with the stored keys), so running the same append
-again adds nothing. Parquet gives no transactions: this assumes one writer
-per store at a time.
-
-Batches are partitioned by a hash bucket of the key, so an append reads only
-the stored keys of the buckets its own rows fall in (partition pruning)
-instead of every key ever appended. :meth:`AppendStore.compact` rewrites base
-and batches into one bucketed base, after which the base is pruned the same
-way.
+again adds nothing. A caller that may be replayed names its batch: the rerun
+then leaves its own earlier attempt out of the comparison and replaces it.
+Parquet gives no transactions: this assumes one writer per store at a time.
 """
 
 from __future__ import annotations
@@ -19,13 +14,10 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Hash buckets of the key in appended batches and compacted bases.
-KEY_BUCKETS = 64
-BUCKET = "_bucket"
 # Partition column naming the append a batch row came from.
 BATCH = "batch"
 
@@ -34,105 +26,59 @@ class AppendStore:
     """A keyed table made of an optional base snapshot and appended batches."""
 
     def __init__(self, spark: SparkSession, schema: T.StructType, key: str,
-                 batches_dir: str, base_path: str | None = None,
-                 base_bucketed: bool = False, buckets: int = KEY_BUCKETS):
+                 batches_dir: str, base_path: str | None = None):
         self.spark = spark
         self.schema = schema
         self.key = key
         self.batches_dir = batches_dir.rstrip("/")
         self.base_path = base_path
-        self.base_bucketed = base_bucketed
-        self.buckets = buckets
-
-    def bucket_of(self, key: Column) -> Column:
-        """The hash bucket of a key (null keys share one bucket)."""
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def _with_bucket_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-
-    def _with_batch_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField(BATCH, T.StringType()),
-                                                  T.StructField(BUCKET, T.IntegerType())])
-
-    def _base(self, buckets: list[int] | None = None) -> DataFrame | None:
-        if not self.base_path:
-            return None
-        if not self.base_bucketed:
-            return self.spark.read.schema(self.schema).parquet(self.base_path)
-        df = self.spark.read.schema(self._with_bucket_schema()).parquet(self.base_path)
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin(buckets))
-        return df.drop(BUCKET)
 
-    def appended(self, buckets: list[int] | None = None) -> DataFrame | None:
-        """Rows of all committed batches (only ``buckets`` when given), or None.
+    def appended(self, but: str | None = None) -> DataFrame | None:
+        """Rows of all committed batches (without the batch ``but``), or None.
 
         A batch becomes visible when its write job commits; a failed write
         leaves only uncommitted temporary files, which readers skip.
         """
+        schema = T.StructType(self.schema.fields + [T.StructField(BATCH, T.StringType())])
         try:
-            df = self.spark.read.schema(self._with_batch_schema()).parquet(self.batches_dir)
-            df.inputFiles()
+            df = self.spark.read.schema(schema).parquet(self.batches_dir)
         except AnalysisException:
             return None
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin(buckets))
-        return df.drop(BATCH, BUCKET)
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """Every row of the base snapshot and of all committed batches."""
-        parts = [p for p in (self._base(buckets), self.appended(buckets)) if p is not None]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def new_rows(self, rows: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+        if but is not None:
+            df = df.where(F.col(BATCH) != but)
+        return df.drop(BATCH)
+
+    def read(self, but: str | None = None) -> DataFrame:
+        """Every row of the base snapshot and of all committed batches (without ``but``)."""
+        out = self.spark.createDataFrame([], self.schema)
+        if self.base_path:
+            out = self.spark.read.schema(self.schema).parquet(self.base_path)
+        appended = self.appended(but)
+        return out if appended is None else out.unionByName(appended)
+
+    def new_rows(self, rows: DataFrame, but: str | None = None) -> DataFrame:
         """The rows of ``rows`` whose key the store does not hold yet (null equals null).
 
-        With ``buckets`` (those of the incoming keys) only those partitions of
-        the stored keys are read.
+        Of a store with numeric keys only the range of the incoming keys is
+        read: the filter reaches the Parquet statistics.
         """
-        existing = self.read(buckets).select(F.col(self.key).alias("_held")).distinct()
-        return rows.join(existing, rows[self.key].eqNullSafe(existing["_held"]), "left_anti")
+        held = self.read(but).select(F.col(self.key).alias("_held"))
+        if isinstance(self.schema[self.key].dataType, T.NumericType):
+            low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
+            held = held.where(F.col("_held").between(low, high) | F.col("_held").isNull())
+        return rows.join(held, rows[self.key].eqNullSafe(held["_held"]), "left_anti")
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Append the rows whose key is new; return exactly what was appended.
 
-        The incoming rows are cached while their buckets are listed (at most
-        ``buckets`` values) and while the new ones are written, so they are
-        computed once. New rows go to a fresh folder, partitioned by key
-        bucket (nothing is written when there are none); the output committer
-        makes the batch visible only when the whole write succeeded.
+        ``batch`` names the append, so that repeating it replaces its own
+        earlier attempt. The number of write tasks follows the data.
         """
+        target = os.path.join(self.batches_dir, f"{BATCH}={batch or uuid.uuid4().hex}")
         incoming = rows.select(*self.schema.fieldNames()).persist()
-        fresh = None
         try:
-            wanted = sorted(r[0] for r in incoming.select(
-                self.bucket_of(F.col(self.key)).alias("b")).distinct().collect())
-            fresh = self.new_rows(incoming, wanted).persist()
-            if fresh.isEmpty():
-                return self.spark.createDataFrame([], self.schema)
-            target = os.path.join(self.batches_dir, f"{BATCH}={uuid.uuid4().hex}")
-            (fresh.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-             .repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
-             .parquet(target))
+            (self.new_rows(incoming, batch)
+             .write.mode("overwrite" if batch else "errorifexists").parquet(target))
         finally:
-            if fresh is not None:
-                fresh.unpersist()
             incoming.unpersist()
-        return (self.spark.read.schema(self._with_bucket_schema()).parquet(target)
-                .drop(BUCKET))
-
-    def compact(self, target: str) -> "AppendStore":
-        """Write base and batches as one bucketed base at ``target``; return that store.
-
-        The returned store appends to a new batch folder beside ``target``.
-        """
-        (self.read().withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-         .repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(target))
-        return AppendStore(self.spark, self.schema, self.key, target.rstrip("/") + "-batches",
-                           target, base_bucketed=True, buckets=self.buckets)
+        return self.spark.read.schema(self.schema).parquet(target)

@@ -1,7 +1,8 @@
 """Declared schemas and readers for the service's stored tables.
 
-Every table is read with a declared schema, so Parquet binds columns by name
-and a missing or retyped column fails at the scan instead of deep in a job.
+Every table is read with a declared schema, so Parquet binds columns by name.
+A retyped column fails at the scan; a missing one reads as null, except through
+``read_all_columns``, which ingest jobs use to refuse such files.
 Only the columns a query selects reach the reader (column pruning), and
 filters on them are pushed into the Parquet scan.
 """
@@ -93,6 +94,19 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_all_columns(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read table ``name`` with its declared types, keeping columns the schema doesn't know.
+
+    A declared column that the file lacks is an error instead of a column of nulls.
+    """
+    stored = spark.read.parquet(path)
+    schema = SCHEMAS[name]
+    if missing := [c for c in schema.fieldNames() if c not in stored.columns]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    extra = [c for c in stored.columns if c not in schema.fieldNames()]
+    return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], *extra)
+
+
 def read_named(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return read_table(spark, table_path(base_dir, name), name)

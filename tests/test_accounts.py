@@ -59,19 +59,27 @@ def test_purge_explicit_ids(spark, small_dir, tmp_path):
     assert history.where(history.client_id.isin(ids)).count() == 0
 
 
-def test_store_buckets_and_compaction(spark, tmp_path):
+def test_named_batches_replace_their_own_attempt(spark, tmp_path):
     from matchlab.sources.store import AppendStore
     from matchlab.sources.tables import ACCOUNTS_SCHEMA
-    # Made-up accounts: repeated and null names.
-    base = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], ACCOUNTS_SCHEMA)
-    base.write.parquet(str(tmp_path / "base"))
-    store = AppendStore(spark, ACCOUNTS_SCHEMA, "username", str(tmp_path / "batches"),
-                        str(tmp_path / "base"), buckets=4)
-    rows = spark.createDataFrame([(10, "a"), (11, "c"), (12, None), (13, "d")], ACCOUNTS_SCHEMA)
-    assert sorted(r.id for r in store.append(rows).collect()) == [11, 13]
-    assert store.append(rows).count() == 0
-    compacted = store.compact(str(tmp_path / "compact"))
-    assert sorted(r.id for r in compacted.read().collect()) == [1, 2, 3, 11, 13]
-    more = spark.createDataFrame([(20, "c"), (21, "e")], ACCOUNTS_SCHEMA)
-    assert [r.id for r in compacted.append(more).collect()] == [21]
-    assert sorted(r.id for r in compacted.read().collect()) == [1, 2, 3, 11, 13, 21]
+    store = AppendStore(spark, ACCOUNTS_SCHEMA, "id", str(tmp_path / "batches"))
+    rows = lambda *ids: spark.createDataFrame([(i, f"n{i}") for i in ids], ACCOUNTS_SCHEMA)
+    assert sorted(r.id for r in store.append(rows(1, 2), "a").collect()) == [1, 2]
+    assert [r.id for r in store.append(rows(2, 3), "b").collect()] == [3]
+    assert sorted(r.id for r in store.append(rows(1, 2), "a").collect()) == [1, 2]
+    assert store.append(rows(1, 3)).count() == 0
+    assert sorted(r.id for r in store.read().collect()) == [1, 2, 3]
+
+
+def test_readers_see_appended_rows(spark, small_dir, tmp_path):
+    from matchlab.plans import accounts as A
+    from matchlab.plans.scoring import predictions_store
+    client = spark.read.parquet(f"{small_dir}/accounts.parquet").agg({"id": "min"}).first()[0]
+    history = predictions_store(spark, f"{small_dir}/predictions.parquet", str(tmp_path / "history"))
+    row = (-5, client, "Home", "Away", "HOM", "AWA", "01/02/2025")
+    history.append(spark.createDataFrame([row], history.schema))
+    listed = A.prediction_history(spark, small_dir, client_ids=[client], store=history)
+    assert -5 in [r.id for r in listed.collect()]
+    accounts = A.accounts_store(spark, f"{small_dir}/accounts.parquet", str(tmp_path / "accounts"))
+    A.register_signups(accounts, spark.read.parquet(f"{small_dir}/signups.parquet"))
+    assert A.account_lookup(spark, small_dir, store=accounts).where("matches = 0").isEmpty()

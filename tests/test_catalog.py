@@ -105,3 +105,20 @@ def test_teams_csv_ingest_keeps_file_order(spark, small_dir, tmp_path):
     rows = sorted(got.collect(), key=lambda r: r.row_id)
     assert [r.row_id for r in rows] == list(range(1, len(want) + 1))
     assert [r.team_name for r in rows] == [r.team_name or None for r in want]
+
+
+def test_ingest_passes_unknown_columns_and_refuses_missing_ones(spark, odd_dir, tmp_path):
+    games = spark.read.parquet(f"{odd_dir}/games.parquet")
+    games.selectExpr("*", "game_id as referee").write.parquet(str(tmp_path / "more" / "games.parquet"))
+    out = C.ingest_games(spark, str(tmp_path / "more"))
+    assert out.count() and out.where("not referee <=> game_id").isEmpty()
+    games.drop("stadium").write.parquet(str(tmp_path / "less" / "games.parquet"))
+    with pytest.raises(ValueError, match="stadium"):
+        C.ingest_games(spark, str(tmp_path / "less"))
+    with pytest.raises(Exception, match="not a"):
+        C.ingest_games(spark, odd_dir, strict=True)
+
+
+def test_merge_can_run_again_into_the_same_place(spark, odd_dir, tmp_path):
+    once = sorted(C.games_upsert_corrections(spark, odd_dir, str(tmp_path / "t")).collect(), key=str)
+    assert sorted(C.games_upsert_corrections(spark, odd_dir, str(tmp_path / "t")).collect(), key=str) == once
