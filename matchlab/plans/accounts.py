@@ -121,6 +121,41 @@ WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.username IS NOT DISTINCT FROM
 """
 
 
+def login_after_signup(spark: SparkSession, base_dir: str,
+                       batches_dir: str | None = None) -> DataFrame:
+    """Register the sign-ups, then the account that a login with each sign-up's name reaches.
+
+    New accounts are appended to the store in ``batches_dir``, where later runs
+    find them. Their ids follow the largest id in use.
+    """
+    signups = read_named(spark, base_dir, "signups")
+    store = accounts_store(spark, table_path(base_dir, "accounts"),
+                           batches_dir or new_run_dir(spark, "accounts"))
+    held = store.read()
+    shift = ((held.agg(F.max("id")).first()[0] or 0) + 1
+             - (signups.agg(F.min("signup_id")).first()[0] or 0))
+    created = store.append(new_accounts(signups, held).withColumn("id", F.col("id") + F.lit(shift)))
+    reached = (store.read().groupBy(F.col("username").alias("_name"))
+               .agg(F.min("id").alias("account_id")))
+    made = created.select((F.col("id") - F.lit(shift)).alias("_made"))
+    return (signups.join(reached, signups["username"].eqNullSafe(reached["_name"]))
+            .join(made, F.col("signup_id") == F.col("_made"), "left")
+            .select("signup_id", "username", F.col("_made").isNotNull().alias("created"), "account_id"))
+
+
+LOGIN_AFTER_SIGNUP_SQL = """
+WITH old AS (SELECT username, min(id) AS id FROM accounts GROUP BY username),
+f AS (SELECT username, min(signup_id) AS first_id FROM signups GROUP BY username),
+n AS (SELECT f.username, f.first_id, f.first_id - (SELECT min(signup_id) FROM signups)
+             + (SELECT max(id) FROM accounts) + 1 AS id
+      FROM f WHERE NOT EXISTS (SELECT 1 FROM old WHERE old.username IS NOT DISTINCT FROM f.username))
+SELECT s.signup_id, s.username, coalesce(s.signup_id = n.first_id, false) AS created,
+       coalesce(old.id, n.id) AS account_id
+FROM signups s LEFT JOIN old ON old.username IS NOT DISTINCT FROM s.username
+LEFT JOIN n ON n.username IS NOT DISTINCT FROM s.username
+"""
+
+
 def null_name_accounts(accounts: DataFrame) -> DataFrame:
     """Default purge selection: accounts without a username."""
     return accounts.where(F.col("username").isNull()).select("id")
@@ -267,6 +302,29 @@ FROM predictions WHERE client_id IN (SELECT id FROM accounts)
 """
 
 
+#: The account listed when none is named.
+DEFAULT_CLIENT = 989560464998401
+
+
+def client_history_lookup(spark: SparkSession, base_dir: str, client_id: int = DEFAULT_CLIENT,
+                          store: AppendStore | None = None) -> DataFrame:
+    """One account's stored predictions; none if no account has the id.
+
+    With ``store``, the predictions recorded in it are listed as well. The id
+    filter reaches both scans.
+    """
+    accounts = read_named(spark, base_dir, "accounts").where(F.col("id") == client_id)
+    p = store.read() if store else read_named(spark, base_dir, "predictions")
+    return (of_known_clients(p.where(F.col("client_id") == client_id), accounts)
+            .select("id", "date", "home_team", "away_team", "winner", "loser"))
+
+
+CLIENT_HISTORY_LOOKUP_SQL = """
+SELECT id, date, home_team, away_team, winner, loser FROM predictions
+WHERE client_id = 989560464998401 AND client_id IN (SELECT id FROM accounts)
+"""
+
+
 def client_prediction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: stored predictions, distinct pairs, first and last day."""
     p, accounts = read_named(spark, base_dir, "predictions"), read_named(spark, base_dir, "accounts")

@@ -207,6 +207,29 @@ def team_directory(spark: SparkSession, base_dir: str,
     return rows
 
 
+def directory_by_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first directory row of every requested franchise code; unknown codes have nulls."""
+    requests = read_named(spark, base_dir, "matchups")
+    codes = (requests.select(F.explode(F.array("home_team", "away_team")).alias("code"))
+             .where(F.col("code").isNotNull()).distinct())
+    rest = [c for c in TEAMS_SCHEMA.fieldNames() if c not in ("row_id", "team_id")]
+    rows = (typed_teams(read_named(spark, base_dir, "teams")).where(F.col("team_id").isNotNull())
+            .groupBy(F.col("team_id").alias("_code")).agg(F.min(F.struct("row_id", *rest)).alias("_row")))
+    return codes.join(rows, codes["code"] == rows["_code"], "left").select("code", "_row.row_id", *[f"_row.{c}" for c in rest])
+
+
+DIRECTORY_BY_CODE_SQL = """
+WITH c AS (SELECT home_team AS code FROM matchups UNION SELECT away_team FROM matchups),
+t AS (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY row_id) AS k FROM teams WHERE team_id <> '')
+SELECT code, row_id, nullif(team_name, '') AS team_name, nullif(team_name_short, '') AS team_name_short,
+       nullif(team_id_pfr, '') AS team_id_pfr, nullif(team_conference, '') AS team_conference,
+       nullif(team_division, '') AS team_division,
+       nullif(team_conference_pre2002, '') AS team_conference_pre2002,
+       nullif(team_division_pre2002, '') AS team_division_pre2002
+FROM c LEFT JOIN t ON t.team_id = c.code AND t.k = 1 WHERE code IS NOT NULL
+"""
+
+
 TEAM_DIRECTORY_SQL = """
 WITH t AS (
   SELECT row_id, nullif(team_name, '') AS team_name, nullif(team_name_short, '') AS team_name_short,
