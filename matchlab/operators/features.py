@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from matchlab.functions.values import (
     DEFAULT_LINE, home_win_label, line_is_missing, line_value, mdy_date, mdy_date_strict,
     nan_to_null)
-from matchlab.operators.dimension import broadcast_if_small
 from matchlab.operators.ordering import HOT_KEY_ROWS, hot_keys, id_block, rolling_mean
 from matchlab.session import new_run_dir
 from matchlab.sources.files import materialize
@@ -88,13 +87,14 @@ def kept_games(games: DataFrame, strict: bool = False) -> DataFrame:
             .where(F.col("game_date").isNotNull()))
 
 
-def fill_medians(kept: DataFrame, columns: Sequence[str] = tuple(MEDIAN_FILLED)) -> DataFrame:
-    """Fill each column's nulls with its exact median over ``kept``.
+def fill_medians(kept: DataFrame, columns: Sequence[str] = tuple(MEDIAN_FILLED),
+                 fit_on: Column | None = None) -> DataFrame:
+    """Fill each column's nulls with its exact median over ``kept``, or over its ``fit_on`` rows.
 
     The medians are one aggregate row, computed by one job and applied as
     literals; a column without values keeps its nulls.
     """
-    stats = kept.agg(*[F.median(c).alias(c) for c in columns]).first()
+    stats = (kept if fit_on is None else kept.where(fit_on)).agg(*[F.median(c).alias(c) for c in columns]).first()
     out = [F.coalesce(F.col(c), F.lit(stats[c]).cast("double")).alias(c)
            if c in columns and stats[c] is not None else F.col(c)
            for c in kept.columns]
@@ -118,7 +118,7 @@ def with_team_ids(games: DataFrame, teams: DataFrame) -> DataFrame:
     Adds ``team_home_id``/``team_away_id`` and the matched directory rows'
     ``_home_row``/``_away_row``, which order repeated copies of one game.
     """
-    lookup = broadcast_if_small(
+    lookup = (
         teams.where(F.col("team_name").isNotNull()).select("team_name", "team_id", "row_id"))
     home = lookup.select(F.col("team_name").alias("_hn"), F.col("team_id").alias("team_home_id"),
                          F.col("row_id").alias("_home_row"))
@@ -174,23 +174,26 @@ def code_values(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
                          (F.row_number().over(w) - 1).cast("int").alias("code"))
 
 
-def encode_sides(df: DataFrame, null_token: str,
-                 suffix: str | None = None) -> tuple[DataFrame, DataFrame]:
+def encode_sides(df: DataFrame, null_token: str, suffix: str | None = None,
+                 fit_on: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Number both side codes per side; nulls read as ``null_token``.
 
     Without ``suffix`` the code columns are replaced by their numbers; with
     it, the numbers are added as ``<side id><suffix>`` next to the codes.
+    With ``fit_on`` only those rows' codes are numbered; others get -1.
     Returns (table, vocabulary).
     """
     texts = {"team_home_id": F.coalesce(F.col("team_home_id"), F.lit(null_token)),
              "team_away_id": F.coalesce(F.col("team_away_id"), F.lit(null_token))}
-    vocab = materialize(code_values(df, texts), new_run_dir(df.sparkSession, "code_values"))
-    small = vocab
+    vocab = materialize(code_values(df if fit_on is None else df.where(fit_on), texts),
+                        new_run_dir(df.sparkSession, "code_values"))
     out = df
     for side, text in texts.items():
-        v = small.where(F.col("category") == side).select(
+        v = vocab.where(F.col("category") == side).select(
             F.col("value").alias("_v"), F.col("code").alias(f"_{side}_code"))
         out = out.join(v, text == F.col("_v"), "left").drop("_v")
+        if fit_on is not None:
+            out = out.fillna(-1, [f"_{side}_code"])
     if suffix is None:
         cols = [F.col(f"_{c}_code").alias(c) if c in texts else F.col(c) for c in df.columns]
     else:
@@ -239,21 +242,26 @@ def training_form14(games: DataFrame, teams: DataFrame) -> DataFrame:
     return formed.select("game_id", *zero, "label")
 
 
-def form12_rows(games: DataFrame, teams: DataFrame,
-                include_current: bool = True) -> tuple[DataFrame, DataFrame]:
+# What the form12 steps need of a joined game row.
+FORM12_INPUT = [*BASE8, *FORM_ORDER, "schedule_season", "score_home", "score_away"]
+
+
+def form12_rows(games: DataFrame, teams: DataFrame, include_current: bool = True,
+                fit_on: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """form12 rows with codes, their numbers (``*_num``), dates, form and label.
 
     Form is the mean of the scores over the code's last five games on that
     side (with the game itself unless ``include_current`` is false); nulls use
     a slot but are not averaged; no values or no code give 0. Null scores are
     then 0 and the label compares the filled scores. Codes are numbered before
-    the rolling step, from the cheap joined table. Returns (rows, vocabulary).
+    the rolling step, from the cheap joined table. Medians and code numbers come
+    from all rows, or from the ``fit_on`` rows. Returns (rows, vocabulary).
     """
-    kept = fill_medians(kept_games(games))
+    kept = fill_medians(kept_games(games), fit_on=fit_on)
     joined = with_team_ids(kept.withColumn("over_under_line", line_form12()), teams)
     # Written once; numbering, hot-key checks and both windows read this copy.
-    base = materialize(joined, new_run_dir(games.sparkSession, "form_input"))
-    numbered, vocab = encode_sides(base, NO_CODE_FORM12, suffix="_num")
+    base = materialize(joined.select(*FORM12_INPUT), new_run_dir(games.sparkSession, "form_input"))
+    numbered, vocab = encode_sides(base, NO_CODE_FORM12, suffix="_num", fit_on=fit_on)
     stats = {"score_home": "score_home", "score_away": "score_away"}
     formed = add_code_form(numbered, stats, include_current=include_current, stage=False)
     filled = formed.select(

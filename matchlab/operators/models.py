@@ -29,6 +29,8 @@ BOOSTED_ROUNDS = 200
 BOOSTED_STEP = 0.05
 BOOSTED_DEPTH = 6
 MODEL_SEED = 42
+# Training rows that one task passes over, at most.
+ROWS_PER_PARTITION = 1_000_000
 
 
 def scaling_table(train: DataFrame, features: list[str]) -> DataFrame:
@@ -93,18 +95,20 @@ class FittedModel:
 def fit(table: DataFrame, features: list[str], estimator, train_filter) -> FittedModel:
     """Fit ``estimator`` on the rows of ``table`` selected by ``train_filter``.
 
-    The training rows are spread over the cluster's default parallelism and
-    cached for the duration of the fit, because tree learners pass over them
-    once per level or round; adaptive execution may have packed a small
-    table into very few partitions, which would make every pass one task.
+    The training rows are cached for the duration of the fit, because tree
+    learners pass over them once per level or round. They are spread over the
+    cluster's default parallelism at least, and over more partitions when
+    these would exceed ``ROWS_PER_PARTITION``: adaptive execution may have
+    packed a small table into one partition, which would make every pass one task.
     """
     train = table.where(train_filter)
     stats = scaling_table(train, features).orderBy("feature_index").collect()
     scaling = [(r.feature, float(r.mean) if r.mean is not None else 0.0, float(r.scale or 1.0))
                for r in stats]
     data = standardized(train, scaling).select("features", F.col("label").cast("double"))
-    parallelism = table.sparkSession.sparkContext.defaultParallelism
-    data = data.repartition(parallelism).persist()
+    partitions = max(table.sparkSession.sparkContext.defaultParallelism,
+                     train.count() // ROWS_PER_PARTITION)
+    data = data.repartition(partitions).persist()
     try:
         model = estimator.fit(data)
     finally:

@@ -62,9 +62,10 @@ def with_position(df: DataFrame, order: Sequence, keys: Sequence[str] = (),
     ``order``: sorting by ``split`` and then
     ``order`` gives the same sequence as ``order`` alone. Typically it is the
     leading order column or a coarser form of it. Each (key, split) group is
-    numbered by one task, so ``split`` should make groups small; the offset
-    table has one row per (key, split) group. Positions start at ``start``;
-    null keys form their own group.
+    numbered by one task, so ``split`` should make groups small. Offsets are
+    added up per value of the first split column and then within it, so one
+    task sees the values of that column, not all groups. Positions start at
+    ``start``; null keys form their own group.
     """
     keys, split = list(keys), list(split)
     order_cols = _cols(order)
@@ -81,10 +82,20 @@ def with_position(df: DataFrame, order: Sequence, keys: Sequence[str] = (),
     flags = [split_descending] * len(split) if isinstance(split_descending, bool) \
         else list(split_descending)
     split_order = [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(split, flags)]
-    before = (Window.partitionBy(*keys) if keys else Window).orderBy(*split_order) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *groups, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+
+    def rows_before(within: Sequence[str], by: Sequence[Column]) -> Column:
+        w = (Window.partitionBy(*within) if within else Window).orderBy(*by) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_rows").over(w), F.lit(0))
+
+    lead = [*keys, split[0]]
+    offsets = (counts.groupBy(*lead).agg(F.sum("_rows").alias("_rows"))
+               .select(*lead, rows_before(keys, split_order[:1]).alias("_offset")))
+    if len(split) > 1:
+        inner = counts.select(*groups, rows_before(lead, split_order[1:]).alias("_inner"))
+        offsets = (inner.join(offsets, _null_safe_on(inner, offsets, lead))
+                   .select(*[inner[c] for c in groups],
+                           (F.col("_offset") + F.col("_inner")).alias("_offset")))
     on = _null_safe_on(local, offsets, groups)
     joined = local.join(offsets, on, "inner")
     out_cols = [local[c] for c in df.columns]

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlab.functions.values import dmy_date, is_played, mdy_date, utc_day
-from matchlab.operators.dimension import broadcast_if_small
 from matchlab.session import new_run_dir, table_path
 from matchlab.sources.files import write_json_records, write_parquet
 from matchlab.sources.store import AppendStore
@@ -347,7 +346,7 @@ FROM p GROUP BY client_id
 
 
 def _home_pick_flags(predictions: DataFrame, teams: DataFrame) -> DataFrame:
-    pairs = broadcast_if_small(
+    pairs = (
         teams.where(F.col("team_name").isNotNull() & F.col("team_id").isNotNull())
         .select(F.col("team_name").alias("_n"), F.col("team_id").alias("_c"), F.lit(True).alias("_h"))
         .distinct())
@@ -419,7 +418,7 @@ def prediction_realized_accuracy(spark: SparkSession, base_dir: str) -> DataFram
     firsts = (teams.where(F.col("team_name").isNotNull())
               .groupBy(F.col("team_name").alias("_wn"))
               .agg(F.min(F.struct("row_id", "team_id")).alias("_t")))
-    coded = matched.join(broadcast_if_small(firsts), matched["winner_name"] == F.col("_wn"), "left")
+    coded = matched.join(firsts, matched["winner_name"] == F.col("_wn"), "left")
     actual = F.col("_t.team_id")
     correct = F.when(F.col("game_id").isNotNull() & F.col("winner_name").isNotNull(),
                      F.col("winner") == actual)

@@ -11,7 +11,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,12 +19,11 @@ from matchlab.functions.values import (
     empty_to_null, is_played, line_is_missing, line_value, mdy_date, mdy_problem,
     nan_to_null, mdy_date_strict)
 from matchlab.operators import wins as W
-from matchlab.operators.dimension import broadcast_if_small, first_code_per_name, \
-    name_to_codes, with_side_codes
+from matchlab.operators.dimension import first_code_per_name, name_to_codes, with_side_codes
 from matchlab.operators.ordering import first_per_key, id_block, with_position
 from matchlab.session import new_run_dir, table_path
-from matchlab.sources.files import doubles_without_nan, json_text, read_csv_by_name, \
-    write_json_records, write_parquet
+from matchlab.sources.files import doubles_without_nan, json_text, materialize, \
+    read_csv_by_name, write_json_records, write_parquet
 from matchlab.sources.tables import GAMES_SCHEMA, TEAMS_SCHEMA, read_all_columns, read_named
 
 
@@ -302,10 +301,10 @@ def feed_rows(games: DataFrame) -> DataFrame:
 
 
 def game_feed(spark: SparkSession, base_dir: str, json_dir: str | None = None) -> DataFrame:
-    """All validly dated games, newest first; also published as JSON objects."""
-    rows = feed_rows(read_named(spark, base_dir, "games"))
-    target = json_dir or os.path.join(new_run_dir(spark, "game_feed"), "json")
-    write_json_records(rows, target)
+    """All validly dated games, newest first; also published as JSON objects in that order."""
+    run = new_run_dir(spark, "game_feed")
+    rows = materialize(feed_rows(read_named(spark, base_dir, "games")), os.path.join(run, "rows"))
+    write_json_records(rows.orderBy("position"), json_dir or os.path.join(run, "json"))
     return rows
 
 
@@ -400,7 +399,7 @@ FROM games GROUP BY over_under_line
 def unknown_team_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names used by games that match no directory name, with their usage."""
     games, teams = read_named(spark, base_dir, "games"), read_named(spark, base_dir, "teams")
-    names = broadcast_if_small(teams.where(F.col("team_name").isNotNull())
+    names = (teams.where(F.col("team_name").isNotNull())
                                .select(F.col("team_name").alias("team")).distinct())
     sides = W.side_rows(games).join(names, "team", "left_anti")
     return (sides.groupBy(F.col("team").alias("team_name"))
@@ -507,14 +506,16 @@ UPSERT_COLUMNS = ["game_id", "schedule_date", "schedule_season", "team_home", "t
                   "score_home", "score_away"]
 
 
-def merge_game_copies(games: DataFrame) -> DataFrame:
+def merge_game_copies(games: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One current row per natural key: the latest copy, with filled-in scores.
 
+    ``carry`` names further columns to take from the latest copy.
+
     The latest row (largest game_id) wins; a null score takes the value of the
     latest copy where it is known. Rows without a date are kept as they are.
     Applying the merge to its own output changes nothing.
     """
-    cols = [c for c in UPSERT_COLUMNS]
+    cols = [*UPSERT_COLUMNS, *carry]
     keyed = games.select(*cols).where(F.col("schedule_date").isNotNull())
     rest = [c for c in cols if c not in NATURAL_KEY]
     latest = F.max(F.struct("game_id", *[F.col(c).alias(f"_{c}") for c in rest]))
@@ -528,7 +529,8 @@ def merge_game_copies(games: DataFrame) -> DataFrame:
         F.col("_last.game_id").alias("game_id"), "schedule_date",
         F.col("_last._schedule_season").alias("schedule_season"), "team_home", "team_away",
         F.coalesce("_last._score_home", "_sh").alias("score_home"),
-        F.coalesce("_last._score_away", "_sa").alias("score_away"))
+        F.coalesce("_last._score_away", "_sa").alias("score_away"),
+        *[F.col(f"_last._{c}").alias(c) for c in carry])
     undated = games.select(*cols).where(F.col("schedule_date").isNull())
     return merged.select(*cols).unionByName(undated)
 
@@ -566,6 +568,70 @@ FROM games WHERE schedule_date IS NULL
 """
 
 
+# ---------------------------------------------------------- curated games
+
+def curate_games(games: DataFrame, teams: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(one typed row per real game, game rows left out with a reason).
+
+    Names match the directory whatever their case and outer spaces. Rows with
+    one date and pair of codes are one game: the latest row stays, and each
+    score is the latest one known. With ``strict``, text that isn't a
+    M/D/YYYY day fails the job.
+    """
+    def plain(name: str) -> Column:
+        return F.lower(F.trim(name))
+
+    codes = first_code_per_name(teams.where("team_id != ''").withColumn("team_name", plain("team_name")))
+    staged = games.select(
+        "game_id", "schedule_date", F.col("team_home").alias("home_name"), F.col("team_away").alias("away_name"),
+        (mdy_date_strict if strict else mdy_date)("schedule_date").alias("game_date"),
+        plain("team_home").alias("team_home"), plain("team_away").alias("team_away"),
+        F.col("schedule_season").alias("season"), "score_home", "score_away",
+        nan_to_null("spread_favorite").alias("spread_favorite"),
+        line_value("over_under_line").alias("over_under_value"))
+    coded = with_side_codes(staged, codes, "home_id", "away_id")
+    reason = (F.when(F.col("game_date").isNull(), mdy_problem("schedule_date"))
+              .when(F.col("home_id").isNull(), "unknown home team")
+              .when(F.col("away_id").isNull(), "unknown away team"))
+    left_out = (coded.withColumn("reason", reason).where("reason is not null")
+                .select("game_id", "schedule_date", F.col("home_name").alias("team_home"),
+                        F.col("away_name").alias("team_away"), "reason"))
+    known = {c: F.max_by(c, F.when(F.col(c).isNotNull(), F.col("game_id"))) for c in ("score_home", "score_away")}
+    merged = (coded.where(reason.isNull()).groupBy("game_date", "home_id", "away_id")
+              .agg(F.max(F.struct("game_id", "season", "spread_favorite", "over_under_value")).alias("last"),
+                   *[latest.alias(c) for c, latest in known.items()]))
+    return merged.select("last.game_id", "game_date", "last.season", "home_id", "away_id", "score_home",
+                         "score_away", "last.spread_favorite", "last.over_under_value"), left_out
+
+
+def curated_games(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                  strict: bool = False) -> DataFrame:
+    """One typed row per real game, both sides resolved; writes it and a quarantine."""
+    games, left_out = curate_games(read_named(spark, base_dir, "games"), read_named(spark, base_dir, "teams"), strict)
+    target = out_dir or new_run_dir(spark, "curated_games")
+    write_parquet(left_out, os.path.join(target, "quarantine"))
+    return write_parquet(games, os.path.join(target, "games"))
+
+
+CURATED_GAMES_SQL = """
+WITH t AS (SELECT lower(trim(team_name, ' ')) AS name, arg_min(team_id, row_id) AS code FROM teams
+           WHERE team_id <> '' AND team_name IS NOT NULL GROUP BY 1),
+g AS (
+  SELECT games.*, CAST(try_strptime(schedule_date, '%m/%d/%Y') AS DATE) AS day, h.code AS home_id, a.code AS away_id
+  FROM games JOIN t h ON h.name = lower(trim(team_home, ' ')) JOIN t a ON a.name = lower(trim(team_away, ' '))
+  WHERE regexp_full_match(schedule_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')),
+k AS (
+  SELECT max(game_id) AS game_id, arg_max(score_home, game_id) FILTER (WHERE score_home IS NOT NULL) AS sh,
+         arg_max(score_away, game_id) FILTER (WHERE score_away IS NOT NULL) AS sa
+  FROM g WHERE day IS NOT NULL GROUP BY day, home_id, away_id)
+SELECT game_id, day AS game_date, schedule_season AS season, home_id, away_id, sh AS score_home, sa AS score_away,
+       CASE WHEN NOT isnan(spread_favorite) THEN spread_favorite END AS spread_favorite,
+       CASE WHEN regexp_full_match(trim(over_under_line, ' '), '[+-]?[0-9]+(\\.[0-9]+)?')
+            THEN CAST(trim(over_under_line, ' ') AS DOUBLE) END AS over_under_value
+FROM k JOIN g USING (game_id)
+"""
+
+
 # ------------------------------------------------------------- summaries
 
 def season_summary(spark: SparkSession, base_dir: str) -> DataFrame:

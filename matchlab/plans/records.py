@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from matchlab.functions.values import is_played, point_differential, result_class, \
     home_win_label, season_period
 from matchlab.operators import wins as W
-from matchlab.operators.dimension import broadcast_if_small
 from matchlab.sources.tables import read_named
 
 # Team pair used when a two-team history is asked for without names.
@@ -193,7 +192,7 @@ def _franchise_sides(games: DataFrame, teams: DataFrame) -> DataFrame:
     codes = (teams.where(F.col("team_name").isNotNull() & F.col("team_id").isNotNull()
                          & (F.col("team_id") != ""))
              .select(F.col("team_name").alias("team"), "team_id").distinct())
-    return W.side_rows(games).join(broadcast_if_small(codes), "team")
+    return W.side_rows(games).join(codes, "team")
 
 
 def franchise_season_wins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,7 +234,6 @@ def franchise_win_history_for_requests(spark: SparkSession, base_dir: str,
     matchups = read_named(spark, base_dir, "matchups")
     known = (teams.where(F.col("team_id").isNotNull() & (F.col("team_id") != ""))
              .select(F.col("team_id").alias("_code")).distinct())
-    known = broadcast_if_small(known)
     pairs = (matchups.where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
              .select("home_team", "away_team").distinct()
              .join(known, F.col("home_team") == F.col("_code"), "left_semi")

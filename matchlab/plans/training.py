@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from matchlab.functions.split import is_test_row
 from matchlab.functions.values import home_win_label, is_played
 from matchlab.operators import features as X
-from matchlab.operators.dimension import broadcast_if_small
 from matchlab.operators.metrics import class_report
 from matchlab.operators.models import FittedModel, FittedState, fit, new_boosted, new_forest
 from matchlab.session import new_run_dir
@@ -194,7 +193,7 @@ def compare_model_presets(spark: SparkSession, base_dir: str) -> DataFrame:
 def favourite_rule_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report of the rule 'the home side wins when it is the betting favourite'."""
     games, teams = read_named(spark, base_dir, "games"), read_named(spark, base_dir, "teams")
-    pairs = broadcast_if_small(
+    pairs = (
         teams.where(F.col("team_name").isNotNull() & F.col("team_id").isNotNull())
         .select(F.col("team_name").alias("_n"), F.col("team_id").alias("_c"),
                 F.lit(1).alias("_fav")).distinct())

@@ -3,8 +3,8 @@
 A store is a read-only base snapshot plus a folder of appended batches.
 Readers see the union. An append first removes rows whose key is already
 present (an anti-join with the stored keys), so running the same append
-again adds nothing. A caller that may be replayed names its batch: the rerun
-then leaves its own earlier attempt out of the comparison and replaces it.
+again adds nothing. A caller that may be replayed names its batch: a rerun
+then finds the finished batch and leaves it as it is.
 Parquet gives no transactions: this assumes one writer per store at a time.
 """
 
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlab.sources.files import write_once
+
 # Partition column naming the append a batch row came from.
 BATCH = "batch"
 
@@ -71,14 +73,13 @@ class AppendStore:
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Append the rows whose key is new; return exactly what was appended.
 
-        ``batch`` names the append, so that repeating it replaces its own
-        earlier attempt. The number of write tasks follows the data.
+        ``batch`` names the append, so that repeating it changes nothing and
+        returns the same rows. The number of write tasks follows the data.
         """
         target = os.path.join(self.batches_dir, f"{BATCH}={batch or uuid.uuid4().hex}")
         incoming = rows.select(*self.schema.fieldNames()).persist()
         try:
-            (self.new_rows(incoming, batch)
-             .write.mode("overwrite" if batch else "errorifexists").parquet(target))
+            write_once(self.new_rows(incoming, batch), target)
         finally:
             incoming.unpersist()
         return self.spark.read.schema(self.schema).parquet(target)
