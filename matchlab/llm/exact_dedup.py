@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from matchlab.llm.corpus import lower_ascii, read_documents, whole_text
 from matchlab.session import new_run_dir
+from matchlab.sources.files import write_once
 
 #: Hit digests are hashed to this many slots; their table, one number per slot at most, is
 #: broadcast to keep the texts of single documents out of the shuffle.
@@ -39,14 +40,14 @@ def sha256(text: Column) -> Column:
 def update_state(arrivals: DataFrame, state_dir: str, checkpoint: str) -> None:
     """Fold a stream of (doc_id, digest) into the keyed state; return when caught up.
 
-    Each micro-batch writes its entries to ``state_dir/batch=<id>``; a replayed
-    batch overwrites its own attempt. Calling this again with the same
+    Each micro-batch writes its entries to ``state_dir/batch=<id>`` once; a replay
+    finds them there. Calling this again with the same
     ``checkpoint`` goes on after the last finished batch.
     """
     def remember(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("digest")
-         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-         .write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}"))
+        write_once(batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id"),
+                                               F.count(F.lit(1)).alias("group_size")),
+                   f"{state_dir}/batch={batch_id}")
 
     (arrivals.writeStream.foreachBatch(remember).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
