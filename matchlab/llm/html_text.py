@@ -8,6 +8,10 @@ undecided short block the label of its nearest decided neighbour, so that a
 one-word paragraph between paragraphs stays and a stray caption between menus
 goes.
 
+A class name or a form can also stand on the frame around the whole page. An
+article inside such an element counts as usual, and a mark that all of the
+page's text has is ignored.
+
 Character references are decoded, white space within a block becomes one
 space, and blocks are joined by a line break. A null or empty page has the
 empty text.
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,7 +47,16 @@ FURNITURE_NAMES = re.compile(
     r"|subscri\w+|social|share|sharing|related|recommend\w*|widget\w*|toolbar|pagination|pager|login|signup|search"
     r"|complementary|contentinfo|navigation)(?![a-z])", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+#: Names of elements that hold articles other than the page's own.
+OTHER_ARTICLES = re.compile(
+    r"(?<![a-z])(ads?|advert\w*|adsense|sponsor\w*|promo\w*|comments?|comment-?list|respond|disqus\w*|related"
+    r"|recommend\w*)(?![a-z])|(?<![\w-])(sidebar|widgets?)(?![\w-])", re.I)
+#: How surely an element is furniture: a form or a name that mentions furniture, a name that starts with it,
+#: a place for other articles, and an element or a hidden part that never holds the page's text.
+MENTIONED, NAMED, OTHERS, NEVER = 1, 10**3, 10**6, 10**9
+MAY_HIDE = re.compile(r"hidden|display", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+NO_DISPLAY = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^'"<>]++|"[^"<]*+"|'[^'<]*+')*+|[^>]*)(?:>|\Z)""", re.S | re.I)
@@ -56,13 +70,36 @@ STOP_WORDS = frozenset("""the of and to in a is that for it as was with be by on
 LONG, FEW_LINKS, MANY_LINKS, STOP_SHARE = 70, 0.2, 0.5, 0.25
 
 
-def blocks_of(page: str) -> list[tuple[str, int, bool, bool]]:
-    """Text, characters inside links, in furniture and in the article, of each block in page order."""
-    out: list[tuple[str, int, bool, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's own attributes hide it; names and other values that mention it don't count."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").strip().lower()
+        if (name == "hidden" and value != "false" or name == "aria-hidden" and value == "true"
+                or name == "style" and NO_DISPLAY.search(value)):
+            return True
+    return False
+
+
+def furniture_mark(name: str, attributes: str, article: bool) -> int:
+    """How surely an element is furniture by itself; 0 if nothing tells so."""
+    if name in FURNITURE and name != "form" and not (name == "header" and article) or is_hidden(attributes):
+        return NEVER
+    mark = (NAMED if article else MENTIONED) if name == "form" else 0
+    names = " ".join(NAMES.findall(attributes)) if name not in ARTICLE else ""
+    for m in FURNITURE_NAMES.finditer(names):
+        mark = max(mark, NAMED if names[:m.start()][-1:] in ("", " ", '"', "'") else MENTIONED)
+    return OTHERS if mark and OTHER_ARTICLES.search(names) else mark
+
+
+def blocks_of(page: str) -> list[tuple[str, int, int, bool]]:
+    """Text, characters inside links, sum of furniture marks and in the article, of each block in page order."""
+    out: list[tuple[str, int, int, bool]] = []
+    stack: list[tuple[str, int, bool]] = []
     held: list[str] = []
-    links = in_link = 0
-    furniture = article = False
+    links = in_link = furniture = 0
+    article = False
 
     def close() -> None:
         nonlocal links
@@ -100,17 +137,32 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, bool]]:
                 del stack[depth:]
         elif name in BLOCKS - VOID and name != "p":
             stack.append((name, furniture, article))
-            if name not in ("body", "html") and not furniture:
-                names = " ".join(NAMES.findall(m[4]))
-                furniture = (name in FURNITURE and not (name == "header" and article)
-                             or name not in ARTICLE and bool(names and FURNITURE_NAMES.search(names))
-                             or bool(m[4] and HIDDEN.search(m[4])))
+            if name in ARTICLE and furniture < (NEVER if name == "main" else OTHERS):
+                furniture = 0
+            if name not in ("body", "html") and furniture < NEVER:
+                furniture += furniture_mark(name, m[4], article)
             article = article or name in ARTICLE
     add(page[at:])
     close()
     return out
 
 
+def frame_mark(blocks: list[tuple[str, int, int, bool]]) -> int:
+    """The furniture mark that all of the page's text has, because it stands on the frame around it."""
+    size: Counter = Counter()
+    for text, links, mark, article in blocks:
+        if mark < NEVER and links <= FEW_LINKS * len(text):
+            size[mark, article] += len(text)
+    amount: Counter = Counter()
+    for (mark, _), n in size.items():
+        amount[mark] += n
+    marks = [mark for mark, n in amount.items() if n >= LONG]
+    if not any(mark < NAMED for mark in marks):
+        outside = {article for mark, article in size if mark < NAMED}
+        marks = [] if True in outside else [m for m in marks if not outside or size[m, True] >= LONG]
+    return min(marks, default=0)
+
+
 def decide(text: str, links: int, furniture: bool, article: bool) -> bool | None:
     """Whether a block is main text by its own evidence; None if it is too short to tell."""
     density = links / len(text)
@@ -127,7 +179,9 @@ def decide(text: str, links: int, furniture: bool, article: bool) -> bool | None
 
 def main_text(page: str | None) -> str:
     """The page's main text, one line per block."""
-    blocks = blocks_of(page or "")
+    found = blocks_of(page or "")
+    frame = frame_mark(found)
+    blocks = [(text, links, mark > frame, article) for text, links, mark, article in found]
     if any(article and not furniture for _, _, furniture, article in blocks):
         blocks = [b if b[3] else (b[0], b[1], True, False) for b in blocks]
     labels = [decide(*b) for b in blocks]

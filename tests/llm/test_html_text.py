@@ -1,3 +1,5 @@
+import pytest
+
 from matchlab.llm.html_text import extract_text, main_text
 
 LONG = "This is the long text of an article that was written for the test and it is about nothing at all."
@@ -19,6 +21,24 @@ def test_page_without_article_uses_block_rules():
     assert main_text(page) == "\n".join([LONG, "Yes.", LONG])
 
 
+@pytest.mark.parametrize("frame", [
+    '<article style="overflow:hidden">', '<div class="overflow-hidden"><article>', '<div data-x="hidden"><main>',
+    '<div class="content-sidebar-wrap"><main>', '<div class="has-sidebar"><article>', '<form action="/"><article>',
+    '<div class="sidebar-layout"><p>Skip</p><article>', '<form action="/">', '<article><h1></h1><div class="has-sidebar">',
+    '<div class="comments-open"><article>', '<main><div class="has-sidebar"><article>'])
+def test_frames_around_the_page_keep_its_text(frame):
+    page = f'<nav>Menu</nav>{frame}<p>{LONG}</p><p>End</p><div class="comments"><p>{LONG} A reader.</p></div>'
+    assert main_text(page).removeprefix("Skip\n") == f"{LONG}\nEnd"
+
+
+def test_hidden_parts_and_other_articles_stay_out():
+    for mark in ("hidden", 'hidden=""', "aria-hidden=true", 'style="color:red; display: none"'):
+        assert main_text(f"<div {mark}><article><p>{LONG} Unseen.</p></article></div><article><p>{LONG}</article>") == LONG
+    other = f'<div id="comments"><article class="comment"><p>{LONG} A reader.</p></article></div>'
+    assert main_text(f"<main><article><p>{LONG}</p></article>{other}</main>") == LONG
+    assert main_text(f"<article><p>Short story.</p>{other}</article>") == "Short story."
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<script>x") == main_text("<p") == ""
     assert main_text("<article><p>a < b") == "a < b"
