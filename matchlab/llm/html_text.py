@@ -2,11 +2,14 @@
 
 The first pass splits a page into blocks and decides those with clear
 evidence: blocks of page furniture (menus, footers, adverts, forms, comments)
-and blocks that are mostly links are dropped; long blocks with many stop words,
-and long blocks of the page's article, are kept. The second pass gives every
-undecided short block the label of its nearest decided neighbour, so that a
-one-word paragraph between paragraphs stays and a stray caption between menus
-goes.
+and blocks that are mostly links are dropped; long blocks with few links, and
+long blocks of the page's article, are kept. Where most of the long text has
+the usual share of stop words, long blocks without it need a neighbour that is
+kept; text in other languages, tables and code have no such share. The second
+pass gives every undecided block the label of its nearest decided neighbour, so
+that a one-word paragraph between paragraphs stays and a stray caption between
+menus goes. Short blocks in a row that make up a long text, such as the cells of
+a table, are kept together.
 
 A class name or a form can also stand on the frame around the whole page. An
 article inside such an element counts as usual, and a mark that all of the
@@ -23,6 +26,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -168,13 +172,13 @@ def decide(text: str, links: int, furniture: bool, article: bool) -> bool | None
     density = links / len(text)
     if furniture or density > MANY_LINKS and not article:
         return False
-    if len(text) < LONG:
-        return None
-    if article:
-        return True
+    return len(text) >= LONG and (article or density <= FEW_LINKS) or None
+
+
+def is_prose(text: str) -> bool:
+    """Whether a text has the share of stop words that sentences have in the languages of the list."""
     words = text.lower().split()
-    stop = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    return density <= FEW_LINKS and stop >= STOP_SHARE or None
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
 
 
 def main_text(page: str | None) -> str:
@@ -185,6 +189,16 @@ def main_text(page: str | None) -> str:
     if any(article and not furniture for _, _, furniture, article in blocks):
         blocks = [b if b[3] else (b[0], b[1], True, False) for b in blocks]
     labels = [decide(*b) for b in blocks]
+    prose = {i: is_prose(b[0]) for i, b in enumerate(blocks) if labels[i] and not b[3]}
+    if 2 * sum(len(blocks[i][0]) for i in prose if prose[i]) >= sum(len(blocks[i][0]) for i in prose):
+        labels = [label if prose.get(i, True) else None for i, label in enumerate(labels)]
+    nothing = True not in labels
+    for undecided, run in groupby(range(len(blocks)), lambda i: labels[i] is None and i not in prose):
+        run = list(run)
+        size = sum(len(blocks[i][0]) for i in run)
+        if undecided and (nothing or size >= LONG) and sum(blocks[i][1] for i in run) <= FEW_LINKS * size:
+            for i in run:
+                labels[i] = True
     before, near = [], None
     for i, label in enumerate(labels):
         near = (i, label) if label is not None else near

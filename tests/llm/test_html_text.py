@@ -39,6 +39,20 @@ def test_hidden_parts_and_other_articles_stay_out():
     assert main_text(f"<article><p>Short story.</p>{other}</article>") == "Short story."
 
 
+def test_text_without_known_stop_words_is_kept():
+    polish = "Wczoraj wieczorem drużyna gospodarzy wygrała mecz dzięki świetnej obronie oraz skutecznym rzutom."
+    chinese = "昨天晚上主队凭借出色的防守赢得了比赛。" * 5
+    code = "result = compute(first_value, second_value) + offset_table[index_number] * 17"
+    for text in (polish, chinese, code):
+        page = f"<nav>Menu</nav><p>{text}</p><p>{text}</p><footer>Us</footer>"
+        assert main_text(page) == f"{text}\n{text}"
+    assert main_text(f"<nav>M</nav><p>{polish}</p><p>{polish}</p><p>{LONG}</p><footer>Us</footer>").count(polish) == 2
+    cells = [f"cell {i}" for i in range(40)]
+    table = "<table><tr>" + "".join(f"<td>{c}</td>" for c in cells) + "</table>"
+    assert main_text(f"<nav>M</nav>{table}<footer>Us</footer>") == "\n".join(cells)
+    assert main_text(f"<nav>M</nav><p>{LONG}</p>{table}<footer>Us</footer>") == "\n".join([LONG, *cells])
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<script>x") == main_text("<p") == ""
     assert main_text("<article><p>a < b") == "a < b"
