@@ -12,8 +12,9 @@ text. The work goes in these steps:
 2. Each block sends the pieces around the other anchors, equal pieces once, with
    the earliest document that has them.
 3. Pieces with one anchor meet in one task, where a matcher finds the windows
-   that also occur in an earlier document. An anchor that very many blocks
-   share has its pieces cut into single windows, which spread by their content.
+   that also occur in an earlier document. An anchor with very many different
+   pieces has them cut into single windows, which spread by their content. Each
+   block sends such a window once or twice, however many documents have it.
 4. Each block applies the answers to its documents.
 
 The text itself is shuffled once, by block. Whole documents that equal an earlier
@@ -41,11 +42,14 @@ from matchlab.llm.rolling import BYTE_VALUES, PrefixHash, mix, row_ranges, text_
 BLOCK_BYTES, CHUNK = 4 << 20, 1 << 20
 #: Bits of an anchor's hash that are shuffled. Anchors that fall together cost work, not correctness.
 KEY_BITS = 48
-#: Blocks that share an anchor before its pieces are cut into single windows.
-WIDE_BLOCKS = 5_000
+#: Pieces with one anchor, over all blocks, before they are cut into single windows.
+WIDE_PIECES = 20_000
 LAST = (1 << 63) - 1
 #: What a key stands for that is told to a block.
 SHARED, WIDE, COPY = 0, 1, 2
+#: Answers that aren't runs of windows in a piece: a whole copy, a single window that an earlier block's document has,
+#: and a single window that is repeated in all documents of the block but the earliest.
+WHOLE, EARLIER, WITHIN = -1, -2, -3
 
 
 @dataclass
@@ -114,17 +118,22 @@ class Repeats:
             yield first, symbols, starts, found
 
     def anchors(self, docs: pa.Table, copies: pa.Table) -> pa.Table:
-        """Each anchor of a block once, and whether several documents of the block have it."""
+        """Each anchor of a block once, the number of its different pieces, and whether several documents have it."""
         docs, _ = _part(docs, copies.column("row"))
         ids = docs.column("doc").to_numpy()
-        found = [(p.key, ids[first + p.row]) for first, _, _, p in self.pieces(docs.column("text"))]
-        key, doc = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.uint64), np.empty(0, int))
-        order = np.lexsort((doc, key))
-        key, doc = key[order], doc[order]
-        first, last = _runs(key)
+        found = [(p.key, p.content, ids[first + p.row]) for first, _, _, p in self.pieces(docs.column("text"))]
+        key, content, doc = ((np.concatenate(c) for c in zip(*found)) if found else
+                             (np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, int)))
+        order = np.lexsort((content, key))
+        key, content, doc = key[order], content[order], doc[order]
+        first, _ = _runs(key)
+        new = np.ones(len(key), np.int64)
+        new[1:] = (content[1:] != content[:-1]) | (key[1:] != key[:-1])
+        pieces, least, most = ((f.reduceat(v, first) if len(first) else np.empty(0, np.int64))
+                               for f, v in ((np.add, new), (np.minimum, doc), (np.maximum, doc)))
         block = docs.column("block")[0].as_py() if docs.num_rows else 0
         return pa.table({"key": key[first].view(np.int64), "block": np.full(len(first), block, np.int32),
-                         "several": doc[first] != doc[last]})
+                         "pieces": pieces, "several": least != most})
 
     def send(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
         """The pieces of a block around shared anchors, equal ones once, with their earliest document."""
@@ -143,42 +152,43 @@ class Repeats:
             pick = order[_runs(p.content[order])[0]]
             key, content, doc = p.key[pick], p.content[pick], doc[pick]
             begin, count = p.first[pick], p.last[pick] - p.first[pick] + 1
-            shift = np.zeros(len(pick), np.int64)
-            if len(wide):
-                single = _among(key, wide)
-                split = np.where(single, count, 1)
-                piece, part = np.repeat(np.arange(len(pick)), split), _counting(split)
-                whole = ~single[piece]
-                key, content, doc = key[piece], content[piece], doc[piece]
-                begin, shift = begin[piece] + part, part
-                count = np.where(whole, count[piece], 1)
-                if not whole.all():
-                    own = PrefixHash(symbols.astype(np.uint64) + np.uint64(1))(begin, begin + self.window)
-                    key = np.where(whole, key, mix(own) | np.uint64(1 << 63))
-            tables.append(pa.table([key.view(np.int64), content.view(np.int64), doc, shift.astype(np.int32),
+            single = _among(key, wide)
+            if single.any():
+                piece = np.repeat(np.flatnonzero(single), count[single])
+                at = begin[piece] + _counting(count[single])
+                own = self.window_hashes(symbols)[at]
+                outer, _ = _earliest_and_latest(own, doc[piece])
+                own, at, piece = own[outer], at[outer], piece[outer]
+                key = np.concatenate([key[~single], own | np.uint64(1 << 63)])
+                content, doc = np.concatenate([content[~single], own]), np.concatenate([doc[~single], doc[piece]])
+                begin = np.concatenate([begin[~single], at])
+                count = np.concatenate([count[~single], np.ones(len(at), np.int64)])
+            tables.append(pa.table([key.view(np.int64), content.view(np.int64), doc,
                                     _slices(symbols, begin, count + self.window - 1)],
-                                   names=["key", "content", "doc", "shift", "piece"]))
+                                   names=["key", "content", "doc", "piece"]))
         table = pa.concat_tables(tables).combine_chunks()
-        content, shift, doc = (table.column(c).to_numpy() for c in ("content", "shift", "doc"))
-        order = np.lexsort((doc, shift, content))
-        new = (np.diff(content[order], prepend=0) != 0) | (np.diff(shift[order], prepend=-1) != 0)
-        new[:1] = True
-        table = table.take(pa.array(order[new]))
+        key, content, doc = (table.column(c).to_numpy() for c in ("key", "content", "doc"))
+        outer, latest = _earliest_and_latest(content, doc)
+        needed = ~latest | (key[outer] < 0)
+        table = table.take(pa.array(outer[needed])).append_column("latest", pa.array(latest[needed]))
         block = docs.column("block")[0].as_py()
         return table.append_column("block", pa.array(np.full(table.num_rows, block, np.int32))).cast(_PIECES)
 
+    def window_hashes(self, symbols: np.ndarray) -> np.ndarray:
+        """The hash of the window from each symbol."""
+        return mix(PrefixHash(symbols.astype(np.uint64) + np.uint64(1)).grams(self.window))
+
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For pieces sorted by anchor: runs [begin, end) of windows that an earlier document has."""
         for table in whole_groups(batches, "key", 25_000):
-            key, content, doc, shift, block = (table.column(c).to_numpy() for c in
-                                               ("key", "content", "doc", "shift", "block"))
+            key, content, doc, latest, block = (table.column(c).to_numpy() for c in
+                                                ("key", "content", "doc", "latest", "block"))
             data, offsets = text_bytes(table.column("piece").combine_chunks().cast(pa.large_binary()))
             symbols = data.view(self.symbol)
             starts = offsets // symbols.itemsize
-            order = np.lexsort((doc, shift, content, key))
+            order = np.lexsort((doc, content, key))
             same = np.zeros(len(order), bool)
-            same[1:] = ((key[order][1:] == key[order][:-1]) & (content[order][1:] == content[order][:-1])
-                        & (shift[order][1:] == shift[order][:-1]))
+            same[1:] = (key[order][1:] == key[order][:-1]) & (content[order][1:] == content[order][:-1])
             head = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
             same &= self._equal(symbols, starts, order, head)
             copy = order[same]
@@ -196,7 +206,8 @@ class Repeats:
             # A copy is only repeated text if its document is later than the first one.
             late = np.ones(len(rows), bool)
             late[:len(copy)] = doc[copy] > doc[head[same]]
-            rows, begin, end = rows[late], begin[late] + shift[rows[late]], end[late] + shift[rows[late]]
+            rows, begin, end = rows[late], begin[late], end[late]
+            begin = np.where(key[rows] < 0, np.where(latest[rows], WITHIN, EARLIER), begin)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(block[rows]), pa.array(content[rows]), pa.array(begin.astype(np.int32)),
                  pa.array(end.astype(np.int32))], ["block", "content", "begin", "end"])
@@ -211,7 +222,7 @@ class Repeats:
 
     def repeated(self, docs: pa.Table, answers: pa.Table) -> Iterator[tuple[int | None, str, np.ndarray]]:
         """For each document of a block: its id, its text, and which of its symbols repeated windows cover."""
-        copy = pc.less(answers.column("begin"), 0)
+        copy = pc.equal(answers.column("begin"), WHOLE)
         docs, copies = _part(docs, answers.filter(copy).column("content"))
         data, offsets = text_bytes(copies.column("text"))
         for first, last in row_ranges(offsets, CHUNK):
@@ -227,28 +238,54 @@ class Repeats:
         first, last = _runs(content[order])
         least = np.empty(len(doc), np.int64)
         least[order] = np.repeat(doc[order][first], last - first + 1)
+        single = pc.less(answers.column("begin"), WHOLE)
+        alone = self._single_windows(cut, ids, answers.filter(single))
+        answers = answers.filter(pc.invert(single))
         told = answers.column("content").to_numpy().view(np.uint64)
         by = np.argsort(told, kind="stable")
         told = told[by]
         begin, end = (answers.column(c).to_numpy()[by] for c in ("begin", "end"))
         done = 0
-        for row, symbols, starts, p in cut:
+        for (row, symbols, starts, p), windows in zip(cut, alone):
             part = slice(done, done := done + len(p.key))
             copy = doc[part] > least[part]
             low, high = np.searchsorted(told, p.content), np.searchsorted(told, p.content, "right")
             count = np.where(copy, 0, high - low)
             piece = np.repeat(np.arange(len(count)), count)
             at = np.repeat(low, count) + _counting(count)
-            opened = np.concatenate([p.first[copy], p.first[piece] + begin[at]])
-            closed = np.concatenate([p.last[copy] + 1, p.first[piece] + end[at]]) + self.window - 1
+            opened = np.concatenate([p.first[copy], p.first[piece] + begin[at], windows])
+            closed = np.concatenate([p.last[copy] + 1, p.first[piece] + end[at], windows + 1]) + self.window - 1
             n = len(symbols) + 1
             covered = np.cumsum(np.bincount(opened, minlength=n) - np.bincount(closed, minlength=n))[:-1] > 0
             for k in range(len(starts) - 1):
                 yield *_row(docs, row + k), covered[starts[k]:starts[k + 1]]
 
-
-_PIECES = pa.schema([("key", pa.int64()), ("content", pa.int64()), ("doc", pa.int64()), ("shift", pa.int32()),
-                     ("piece", pa.binary()), ("block", pa.int32())])
+    def _single_windows(self, cut: list, ids: np.ndarray, answers: pa.Table) -> list[np.ndarray]:
+        """For each stretch of rows, the starts of repeated windows that were answered one by one."""
+        if not answers.num_rows:
+            return [np.empty(0, np.int64)] * len(cut)
+        told, which = np.unique(answers.column("content").to_numpy().view(np.uint64), return_inverse=True)
+        every = np.zeros(len(told), bool)
+        every[which[answers.column("begin").to_numpy() == EARLIER]] = True
+        # Most windows are ruled out by their first bits.
+        first_bits = np.zeros(1 << 20, bool)
+        first_bits[told >> np.uint64(44)] = True
+        least, found = np.full(len(told), LAST), []
+        for row, symbols, starts, _ in cut:
+            own = self.window_hashes(symbols)
+            at = np.flatnonzero(first_bits[own >> np.uint64(44)])
+            at = at[_among(own[at], told)]
+            inside = np.searchsorted(starts, at, "right") - 1
+            fits = at + self.window <= starts[inside + 1]
+            at, doc = at[fits], ids[row + inside[fits]]
+            place = np.searchsorted(told, own[at])
+            np.minimum.at(least, place, doc)
+            found.append((at, doc, place))
+        return [at[every[place] | (doc > least[place])] for at, doc, place in found]
+
+
+_PIECES = pa.schema([("key", pa.int64()), ("content", pa.int64()), ("doc", pa.int64()), ("piece", pa.binary()),
+                     ("latest", pa.bool_()), ("block", pa.int32())])
 
 
 def read_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -274,6 +311,14 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], edge + 1]), np.concatenate([edge, [len(values) - 1]])
 
 
+def _earliest_and_latest(values: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value the place of its earliest document, and of its latest if that is another one; which are latest."""
+    order = np.lexsort((doc, values))
+    first, last = (order[edge] for edge in _runs(values[order]))
+    last = last[doc[first] != doc[last]]
+    return np.concatenate([first, last]), np.arange(len(first) + len(last)) >= len(first)
+
+
 def _counting(counts: np.ndarray) -> np.ndarray:
     """0, 1, ... within each of the counts, one after the other."""
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -293,7 +338,7 @@ def _slices(symbols: np.ndarray, begin: np.ndarray, size: np.ndarray) -> pa.Arra
 
 
 def mark_repeats(docs: DataFrame, how: Repeats, result: Callable[[str | None, np.ndarray], dict],
-                 schema: str, wide_blocks: int = WIDE_BLOCKS) -> DataFrame:
+                 schema: str, wide_pieces: int = WIDE_PIECES) -> DataFrame:
     """Apply ``result`` to every text and the marks of its repeated symbols.
 
     ``result`` returns the columns of ``schema``; ``doc_id`` is put before them.
@@ -312,17 +357,18 @@ def mark_repeats(docs: DataFrame, how: Repeats, result: Callable[[str | None, np
     blocks = dealt.repartition("block").groupBy("block")
     key = Window.partitionBy("key")
     shared = (blocks.cogroup(copies.groupBy("block"))
-              .applyInArrow(lambda docs, copies: how.anchors(docs, copies), "key long, block int, several boolean")
-              .select("key", "block", F.count(F.lit(1)).over(key).alias("n"), F.max("several").over(key).alias("several"))
+              .applyInArrow(lambda docs, copies: how.anchors(docs, copies), "key long, block int, pieces long, several boolean")
+              .select("key", "block", F.count(F.lit(1)).over(key).alias("n"), F.sum("pieces").over(key).alias("pieces"),
+                      F.max("several").over(key).alias("several"))
               .where("n > 1 or several")
-              .select("key", "block", F.when(F.col("n") > wide_blocks, WIDE).otherwise(SHARED).alias("kind")))
+              .select("key", "block", F.when(F.col("pieces") > wide_pieces, WIDE).otherwise(SHARED).alias("kind")))
     told = shared.unionByName(copies.select(F.col("row").alias("key"), "block", F.lit(COPY).alias("kind")))
     sent = blocks.cogroup(told.groupBy("block")).applyInArrow(
-        lambda docs, told: how.send(docs, told), "key long, content long, doc long, shift int, piece binary, block int")
+        lambda docs, told: how.send(docs, told), "key long, content long, doc long, piece binary, latest boolean, block int")
     answers = (sent.repartition("key").sortWithinPartitions("key")
                .mapInArrow(how.answer, "block int, content long, begin int, end int")
-               .unionByName(copies.select("block", F.col("row").alias("content"), F.lit(-1).alias("begin"),
-                                          F.lit(-1).alias("end"))))
+               .unionByName(copies.select("block", F.col("row").alias("content"), F.lit(WHOLE).alias("begin"),
+                                          F.lit(WHOLE).alias("end"))))
 
     columns = to_arrow_schema(StructType.fromDDL(f"doc_id long, {schema}"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab.llm.corpus import read_documents
-from matchlab.llm.repeats import WIDE_BLOCKS, Repeats, mark_repeats
+from matchlab.llm.repeats import WIDE_PIECES, Repeats, mark_repeats
 from matchlab.llm.rolling import BYTE_VALUES, PrefixHash, mix, word_edges
 
 WINDOW, ANCHOR = 13, 5
@@ -128,7 +128,7 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return hashes, hashes, np.searchsorted(start, offsets)
 
 
-def remove_repeated_words(docs: DataFrame, window: int = WINDOW, wide_blocks: int = WIDE_BLOCKS) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = WINDOW, wide_pieces: int = WIDE_PIECES) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and kept (the remaining words, joined by spaces)."""
     def result(text: str, marks: np.ndarray) -> dict:
         words = text.encode().split()
@@ -136,7 +136,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, wide_blocks: in
         return {"n_words": len(words), "n_removed": int(marks.sum()), "kept": b" ".join(kept).decode()}
 
     how = Repeats(read_words, match_by_index, window, ANCHOR, np.uint64)
-    return mark_repeats(docs, how, result, "n_words long, n_removed long, kept string", wide_blocks)
+    return mark_repeats(docs, how, result, "n_words long, n_removed long, kept string", wide_pieces)
 
 
 def document_repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:

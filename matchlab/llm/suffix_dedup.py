@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab.llm.corpus import read_documents
-from matchlab.llm.repeats import WIDE_BLOCKS, Repeats, mark_repeats, read_bytes
+from matchlab.llm.repeats import WIDE_PIECES, Repeats, mark_repeats, read_bytes
 from matchlab.llm.rolling import BASE, BYTE_VALUES, PrefixHash, mix
 
 WINDOW, ANCHOR = 50, 16
@@ -114,7 +114,7 @@ def match_suffixes(data: np.ndarray, starts: np.ndarray, key: np.ndarray, doc: n
     return earlier
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, wide_blocks: int = WIDE_BLOCKS) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, wide_pieces: int = WIDE_PIECES) -> DataFrame:
     """Per document: doc_id, n_bytes, removed (spans of bytes) and kept (the remaining bytes)."""
     def result(text: str, marks: np.ndarray) -> dict:
         data = text.encode()
@@ -125,7 +125,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, wide_blocks: in
 
     how = Repeats(read_bytes, match_suffixes, window, ANCHOR)
     return mark_repeats(docs, how, result, "n_bytes long, removed array<struct<begin:int,end:int>>, kept binary",
-                        wide_blocks)
+                        wide_pieces)
 
 
 def document_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:

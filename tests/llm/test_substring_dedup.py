@@ -40,11 +40,11 @@ def sample(seed):
     return docs + [(2007, docs[0][1]), (2007, docs[0][1]), (2008, (docs[1][1] + " ") * 3)]
 
 
-@pytest.mark.parametrize("wide_blocks", [5000, 0])
-def test_removed_words_match_brute_force(spark, monkeypatch, wide_blocks):
+@pytest.mark.parametrize("wide_pieces", [5000, 20, 0])
+def test_removed_words_match_brute_force(spark, monkeypatch, wide_pieces):
     monkeypatch.setattr("matchlab.llm.repeats.BLOCK_BYTES", 5000)
     docs = sample(1)
-    rows = remove_repeated_words(spark.createDataFrame(docs, "doc_id long, text string"), wide_blocks=wide_blocks).collect()
+    rows = remove_repeated_words(spark.createDataFrame(docs, "doc_id long, text string"), wide_pieces=wide_pieces).collect()
     assert sorted((r.doc_id, r.n_words, r.n_removed, hashlib.sha256(r.kept.encode()).hexdigest()) for r in rows) == plain(docs)
 
 

@@ -2,9 +2,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from matchlab.llm.suffix_dedup import Suffixes, document_repeated_bytes, remove_repeated_bytes
+from matchlab.llm.repeats import WIDE, Repeats, read_bytes
+from matchlab.llm.suffix_dedup import Suffixes, document_repeated_bytes, match_suffixes, remove_repeated_bytes
 
 
 def plain(docs, window=50):
@@ -46,15 +48,30 @@ def digest(rows):
     return sorted((r.doc_id, r.n_bytes, r.n_bytes - len(r.kept), len(r.removed), hashlib.sha256(r.kept).hexdigest()) for r in rows)
 
 
-@pytest.mark.parametrize("wide_blocks", [5000, 0])
-def test_removed_bytes_match_brute_force(spark, monkeypatch, wide_blocks):
+@pytest.mark.parametrize("wide_pieces", [5000, 20, 0])
+def test_removed_bytes_match_brute_force(spark, monkeypatch, wide_pieces):
     monkeypatch.setattr("matchlab.llm.repeats.BLOCK_BYTES", 5000)
     for seed in (1, 2):
         docs = sample(seed)
-        found = remove_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string"), wide_blocks=wide_blocks)
+        found = remove_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string"), wide_pieces=wide_pieces)
         assert digest(found.collect()) == plain(docs)
 
 
+def test_a_block_sends_common_windows_once_or_twice():
+    rng = random.Random(6)
+    passage = "".join(rng.choices("abcdefgh ", k=120))
+    around = ["".join(rng.choices("abcdefgh ", k=60)) for _ in range(600)]
+    docs = pa.table({"doc_id": range(300), "doc": range(300), "block": pa.array([0] * 300, pa.int32()), "row": range(-300, 0),
+                     "text": [a + passage + b for a, b in zip(around[::2], around[1::2])]})
+    how = Repeats(read_bytes, match_suffixes, 50, 16)
+    anchors = how.anchors(docs, pa.table({"row": pa.array([], pa.int64())})).to_pylist()
+    common = [a["key"] for a in anchors if a["several"]]
+    assert max(a["pieces"] for a in anchors) > 100
+    sent = how.send(docs, pa.table({"key": common, "kind": [WIDE] * len(common)}))
+    assert max(c["counts"] for c in sent.column("key").value_counts().to_pylist()) == 2
+    assert {p[:50].decode() for p in sent.column("piece").to_pylist()} >= {passage[k:k + 50] for k in range(71)}
+
+
 def test_suffixes_are_sorted_within_groups():
     rng = random.Random(4)
     data = np.array([rng.choice([97, 98]) for _ in range(400)], np.uint8)
