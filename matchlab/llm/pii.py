@@ -2,8 +2,9 @@
 
 E-mail and IP addresses, payment cards and phone numbers in international form
 are found by their patterns and always reported. Looser patterns propose
-further spans: names after a title, local phone numbers, bank accounts and
-secrets such as access tokens. Labelers vote on each proposal (for, against or
+further spans: names after a title, pairs of capitalised words that start with
+a known first name or follow a word such as "contact", local phone numbers, bank
+accounts and secrets such as access tokens. Labelers vote on each proposal (for, against or
 no opinion) by its exact shape, by word lists around it and by its direct
 context. Votes are counted over the whole corpus as a table of distinct vote
 patterns, which is small whatever the corpus size. Expectation-maximisation
@@ -49,9 +50,29 @@ HINTS = {
     "account": {"iban", "account", "bank", "konto", "cuenta", "compte"},
     "secret": {"token", "key", "secret", "password", "apikey", "api_key", "auth", "bearer"},
 }
-FIRST_NAMES = set("""james mary john anna peter maria michael sarah david laura thomas julia robert emma paul marie
-    josé carmen juan lucía hans ursula klaus petra pierre claire jean sophie""".split())
+FIRST_NAMES = frozenset("""james mary john anna peter maria michael sarah david laura thomas julia robert emma paul marie
+    josé carmen juan lucía hans ursula klaus petra pierre claire jean sophie
+    william patricia richard jennifer joseph linda charles elizabeth christopher barbara daniel susan matthew jessica
+    anthony karen mark lisa donald nancy steven betty andrew margaret joshua sandra kenneth ashley kevin kimberly brian
+    emily george donna timothy michelle ronald carol edward amanda jason melissa jeffrey deborah ryan stephanie jacob
+    rebecca gary sharon nicholas cynthia eric kathleen jonathan amy stephen angela larry shirley justin brenda scott
+    pamela brandon nicole benjamin samantha samuel katherine gregory christine alexander helen patrick debra frank rachel
+    raymond carolyn jack janet dennis heather jerry diane tyler olivia aaron julie henry joyce douglas victoria adam kelly
+    nathan christina zachary joan walter evelyn kyle lauren harold judith carl megan arthur alice roger hannah lucas noah
+    liam oliver ethan sophia isabella mia charlotte amelia tom jane kate ben sam alex max leo oscar simon martin
+    antonio manuel francisco jesús javier carlos miguel rafael pedro ángel luis jorge alberto fernando pablo sergio diego
+    andrés ricardo eduardo raúl ana isabel dolores pilar teresa rosa cristina elena marta paula beatriz sofía jose lucia
+    sofia andres raul wolfgang heinz jürgen dieter manfred uwe günter horst bernd frank stefan andreas matthias jens
+    markus sabine monika karin brigitte renate andrea claudia susanne gabriele heike katrin anja greta lena jonas felix
+    michel alain philippe bernard jacques françois christophe nicolas laurent olivier antoine julien louis nathalie
+    isabelle sylvie catherine françoise valérie monique céline camille chloé léa manon giulia marco luca giovanni paolo
+    francesca piotr krzysztof agnieszka katarzyna ivan olga natalia dmitri elif mehmet ahmed mohammed muhammad ali omar
+    fatima aisha priya raj amit wei yuki hiroshi kenji""".split())
 WORDS = re.compile(r"\w+")
+_CAPITAL = r"(?:[OD]['’])?[A-ZÀ-ÖØ-Þ]\w++(?:-[A-ZÀ-ÖØ-Þ]\w++)*+"
+#: Two capitalised words, maybe with an initial between them; the second is only looked at, as it may start the next pair.
+PAIR = re.compile(rf"(?<!\w)({_CAPITAL})(?=((?: [A-Z]\.)? {_CAPITAL}))")
+WORD_BEFORE = re.compile(r"(\w+)[:,]?\s*\Z")
 VOTERS = 4
 ROUNDS, TRAIN_STEPS, ACCEPT = 50, 400, 0.5
 
@@ -95,6 +116,23 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
+def names(text: str) -> Iterator[tuple[int, int]]:
+    """Words that may be a person's name: after a title, from a known first name on, or after a word that announces one."""
+    titled = [m.span() for m in PROPOSALS["name"].finditer(text)]
+    yield from titled
+    done = at = 0
+    for m in PAIR.finditer(text):
+        start, end = m.start(), m.end(2)
+        while at < len(titled) and titled[at][1] <= start:
+            at += 1
+        if start < done or at < len(titled) and titled[at][0] < end:
+            continue
+        before = WORD_BEFORE.search(text[max(0, start - 12):start])
+        if m[1].lower() in FIRST_NAMES or before and before[1].lower() in HINTS["name"]:
+            yield start, end
+            done = end
+
+
 def vote(kind: str, text: str, start: int, end: int) -> tuple[int, ...]:
     """Votes of the labelers (1 for, -1 against, 0 no opinion): shape, word list, context, variety."""
     span = text[start:end]
@@ -108,8 +146,10 @@ def vote(kind: str, text: str, start: int, end: int) -> tuple[int, ...]:
         shape = 1 if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 else -1
     elif kind == "local_phone":
         shape = 1 if span.strip("(")[0] not in "01" else -1
-    else:
+    elif PROPOSALS["name"].match(span):
         shape = 1 if len(span.split()) == 3 else 0
+    else:
+        shape = 1 if span.split()[0].lower() in FIRST_NAMES else -1
     listed = 1 if near & HINTS[kind] or kind == "name" and FIRST_NAMES & {w.lower() for w in span.split()} else 0
     context = 1 if before[-1:] in tuple("=:\"'") else -1 if after in tuple("/=_@") and after else 0
     variety = 1 if len(set(span)) >= 6 else -1
@@ -119,9 +159,9 @@ def vote(kind: str, text: str, start: int, end: int) -> tuple[int, ...]:
 def proposals(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, tuple[int, ...]]]:
     """(start, index of the kind, end, votes) of spans that no fixed pattern has taken."""
     for kind, pattern in PROPOSALS.items():
-        for m in pattern.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, _, b in taken):
-                yield m.start(), KINDS.index(kind), m.end(), vote(kind, text, m.start(), m.end())
+        for start, end in names(text) if kind == "name" else (m.span() for m in pattern.finditer(text)):
+            if not any(a < end and start < b for a, _, b in taken):
+                yield start, KINDS.index(kind), end, vote(kind, text, start, end)
 
 
 def count_votes(docs: DataFrame) -> dict[tuple[int, ...], int]:

@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from matchlab.llm.pii import base_spans, passes_luhn, personal_data_digests
+from matchlab.llm.pii import base_spans, names, passes_luhn, personal_data_digests
 
 KINDS = ["email", "ip", "card", "phone"]
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -42,3 +42,17 @@ def test_digests_and_added_spans(spark):
     assert tuple(found[0])[1:5] == (1, 1, 1, 1)
     assert f"secret:{TEXT.index('a94a')}:{len(TEXT) - 1}" in found[0].spans
     assert personal_data_digests(docs.limit(0)).count() == 0
+
+
+def test_names_without_a_title(spark):
+    # Made-up people.
+    texts = ["Yesterday Maria Lopez won.", "For tickets, contact: John Smith.", "Contact Olga O'Hara-Young or Dr Anna Berg now.",
+             "The Red Team met Blue Team.", "contact: Zorblax Quimby", "X" * 200_000]
+    wanted = [["Maria Lopez"], ["John Smith"], ["Olga O'Hara-Young", "Dr Anna Berg"], [], ["Zorblax Quimby"], []]
+    assert [sorted(t[a:b] for a, b in names(t)) for t in texts] == [sorted(w) for w in wanted]
+    found = personal_data_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r.doc_id: r.spans for r in found}
+    for i in (0, 1, 2):
+        for name in wanted[i]:
+            at = texts[i].index(name)
+            assert f"name:{at}:{at + len(name)}" in spans[i].split(",")
