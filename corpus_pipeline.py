@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlab.llm.bpe import TOKENIZER_FILE, tokenize
-from matchlab.llm.corpus import read_documents
+from matchlab.llm.corpus import read_documents, whole_text
 from matchlab.llm.decontamination import find_leaks
 from matchlab.llm.exact_dedup import find_copies
 from matchlab.llm.quality import score_quality
@@ -20,34 +21,47 @@ from matchlab.llm.simhash_dedup import near_copies
 from matchlab.session import new_run_dir, table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``dropped``; a null id is compared like any other."""
+def _key(side: int = 1) -> Column:
+    """The id of a document; without one, a number that its text gives, above usual ids or (side -1) below them.
+
+    It is on the side that loses, so that a copy with an id stays rather than one without.
+    """
+    own = F.xxhash64(whole_text()).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return F.coalesce(F.col("doc_id").cast("long"), own * F.lit(side))
+
+
+def _keyed(docs: DataFrame, side: int = 1) -> DataFrame:
+    return docs.withColumn("doc_id", _key(side))
+
+
+def _without(docs: DataFrame, dropped: DataFrame, side: int = 1) -> DataFrame:
+    """The documents whose key isn't in ``dropped``, which was found among keyed documents."""
     ids = dropped.select(dropped["doc_id"].alias("dropped_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["dropped_id"]), "left_anti")
+    return docs.withColumn("_key", _key(side)).join(ids, F.col("_key") == F.col("dropped_id"), "left_anti").drop("_key")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = score_quality(docs, spark.read.parquet(table_path(base_dir, "labels")))
+    scores = score_quality(_keyed(docs), spark.read.parquet(table_path(base_dir, "labels")))
     return _without(docs, scores.where("predicted = 0"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts; of repeated rows one stays as well."""
-    copies = find_copies(docs)
-    kept = _without(docs, copies.where("not kept"))
+    copies = find_copies(_keyed(docs, -1))
+    kept = _without(docs, copies.where("not kept"), -1)
     repeated = not copies.where("kept and group_size > 1").groupBy("doc_id").count().where("count > 1").isEmpty()
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies."""
-    return _without(docs, near_copies(docs).where("not doc_id <=> component_id"))
+    return _without(docs, near_copies(_keyed(docs)).where("not doc_id <=> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that hold test items of the benchmark."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(table_path(base_dir, "benchmark"))))
+    return _without(docs, find_leaks(_keyed(docs), spark.read.parquet(table_path(base_dir, "benchmark"))))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -20,3 +20,10 @@ def test_stages_keep_columns_and_drop_only_what_they_reject(spark, small_dir, tm
 def test_run_on_odd_tables(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert corpus_pipeline.run(spark, odd).columns == ["doc_id", "ids", "decoded"]
+
+
+def test_documents_without_an_id_are_dropped_one_by_one(spark):
+    rows = [(1, "first text"), (None, "first text"), (None, "clean text"), (None, "twice"), (None, "twice"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
