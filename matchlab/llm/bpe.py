@@ -19,10 +19,12 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +33,10 @@ from matchlab.llm.corpus import read_documents, whole_text
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHORT = 64
-#: Words remembered per worker; when full, the memory starts anew. Bounds memory, not results.
-REMEMBERED_WORDS = 300_000
+#: Words in each half of a worker's memory. Bounds memory, not results.
+REMEMBERED = 350_000
+#: Bytes of text encoded at a time.
+PORTION = 1 << 24
 NO_MERGE = 1 << 60
 LOW_BITS = (1 << 20) - 1
 
@@ -49,11 +53,36 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
-class Bpe(dict):
-    """Maps a white-space-free piece of text to its token ids as int32 bytes."""
+def id_lists(ends: np.ndarray, ids: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
-    def __init__(self, definition: str):
+
+class Memory(dict):
+    """Remembers what ``compute`` returned, in a newer and an older half.
+
+    When the newer half is full, it becomes the older one, whose entries are
+    given up; those in use have moved to the newer half by then.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes], half: int):
         super().__init__()
+        self.compute, self.half, self.older = compute, half, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
+class Bpe:
+    """Encodes texts to token ids as int32 bytes, and decodes ids."""
+
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         spec = json.loads(definition)
         model = spec["model"]
         vocab, end = model["vocab"], model["end_of_word_suffix"] or ""
@@ -67,19 +96,25 @@ class Bpe(dict):
         self.final = [vocab[c + end] for c in letters]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
+        self.token_ids = pa.array(self.tokens, pa.int32())
+        self.token_texts = pa.array(self.tokens.values(), pa.string())
         self.special_text = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
-
-    def __missing__(self, piece: str) -> bytes:
-        text = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        ids: list[int] = []
-        for word in WORD.findall(text):
-            raw = word.encode()
-            parts = [self.inner[b] for b in raw[:-1]] + [self.final[raw[-1]]]
-            ids += self.merge_short(parts) if len(parts) <= SHORT else self.merge_long(parts)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        found = self[piece] = np.array(ids, np.int32).tobytes()
-        return found
+        self.words = Memory(self.encode_word, remembered)
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of a piece of text without white space."""
+        if piece.isascii():
+            text = piece.lower()
+            if text.isalpha():
+                return self.words[text]
+        else:
+            text = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
+        return b"".join([self.words[word] for word in WORD.findall(text)])
+
+    def encode_word(self, word: str) -> bytes:
+        raw = word.encode()
+        parts = [self.inner[b] for b in raw[:-1]] + [self.final[raw[-1]]]
+        return np.array(self.merge_short(parts) if len(parts) <= SHORT else self.merge_long(parts), np.int32).tobytes()
 
     def merge_short(self, parts: list[int]) -> list[int]:
         get = self.merges.get
@@ -116,7 +151,7 @@ class Bpe(dict):
         return [p for p in parts if p >= 0]
 
     def encode(self, text: str) -> bytes:
-        """Token ids of a whole text as int32 bytes."""
+        """Token ids of a whole text."""
         if not self.special_text.search(text):
             return self.encode_plain(text)
         out, at = [], 0
@@ -128,17 +163,58 @@ class Bpe(dict):
 
     def encode_plain(self, text: str) -> bytes:
         pieces = SPACE.split(text) if SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.__getitem__, pieces))
+        return b"".join(map(self.encode_piece, pieces))
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Lists of token ids, of texts without nulls. Each distinct piece is encoded once."""
+        special = "|".join([SEPARATORS.pattern, *map(re.escape, self.special)])
+        alone = pc.match_substring_regex(texts, special)
+        split = pc.utf8_split_whitespace(pc.if_else(alone, "", texts))
+        pieces = split.flatten().dictionary_encode()
+        known = list(map(self.encode_piece, pieces.dictionary.to_pylist()))
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        start, at = np.cumsum(size) - size, pieces.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(size[at])])
+        place = np.repeat(start[at] - ends[:-1], size[at]) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(known), np.int32)[place]
+        found = id_lists(ends[split.offsets.to_numpy() - split.offsets[0].as_py()], ids)
+        if not pc.any(alone).as_py():
+            return found
+        others = [self.encode(t) for t in texts.filter(alone).to_pylist()]
+        others = id_lists(np.cumsum([0, *map(len, others)]) // 4, np.frombuffer(b"".join(others), np.int32))
+        alone = alone.to_numpy(zero_copy_only=False)
+        rows = np.where(alone, len(texts) + np.cumsum(alone) - 1, np.arange(len(texts)))
+        return pa.concat_arrays([found, others]).take(pa.array(rows))
 
     def decode(self, ids: list[int]) -> str:
+        """The text of a list of ids; unknown ids have none."""
         return " ".join([t for t in map(self.tokens.get, ids) if t is not None])
 
+    def decode_all(self, ids: pa.Array) -> pa.Array:
+        """The texts of lists of ids; a null list has the empty text."""
+        flat = ids.flatten()
+        known = pc.index_in(flat, self.token_ids)
+        if ids.null_count or known.null_count:
+            return pa.array([self.decode(x or []) for x in ids.to_pylist()], pa.string())
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.token_texts.take(known)), " ")
+
 
 @lru_cache(maxsize=4)
 def _bpe(definition: str) -> Bpe:
     return Bpe(definition)
 
 
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``PORTION`` bytes; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        until = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PORTION, side="right")))
+        yield texts.slice(at, until - at)
+        at = until
+
+
 def _shared_definition(spark: SparkSession, tokenizer_file: str):
     """The tokenizer file's text for all workers; it is a few MB, whatever the corpus."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -151,11 +227,9 @@ def encoder(spark: SparkSession, tokenizer_file: str):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = _bpe(shared.value)
-        ids = [bpe.encode(t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        bpe, texts = _bpe(shared.value), texts.fill_null("")
+        parts = [bpe.encode_all(part) for part in portions(texts)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode
 
@@ -166,9 +240,7 @@ def decoder(spark: SparkSession, tokenizer_file: str):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = _bpe(shared.value)
-        return pa.array([bpe.decode(x.values.to_numpy().tolist() if x.is_valid else [])
-                         for x in ids], pa.string())
+        return _bpe(shared.value).decode_all(ids)
 
     return decode
 

@@ -4,10 +4,11 @@ import random
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from matchlab.llm.bpe import TOKENIZER_FILE, Bpe, token_digests
+from matchlab.llm.bpe import TOKENIZER_FILE, Bpe, Memory, portions, token_digests
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 # Made-up texts: contractions, special strings, separators, long words, combining marks.
@@ -45,6 +46,33 @@ def test_every_assigned_character_below_the_ideographs(library, bpe):
     assert not wrong
 
 
+def test_whole_columns_equal_single_texts(library, bpe):
+    characters = [f"a{chr(c)}b {chr(c)}" for c in range(0x3000) if unicodedata.category(chr(c)) not in ("Cn", "Cs")]
+    texts = pa.array([*TEXTS, "", *characters, *TEXTS])
+    for column in (texts, texts.slice(3, 500)):
+        found = bpe.encode_all(column)
+        want = [e.ids for e in library.encode_batch(column.to_pylist(), add_special_tokens=False)]
+        assert found.to_pylist() == want
+        assert bpe.decode_all(found).to_pylist() == library.decode_batch(want, skip_special_tokens=False)
+    odd = pa.array([[want[0][0], 10 ** 6], None, []], pa.list_(pa.int32()))
+    assert bpe.decode_all(odd).to_pylist() == [bpe.decode([want[0][0]]), "", ""]
+
+
+def test_a_full_memory_keeps_what_is_in_use():
+    computed = []
+    memory = Memory(lambda key: computed.append(key) or key.encode(), 3)
+    for n in range(20):
+        assert memory["often"] == b"often" and memory[str(n)] == str(n).encode()
+        assert len(memory) <= 3 and len(memory.older) <= 3
+    assert computed.count("often") == 1
+
+
+def test_portions_cover_every_text():
+    texts = pa.array(["x" * n for n in (5, 0, 1 << 25, 3, 1 << 23, 1 << 23, 1)])
+    parts = list(portions(texts))
+    assert pa.concat_arrays(parts).equals(texts) and len(parts) > 2 and all(len(p) for p in parts)
+
+
 def test_table_with_nulls_and_clashing_columns(spark, library):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*TEXTS, None])],
                                  "doc_id long, text string, ids string")
