@@ -1,15 +1,16 @@
 """Test items of a benchmark that leaked into documents, also as edited copies.
 
 Word n-grams of the test items are looked up in every document. How often each
-occurs is counted over the whole corpus first, and the rarer ones of each item
-serve as seeds; they join passages of documents to items. Smith-Waterman
+occurs is counted over the whole corpus first, and of those that occur, the
+rarer ones of each item serve as seeds; they join passages of documents to items. Smith-Waterman
 alignment of the item with the passage around its seeds then gives the share of
 the item that the passage holds, whatever words were changed, added or left
 out. A pair counts as a leak from ``LEAST_SCORE`` on.
 
 Words are runs of letters and digits, with A-Z lower-cased, so that changed
 punctuation and line breaks don't matter. Items of fewer words than a seed
-match nothing: they would occur by chance. Null texts have no words.
+match nothing: they would occur by chance. Null texts have no words, and items
+without an id are left out.
 
 Only the items are sent to the workers, in blocks of bounded size; every block
 is looked up in all documents.
@@ -30,7 +31,7 @@ from matchlab.llm.rolling import BYTE_VALUES, PrefixHash, mix, row_ranges, text_
 from matchlab.session import table_path
 
 SEED_WORDS = 3
-#: Share of an item's n-grams, the rarest ones, that serve as seeds.
+#: Share of an item's n-grams that serve as seeds: the rarest of those that documents hold.
 SEED_SHARE = 0.75
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -153,7 +154,8 @@ def count_grams(docs: DataFrame, items: Items) -> np.ndarray:
 
 
 def rare_seeds(items: Items, counts: np.ndarray) -> Items:
-    """Keep each item's rarest n-grams."""
+    """Keep each item's rarest n-grams among those that occur; the others can't join anything."""
+    items, counts = items.only(counts > 0), counts[counts > 0]
     order = np.lexsort((items.place, counts, items.owner))
     owner = items.owner[order]
     rank = np.arange(len(order)) - np.searchsorted(owner, owner)

@@ -44,8 +44,19 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section
     summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words of class, id and role attributes that mark page furniture.
-FURNITURE_NAMES = re.compile(
+#: Words that name page furniture in class, id and role attributes.
+FURNITURE_WORDS = re.compile(
+    r"ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumb\w*|sidebar\w*|footer"
+    r"|masthead|comments?|commentlist|respond|disqus\w*|cookie\w*|consent|gdpr|notices?|popup|modal|newsletter"
+    r"|subscri\w+|social|share|sharing|related|recommend\w*|widget\w*|toolbar|pagination|pager|login|signup|search"
+    r"|complementary|contentinfo")
+#: Words that only say where or what kind of element it is: ``site-footer`` is furniture, ``search-algorithms`` isn't.
+PLACE_WORDS = frozenset("""area article articles bar block blog body bottom box button buttons col column container
+    content entry first fixed form global group header icons inner item items last left link links list main mobile
+    outer page panel post posts primary right row secondary section site slot sticky sub tools top unit wrap
+    wrapper""".split())
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_]+")
+NAMES = re.compile(
     r"(?<![a-z])(ad|ads|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumb\w*|sidebar\w*|footer"
     r"|masthead|comments?|comment-?list|respond|disqus\w*|cookie\w*|consent|gdpr|notices?|popup|modal|newsletter"
     r"|subscri\w+|social|share|sharing|related|recommend\w*|widget\w*|toolbar|pagination|pager|login|signup|search"
@@ -92,8 +103,11 @@ def furniture_mark(name: str, attributes: str, article: bool) -> int:
         return NEVER
     mark = (NAMED if article else MENTIONED) if name == "form" else 0
     names = " ".join(NAMES.findall(attributes)) if name not in ARTICLE else ""
-    for m in FURNITURE_NAMES.finditer(names):
-        mark = max(mark, NAMED if names[:m.start()][-1:] in ("", " ", '"', "'") else MENTIONED)
+    for one in names.replace('"', " ").replace("'", " ").split():
+        parts = [part.lower() for part in NAME_PARTS.findall(one)]
+        furniture = [bool(FURNITURE_WORDS.fullmatch(part)) for part in parts]
+        if any(furniture) and all(known or part in PLACE_WORDS for known, part in zip(furniture, parts)):
+            mark = max(mark, NAMED if furniture[0] else MENTIONED)
     return OTHERS if mark and OTHER_ARTICLES.search(names) else mark
 
 

@@ -58,3 +58,23 @@ def test_exact_and_edited_copies_are_found_and_clean_documents_left(spark):
     benchmark = spark.createDataFrame(rows, "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()} == expected
     assert find_leaks(documents, benchmark.limit(0)).count() == find_leaks(documents.limit(0), benchmark).count() == 0
+
+
+def test_heavily_edited_copies_against_aligning_everything(spark):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("aeiklmnorst", k=rng.randint(2, 8))) for _ in range(2000)]
+    items = [rng.choices(vocabulary, k=30) for _ in range(120)]
+    docs = []
+    for k, item in enumerate(items):
+        copy = list(item)
+        # 10 to 35 percent of the words are replaced, which is made up for the test.
+        for at in rng.sample(range(30), round(30 * (0.1 + 0.25 * k / 119))):
+            copy[at] = rng.choice(vocabulary)
+        docs.append(rng.choices(vocabulary, k=20) + copy + rng.choices(vocabulary, k=20))
+    numbers = {w: n for n, w in enumerate(vocabulary)}
+    coded = [np.array([numbers[w] for w in words]) for words in (*items, *docs)]
+    near = {(d, i) for i in range(120) for d in range(120) if align(coded[i], coded[120 + d])[0] >= 0.5}
+    documents = spark.createDataFrame([(d, " ".join(w)) for d, w in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()}
+    assert found <= near and len(near) > 60 and len(found) >= 0.9 * len(near), (len(found), len(near))

@@ -31,6 +31,15 @@ def test_frames_around_the_page_keep_its_text(frame):
     assert main_text(page).removeprefix("Skip\n") == f"{LONG}\nEnd"
 
 
+def test_only_whole_names_are_furniture():
+    for name in ("search-algorithms", "navigation-history", "related-work", "social_policy", "adsorption", "shareholders"):
+        page = f'<nav>Menu</nav><article><p>{LONG}</p><div class="part {name}"><p>{LONG}</p></div></article>'
+        assert main_text(page) == f"{LONG}\n{LONG}", name
+    for name in ("site-footer", "comment-list", "shareButtons", "ad-slot-3", "related posts", "post__comments", "AD"):
+        page = f'<article><p>{LONG}</p><div class="{name}"><p>{LONG}</p></div><p>End</p></article>'
+        assert main_text(page) == f"{LONG}\nEnd", name
+
+
 def test_hidden_parts_and_other_articles_stay_out():
     for mark in ("hidden", 'hidden=""', "aria-hidden=true", 'style="color:red; display: none"'):
         assert main_text(f"<div {mark}><article><p>{LONG} Unseen.</p></article></div><article><p>{LONG}</article>") == LONG
