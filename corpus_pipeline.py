@@ -1,7 +1,8 @@
 """From raw documents to tokens: filter, drop copies and leaks, encode.
 
 Each stage takes all documents that the stage before it kept, as a written
-table, and returns those that go on; the last returns their tokens.
+table, and returns those that go on; the last returns their tokens. Documents
+are judged row by row, also where several share an id or have none.
 """
 
 from __future__ import annotations
@@ -16,52 +17,62 @@ from matchlab.llm.bpe import TOKENIZER_FILE, tokenize
 from matchlab.llm.corpus import read_documents, whole_text
 from matchlab.llm.decontamination import find_leaks
 from matchlab.llm.exact_dedup import find_copies
-from matchlab.llm.quality import score_quality
+from matchlab.llm.quality import held_out, score_quality
 from matchlab.llm.simhash_dedup import near_copies
 from matchlab.session import new_run_dir, table_path
 
 
-def _key(side: int = 1) -> Column:
-    """The id of a document; without one, a number that its text gives, above usual ids or (side -1) below them.
+def _with_key(docs: DataFrame, nulls: Callable[[str], Column] = F.asc_nulls_last) -> tuple[DataFrame, str]:
+    """``docs`` with a unique long for each row that follows the order of ids, and that column's name.
 
-    It is on the side that loses, so that a copy with an id stays rather than one without.
+    It is the id itself where all rows have one of their own. Otherwise the rows are sorted
+    by id (those without one where ``nulls`` puts them), numbered and written.
     """
-    own = F.xxhash64(whole_text()).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    return F.coalesce(F.col("doc_id").cast("long"), own * F.lit(side))
+    key = "row"
+    while key in docs.columns:
+        key += "_"
+    shared = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if shared.isEmpty():
+        return docs.withColumn(key, F.col("doc_id").cast("long")), key
+    path = new_run_dir(docs.sparkSession, "numbered")
+    (docs.orderBy(nulls("doc_id"), F.xxhash64(whole_text())).withColumn(key, F.monotonically_increasing_id())
+     .write.parquet(path))
+    return docs.sparkSession.read.parquet(path), key
 
 
-def _keyed(docs: DataFrame, side: int = 1) -> DataFrame:
-    return docs.withColumn("doc_id", _key(side))
+def _texts(docs: DataFrame, key: str) -> DataFrame:
+    return docs.select(F.col(key).alias("doc_id"), "text")
 
 
-def _without(docs: DataFrame, dropped: DataFrame, side: int = 1) -> DataFrame:
-    """The documents whose key isn't in ``dropped``, which was found among keyed documents."""
-    ids = dropped.select(dropped["doc_id"].alias("dropped_id"))
-    return docs.withColumn("_key", _key(side)).join(ids, F.col("_key") == F.col("dropped_id"), "left_anti").drop("_key")
+def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The rows whose key isn't among the ids of ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias(key)), key, "left_anti").drop(key)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = score_quality(_keyed(docs), spark.read.parquet(table_path(base_dir, "labels")))
-    return _without(docs, scores.where("predicted = 0"))
+    docs, key = _with_key(docs)
+    labels = spark.read.parquet(table_path(base_dir, "labels")).where(~held_out())
+    labels = docs.select("doc_id", key).join(labels, "doc_id").select(F.col(key).alias("doc_id"), "quality")
+    return _without(docs, key, score_quality(_texts(docs, key), labels).where("predicted = 0"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts; of repeated rows one stays as well."""
-    copies = find_copies(_keyed(docs, -1))
-    kept = _without(docs, copies.where("not kept"), -1)
-    repeated = not copies.where("kept and group_size > 1").groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
+    """Keep the row with the largest id of each group of equal texts."""
+    docs, key = _with_key(docs, F.asc_nulls_first)
+    return _without(docs, key, find_copies(_texts(docs, key)).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    return _without(docs, near_copies(_keyed(docs)).where("not doc_id <=> component_id"))
+    """Keep the row with the least id of each group of near copies."""
+    docs, key = _with_key(docs)
+    return _without(docs, key, near_copies(_texts(docs, key)).where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that hold test items of the benchmark."""
-    return _without(docs, find_leaks(_keyed(docs), spark.read.parquet(table_path(base_dir, "benchmark"))))
+    docs, key = _with_key(docs)
+    return _without(docs, key, find_leaks(_texts(docs, key), spark.read.parquet(table_path(base_dir, "benchmark"))))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
