@@ -82,27 +82,23 @@ FROM accounts WHERE username IS NOT NULL GROUP BY username HAVING count(*) >= 2
 """
 
 
-def new_accounts(signups: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Accounts to create: one per distinct sign-up name not yet held.
-
-    The id is the smallest sign-up id with the name. Names compare exactly,
-    and null equals null, so a null name is created only when no account has
-    one.
-    """
-    firsts = signups.groupBy("username").agg(F.min("signup_id").alias("id"))
-    held = accounts.select(F.col("username").alias("_held")).distinct()
-    fresh = firsts.join(held, firsts["username"].eqNullSafe(held["_held"]), "left_anti")
-    return fresh.select("id", "username")
+def first_signups(signups: DataFrame) -> DataFrame:
+    """One account (id, username) per distinct sign-up name, with the smallest sign-up id of the name."""
+    return signups.groupBy("username").agg(F.min("signup_id").alias("id")).select("id", "username")
 
 
-def accounts_store(spark: SparkSession, base_path: str | None, batches_dir: str) -> AppendStore:
+def accounts_store(spark: SparkSession, base_path: str | None, folder: str) -> AppendStore:
     """Accounts keyed by username: a name is registered at most once."""
-    return AppendStore(spark, ACCOUNTS_SCHEMA, "username", batches_dir, base_path)
+    return AppendStore(spark, ACCOUNTS_SCHEMA, "username", folder, base_path)
 
 
 def register_signups(store: AppendStore, signups: DataFrame) -> DataFrame:
-    """Append accounts for new sign-up names; a replay appends nothing."""
-    return store.append(new_accounts(signups, store.read()))
+    """Append accounts for sign-up names that no account has; a replay appends nothing.
+
+    Names compare exactly, and null equals null, so a null name is created only
+    when no account has one.
+    """
+    return store.append(first_signups(signups))
 
 
 def register_accounts(spark: SparkSession, base_dir: str,
@@ -130,10 +126,9 @@ def login_after_signup(spark: SparkSession, base_dir: str,
     signups = read_named(spark, base_dir, "signups")
     store = accounts_store(spark, table_path(base_dir, "accounts"),
                            batches_dir or new_run_dir(spark, "accounts"))
-    held = store.read()
-    shift = ((held.agg(F.max("id")).first()[0] or 0) + 1
+    shift = ((store.read().agg(F.max("id")).first()[0] or 0) + 1
              - (signups.agg(F.min("signup_id")).first()[0] or 0))
-    created = store.append(new_accounts(signups, held).withColumn("id", F.col("id") + F.lit(shift)))
+    created = store.append(first_signups(signups).withColumn("id", F.col("id") + F.lit(shift)))
     reached = (store.read().groupBy(F.col("username").alias("_name"))
                .agg(F.min("id").alias("account_id")))
     made = created.select((F.col("id") - F.lit(shift)).alias("_made"))

@@ -8,10 +8,6 @@ JSON output keeps nulls as explicit ``null`` members.
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,25 +61,6 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` at ``path`` as Parquet, unless an earlier attempt finished there.
-
-    The rows go to a hidden folder beside ``path``, which gets its name when it
-    is complete. Readers never see half of them, a replay leaves the finished
-    folder as it is, and nothing is removed. One writer per path at a time.
-    """
-    spark, path = df.sparkSession, path.rstrip("/")
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    target = hadoop.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(target):
-        return
-    staged = os.path.join(os.path.dirname(path), f"_staged-{uuid.uuid4().hex}")
-    df.write.partitionBy(*partition_by).parquet(staged)
-    if not fs.rename(hadoop.Path(staged), target):
-        raise OSError(f"can't rename {staged} to {path}")
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and continue from the written table.
 

@@ -1,85 +1,157 @@
-"""Append-only tables on plain Parquet folders, safe to replay.
-
-A store is a read-only base snapshot plus a folder of appended batches.
-Readers see the union. An append first removes rows whose key is already
-present (an anti-join with the stored keys), so running the same append
-again adds nothing. A caller that may be replayed names its batch: a rerun
-then finds the finished batch and leaves it as it is.
-Parquet gives no transactions: this assumes one writer per store at a time.
+"""Parquet tables that grow by whole batches, and keyed stores built on them.
+
+A batch is written to a folder of its own and becomes part of the table when an
+empty record with its name appears. Creating one empty file is a single step on
+local disks, HDFS and object stores alike, so readers see all of a batch or
+nothing of it. A failed attempt leaves a folder without a record, which nobody
+reads. A caller that may be replayed names its batch: the second attempt finds
+the record and changes nothing.
+
+Tables can be sorted by a ``part``, a number that a row's key determines, such
+as its day or the beginning of its hash. Work that touches few parts then reads
+only these from the Parquet files, by their statistics.
+
+One writer per table at a time.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlab.sources.files import write_once
-
-# Partition column naming the append a batch row came from.
-BATCH = "batch"
+# Columns that batches have besides the table's own.
+BATCH, PART = "batch", "part"
+# Parts looked up at a time are given to the reader as at most so many ranges.
+MOST_RANGES = 24
+# Beyond so many different parts, everything between the first and the last is read.
+MOST_PARTS = 10_000
+
+
+def hash_part(*columns: str) -> Column:
+    """The first 16 bits of the columns' hash: spreads keys without an order of their own."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 48)
+
+
+def part_ranges(parts: list[int]) -> list[tuple[int, int]]:
+    """Few ranges that hold all of the sorted ``parts``, cut at the widest gaps."""
+    gaps = sorted(range(1, len(parts)), key=lambda i: parts[i - 1] - parts[i])[:MOST_RANGES - 1]
+    cuts = [0, *sorted(i for i in gaps if parts[i] - parts[i - 1] > 1), len(parts)]
+    return [(parts[a], parts[b - 1]) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def batch_name(batch: str | int | None) -> str | None:
+    """Numbers name the batches of a stream and keep their order as text."""
+    return f"{batch:012d}" if isinstance(batch, int) else batch
+
+
+class BatchTable:
+    """Rows of ``schema`` in named batches under ``folder``, optionally sorted by ``part``."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | str, part: Column | None = None):
+        self.spark, self.folder, self.part = spark, folder.rstrip("/"), part
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def _path(self, *names: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.folder, *names]))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def batches(self) -> dict[str, str]:
+        """The folder of every batch that is part of the table, by name."""
+        records, fs = self._path("records")
+        names = sorted(f.getPath().getName() for f in fs.listStatus(records)) if fs.exists(records) else []
+        # Of two attempts that finished at once, all readers take the same one.
+        return {batch: f"{self.folder}/data/{BATCH}={batch}/{attempt}"
+                for batch, _, attempt in (name.rpartition(".") for name in reversed(names))}
+
+    def add(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
+        """Add ``rows`` as one batch, unless it is there already; return the batch as stored."""
+        batch = batch_name(batch) or uuid.uuid4().hex
+        if batch not in self.batches():
+            attempt = uuid.uuid4().hex
+            rows = rows.select(*self.schema.fieldNames(), *([self.part.alias(PART)] if self.part is not None else []))
+            if self.part is not None:
+                rows = rows.repartitionByRange(PART).sortWithinPartitions(PART)
+            rows.write.parquet(f"{self.folder}/data/{BATCH}={batch}/{attempt}")
+            record, fs = self._path("records", f"{batch}.{attempt}")
+            fs.create(record, False).close()
+        return self.read(only=batch).drop(BATCH)
+
+    def read(self, but: str | int | None = None, only: str | int | None = None,
+             parts: list[tuple[int, int]] | None = None) -> DataFrame:
+        """The table's rows with the name of their ``batch``.
+
+        ``but`` leaves one batch out, ``only`` takes a single one, and ``parts``
+        are the ranges of parts to read.
+        """
+        but, only = batch_name(but), batch_name(only)
+        paths = [path for batch, path in self.batches().items() if batch != but and only in (None, batch)]
+        fields = [*self.schema.fields, T.StructField(BATCH, T.StringType())]
+        if not paths:
+            return self.spark.createDataFrame([], T.StructType(fields))
+        stored = T.StructType(fields + [T.StructField(PART, T.LongType())] * (self.part is not None))
+        rows = self.spark.read.schema(stored).option("basePath", f"{self.folder}/data").parquet(*paths)
+        if parts is not None:
+            touched = F.lit(False)
+            for first, last in parts:
+                touched = touched | F.col(PART).between(first, last)
+            rows = rows.where(touched)
+        return rows.select(*[f.name for f in fields])
+
+    def touched(self, rows: DataFrame) -> list[tuple[int, int]]:
+        """Ranges that hold the parts of all ``rows``."""
+        parts = [r[0] for r in rows.select(self.part).distinct().limit(MOST_PARTS + 1).collect()]
+        if len(parts) > MOST_PARTS:
+            parts = list(rows.agg(F.min(self.part), F.max(self.part)).first())
+        return part_ranges(sorted(parts))
 
 
 class AppendStore:
-    """A keyed table made of an optional base snapshot and appended batches."""
-
-    def __init__(self, spark: SparkSession, schema: T.StructType, key: str,
-                 batches_dir: str, base_path: str | None = None):
-        self.spark = spark
-        self.schema = schema
-        self.key = key
-        self.batches_dir = batches_dir.rstrip("/")
-        self.base_path = base_path
-
-    def appended(self, but: str | None = None) -> DataFrame | None:
-        """Rows of all committed batches (without the batch ``but``), or None.
-
-        A batch becomes visible when its write job commits; a failed write
-        leaves only uncommitted temporary files, which readers skip.
-        """
-        schema = T.StructType(self.schema.fields + [T.StructField(BATCH, T.StringType())])
-        try:
-            df = self.spark.read.schema(schema).parquet(self.batches_dir)
-        except AnalysisException:
-            return None
-        if but is not None:
-            df = df.where(F.col(BATCH) != but)
-        return df.drop(BATCH)
-
-    def read(self, but: str | None = None) -> DataFrame:
-        """Every row of the base snapshot and of all committed batches (without ``but``)."""
-        out = self.spark.createDataFrame([], self.schema)
-        if self.base_path:
-            out = self.spark.read.schema(self.schema).parquet(self.base_path)
-        appended = self.appended(but)
-        return out if appended is None else out.unionByName(appended)
-
-    def new_rows(self, rows: DataFrame, but: str | None = None) -> DataFrame:
-        """The rows of ``rows`` whose key the store does not hold yet (null equals null).
-
-        Of a store with numeric keys only the range of the incoming keys is
-        read: the filter reaches the Parquet statistics.
-        """
-        held = self.read(but).select(F.col(self.key).alias("_held"))
-        if isinstance(self.schema[self.key].dataType, T.NumericType):
-            low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
-            held = held.where(F.col("_held").between(low, high) | F.col("_held").isNull())
-        return rows.join(held, rows[self.key].eqNullSafe(held["_held"]), "left_anti")
+    """A table with one row per key: a read-only base snapshot and appended batches.
+
+    An append leaves out rows whose key is held already. The keys of the base
+    are written once, sorted by part, so that later appends read only the parts
+    that they touch.
+    """
+
+    def __init__(self, spark: SparkSession, schema: T.StructType, key: str, folder: str, base_path: str | None = None):
+        self.spark, self.schema, self.key, self.base_path = spark, schema, key, base_path
+        numeric = isinstance(schema[key].dataType, T.IntegralType)
+        # Neighbouring numbers arrive together; other keys have no such order.
+        part = F.coalesce(F.shiftright(F.col(key).cast("long"), 16), F.lit(-1)) if numeric else hash_part(key)
+        self.rows = BatchTable(spark, f"{folder.rstrip('/')}/rows", schema, part)
+        self.base_keys = BatchTable(spark, f"{folder.rstrip('/')}/base-keys", T.StructType([schema[key]]), part)
+
+    def base(self) -> DataFrame:
+        """The rows of the base snapshot."""
+        if not self.base_path:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.base_path)
+
+    def appended(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.rows.read().drop(BATCH)
+
+    def read(self) -> DataFrame:
+        """Every row of the base snapshot and of all batches."""
+        return self.base().unionByName(self.appended())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Append the rows whose key is new; return exactly what was appended.
+        """Append the rows whose key is new (null equals null); return exactly what was appended.
 
         ``batch`` names the append, so that repeating it changes nothing and
-        returns the same rows. The number of write tasks follows the data.
+        returns the same rows. ``rows`` hold each key once.
         """
-        target = os.path.join(self.batches_dir, f"{BATCH}={batch or uuid.uuid4().hex}")
+        if batch in self.rows.batches():
+            return self.rows.read(only=batch).drop(BATCH)
+        if self.base_path and not self.base_keys.batches():
+            self.base_keys.add(self.base().select(self.key).distinct(), "base")
         incoming = rows.select(*self.schema.fieldNames()).persist()
         try:
-            write_once(self.new_rows(incoming, batch), target)
+            parts, name = self.rows.touched(incoming), F.col(self.key).alias("_held")
+            held = self.rows.read(parts=parts).select(name).unionByName(self.base_keys.read(parts=parts).select(name))
+            return self.rows.add(incoming.join(held, incoming[self.key].eqNullSafe(held["_held"]), "left_anti"), batch)
         finally:
             incoming.unpersist()
-        return self.spark.read.schema(self.schema).parquet(target)

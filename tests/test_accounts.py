@@ -43,11 +43,12 @@ def test_register_replay_appends_nothing(spark, odd_dir, tmp_path):
 def test_register_small_cases(spark, tmp_path):
     # Made-up sign-ups: a name already held, a repeat within the batch,
     # a case variant, and null names.
-    accounts = spark.createDataFrame([(1, "ana"), (2, None)], "id bigint, username string")
+    base = str(tmp_path / "accounts")
+    spark.createDataFrame([(1, "ana"), (2, None)], "id bigint, username string").write.parquet(base)
     signups = spark.createDataFrame(
         [(10, "ana"), (11, "bo"), (12, "bo"), (13, "Bo"), (14, None), (15, " bo")],
         "signup_id bigint, username string")
-    out = normalized(A.new_accounts(signups, accounts).collect())
+    out = normalized(A.register_signups(A.accounts_store(spark, base, str(tmp_path / "new")), signups).collect())
     assert out == normalized([(11, "bo"), (13, "Bo"), (15, " bo")])
 
 
@@ -59,7 +60,7 @@ def test_purge_explicit_ids(spark, small_dir, tmp_path):
     assert history.where(history.client_id.isin(ids)).count() == 0
 
 
-def test_named_batches_replace_their_own_attempt(spark, tmp_path):
+def test_named_batches_are_appended_once(spark, tmp_path):
     from matchlab.sources.store import AppendStore
     from matchlab.sources.tables import ACCOUNTS_SCHEMA
     store = AppendStore(spark, ACCOUNTS_SCHEMA, "id", str(tmp_path / "batches"))
