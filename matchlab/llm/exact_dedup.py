@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matchlab.llm.corpus import lower_ascii, read_documents, whole_text
 from matchlab.session import new_run_dir
-from matchlab.sources.files import write_once
+from matchlab.sources.store import BatchTable
 
 #: Hit digests are hashed to this many slots; their table, one number per slot at most, is
 #: broadcast to keep the texts of single documents out of the shuffle.
@@ -37,17 +37,22 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def state_table(spark: SparkSession, state_dir: str) -> BatchTable:
+    """The entries that each micro-batch added to the state."""
+    return BatchTable(spark, state_dir, "digest string, keep_id long, group_size long")
+
+
 def update_state(arrivals: DataFrame, state_dir: str, checkpoint: str) -> None:
     """Fold a stream of (doc_id, digest) into the keyed state; return when caught up.
 
-    Each micro-batch writes its entries to ``state_dir/batch=<id>`` once; a replay
-    finds them there. Calling this again with the same
-    ``checkpoint`` goes on after the last finished batch.
+    Each micro-batch adds its entries once; a replay finds them there. Calling
+    this again with the same ``checkpoint`` goes on after the last finished batch.
     """
+    state = state_table(arrivals.sparkSession, state_dir)
+
     def remember(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id"),
-                                               F.count(F.lit(1)).alias("group_size")),
-                   f"{state_dir}/batch={batch_id}")
+        state.add(batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id"),
+                                              F.count(F.lit(1)).alias("group_size")), batch_id)
 
     (arrivals.writeStream.foreachBatch(remember).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
@@ -55,8 +60,7 @@ def update_state(arrivals: DataFrame, state_dir: str, checkpoint: str) -> None:
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The entry of every digest seen so far: digest, keep_id, group_size."""
-    return (spark.read.schema("digest string, keep_id long, group_size long").parquet(state_dir)
-            .groupBy("digest")
+    return (state_table(spark, state_dir).read().groupBy("digest")
             .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
 
 
@@ -75,8 +79,6 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
      .select("doc_id", digest(F.col("text")).alias("digest"), sha256(F.col("text")).alias("text_sha256"))
      .write.parquet(arrivals))
     seen = spark.read.parquet(arrivals)
-    spark.createDataFrame([], "digest string, keep_id long, group_size long").write.parquet(
-        f"{state_dir}/batch=-1")
     update_state(spark.readStream.schema(seen.schema).parquet(arrivals).select("doc_id", "digest"),
                  state_dir, f"{run}/checkpoint")
     state = read_state(spark, state_dir)
