@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +104,27 @@ def with_position(df: DataFrame, order: Sequence, keys: Sequence[str] = (),
     return joined.select(*out_cols, pos.alias(name))
 
 
+def sorted_with_position(df: DataFrame, order: Sequence, name: str = "position") -> tuple[DataFrame, DataFrame]:
+    """``df`` sorted by ``order`` with each row's place from 1, and the cached rows behind it.
+
+    ``order`` must make rows unique. Rows are shuffled once, into ranges; a
+    row's place is its place in its range plus the sizes of the ranges before
+    it. Partitions follow the order, so files written from the result do too.
+    Unpersist the cached rows when the result has been used.
+    """
+    placed = df.orderBy(*_cols(order)).withColumn("_place", F.monotonically_increasing_id())
+    placed = placed.persist(StorageLevel.DISK_ONLY)
+    # The upper bits of a place number its partition.
+    sizes = placed.groupBy(F.shiftright("_place", 33).alias("_range")).count().orderBy("_range").collect()
+    starts, before = [], 0
+    for r in sizes:
+        starts.append((r["_range"], before - (r["_range"] << 33) + 1))
+        before += r["count"]
+    starts = F.broadcast(df.sparkSession.createDataFrame(starts, "_range long, _start long"))
+    numbered = placed.join(starts, F.shiftright("_place", 33) == F.col("_range"))
+    return numbered.select(*df.columns, (F.col("_place") + F.col("_start")).alias(name)), placed
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Keys holding more than ``limit`` rows (at most rows / ``limit`` of them)."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlab.functions.values import dmy_date, is_played, mdy_date, utc_day
+from matchlab.operators.dimension import first_code_per_name
 from matchlab.session import new_run_dir, table_path
 from matchlab.sources.files import write_json_records, write_parquet
 from matchlab.sources.store import AppendStore
@@ -445,3 +446,39 @@ SELECT c.id, c.game_id, t.code AS actual_winner,
             ELSE c.winner = t.code END AS correct
 FROM c LEFT JOIN t ON t.team_name = c.wn WHERE c.rk = 1
 """
+
+
+# ---------------------------------------------------------- missing losers
+
+def with_losers(predictions: DataFrame, teams: DataFrame) -> DataFrame:
+    """``predictions`` with the other side's code as the loser where none is stored; ``filled`` marks these rows.
+
+    Both sides must have different codes, one of which is the winner. A second
+    pass over the result fills nothing.
+    """
+    codes = first_code_per_name(teams)
+    home = codes.select(F.col("team_name").alias("home_team"), F.col("team_id").alias("_home"))
+    away = codes.select(F.col("team_name").alias("away_team"), F.col("team_id").alias("_away"))
+    other = F.when(F.col("winner") == F.col("_home"), F.col("_away")).when(F.col("winner") == F.col("_away"), F.col("_home"))
+    found = F.when(F.col("loser").isNull() & (F.col("_home") != F.col("_away")), other)
+    coded = predictions.join(home, "home_team", "left").join(away, "away_team", "left").withColumn("_found", found)
+    return coded.select(*[F.coalesce("loser", "_found").alias(c) if c == "loser" else F.col(c) for c in predictions.columns],
+                        F.col("_found").isNotNull().alias("filled"))
+
+
+def backfill_losers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the stored history with the losers that older rows lack."""
+    predictions, teams = read_named(spark, base_dir, "predictions"), read_named(spark, base_dir, "teams")
+    return write_parquet(with_losers(predictions, teams), out_dir or new_run_dir(spark, "history_with_losers"))
+
+
+BACKFILL_LOSERS_SQL = """
+WITH c AS (SELECT team_name, nullif(arg_min(coalesce(team_id, ''), row_id), '') AS code
+           FROM teams WHERE team_name IS NOT NULL GROUP BY 1),
+p AS (
+  SELECT p.*, CASE WHEN loser IS NULL AND h.code <> a.code
+                   THEN CASE winner WHEN h.code THEN a.code WHEN a.code THEN h.code END END AS found
+  FROM predictions p LEFT JOIN c h ON h.team_name = home_team LEFT JOIN c a ON a.team_name = away_team)
+SELECT id, client_id, home_team, away_team, winner, coalesce(loser, found) AS loser, date, found IS NOT NULL AS filled
+FROM p
+"""

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +20,10 @@ from matchlab.functions.values import (
     nan_to_null, mdy_date_strict)
 from matchlab.operators import wins as W
 from matchlab.operators.dimension import first_code_per_name, name_to_codes, with_side_codes
-from matchlab.operators.ordering import first_per_key, id_block, with_position
+from matchlab.operators.ordering import first_per_key, id_block, sorted_with_position, with_position
 from matchlab.session import new_run_dir, table_path
-from matchlab.sources.files import doubles_without_nan, json_text, materialize, \
-    read_csv_by_name, write_json_records, write_parquet
+from matchlab.sources.files import doubles_without_nan, json_text, read_csv_by_name, write_json_records, write_parquet
+from matchlab.sources.store import BATCH, BatchTable
 from matchlab.sources.tables import GAMES_SCHEMA, TEAMS_SCHEMA, read_all_columns, read_named
 
 
@@ -292,20 +292,23 @@ def feed_rows(games: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, T.StringType):
             c = empty_to_null(c)
         cleaned.append(c.alias(f.name))
-    staged = dated.select(*cleaned, "_date", id_block("game_id").alias("_block"))
-    # Blocks of ascending ids within a date: the numbering is split by (date,
-    # block), so no task numbers more than one block of one date.
-    ranked = with_position(staged, [F.col("_date").desc(), F.col("game_id")],
-                           split=["_date", "_block"], split_descending=[True, False])
-    return ranked.select("position", *FEED_COLUMNS)
+    return dated.select(*cleaned, "_date")
 
 
 def game_feed(spark: SparkSession, base_dir: str, json_dir: str | None = None) -> DataFrame:
-    """All validly dated games, newest first; also published as JSON objects in that order."""
+    """All validly dated games, newest first; also published as JSON objects in that order.
+
+    The games are sorted once, for their positions, the table and the JSON files.
+    """
     run = new_run_dir(spark, "game_feed")
-    rows = materialize(feed_rows(read_named(spark, base_dir, "games")), os.path.join(run, "rows"))
-    write_json_records(rows.orderBy("position"), json_dir or os.path.join(run, "json"))
-    return rows
+    feed, cached = sorted_with_position(feed_rows(read_named(spark, base_dir, "games")),
+                                        [F.col("_date").desc(), F.col("game_id")])
+    feed = feed.select("position", *FEED_COLUMNS)
+    try:
+        write_json_records(feed, json_dir or os.path.join(run, "json"))
+        return write_parquet(feed, os.path.join(run, "rows"))
+    finally:
+        cached.unpersist()
 
 
 GAME_FEED_SQL = """
@@ -535,22 +538,73 @@ def merge_game_copies(games: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return merged.select(*cols).unionByName(undated)
 
 
-def games_upsert_corrections(spark: SparkSession, base_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
-    """Merge later copies of each game into one current row; writes the table.
+# A stored game keeps the ids of the rows that its scores came from: merging deliveries one
+# after another then gives the same as merging all rows at once, in any order.
+STORED_GAMES = """game_id long, schedule_date string, schedule_season int, team_home string, team_away string,
+    score_home int, score_away int, home_from long, away_from long"""
+
+
+def stored_games(spark: SparkSession, folder: str) -> BatchTable:
+    """The table of games that deliveries are merged into, sorted by day."""
+    day = F.coalesce(F.unix_date(mdy_date("schedule_date")), F.lit(-1)).cast("long")
+    return BatchTable(spark, folder, STORED_GAMES, day)
+
 
-    A rerun on the same input into the same ``out_dir`` leaves it as it is. Input
-    that gives other rows is an error there: the table is never replaced.
+def fold_games(rows: DataFrame) -> DataFrame:
+    """One row per game: its latest row, and each score from the latest row that has one."""
+    undated = F.when(F.col("schedule_date").isNull(), F.col("game_id")).alias("undated")
+    return (rows.groupBy(*NATURAL_KEY, undated)
+            .agg(F.max(F.struct("game_id", "schedule_season")).alias("last"),
+                 F.max_by("score_home", "home_from").alias("score_home"),
+                 F.max_by("score_away", "away_from").alias("score_away"),
+                 F.max("home_from").alias("home_from"), F.max("away_from").alias("away_from"))
+            .select("last.game_id", "schedule_date", "last.schedule_season", "team_home", "team_away",
+                    "score_home", "score_away", "home_from", "away_from"))
+
+
+def current_games(table: BatchTable, but: str | None = None) -> DataFrame:
+    """One row per stored game, as all deliveries (without the batch ``but``) leave it."""
+    return fold_games(table.read(but)).select(*UPSERT_COLUMNS)
+
+
+def deliver_games(table: BatchTable, games: DataFrame, batch: str | None = None) -> DataFrame:
+    """Merge new and corrected game rows into the stored table; return the stored rows that changed.
+
+    Only days that the delivery touches are read, and only games that it adds or
+    changes are written. A repeated delivery changes nothing.
     """
-    merged = merge_game_copies(read_named(spark, base_dir, "games"))
-    target = out_dir or os.path.join(new_run_dir(spark, "games_upsert"), "games")
+    new = fold_games(games.select(
+        *UPSERT_COLUMNS, F.when(F.col("score_home").isNotNull(), F.col("game_id")).alias("home_from"),
+        F.when(F.col("score_away").isNotNull(), F.col("game_id")).alias("away_from"))).persist()
     try:
-        stored = spark.read.schema(merged.schema).parquet(target)
-    except AnalysisException:
-        return write_parquet(merged, target)
-    if merged.exceptAll(stored).isEmpty() and stored.exceptAll(merged).isEmpty():
-        return stored
-    raise ValueError(f"{target} holds the games of another input")
+        held = fold_games(table.read(but=batch, parts=table.touched(new)).drop(BATCH))
+        merged = fold_games(held.unionByName(new))
+        return table.add(merged.exceptAll(held), batch)
+    finally:
+        new.unpersist()
+
+
+def game_changes(table: BatchTable, batch: str) -> DataFrame:
+    """Every stored game with what the delivery ``batch`` did: added, corrected or unchanged."""
+    key = [*NATURAL_KEY, "undated"]
+    undated = F.when(F.col("schedule_date").isNull(), F.col("game_id"))
+    after, before = (current_games(table, but).withColumn("undated", undated) for but in (None, batch))
+    facts = ["schedule_season", "score_home", "score_away"]
+    before = before.select(*[F.col(c).alias(f"_{c}") for c in key], F.struct(*facts).alias("_before"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    change = (F.when(F.col("_before").isNull(), "added").when(F.struct(*facts) != F.col("_before"), "corrected")
+              .otherwise("unchanged"))
+    return after.join(before, same, "left").select(*UPSERT_COLUMNS, change.alias("change"))
+
+
+def games_upsert_corrections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge later copies of each game into one current row of the stored table.
+
+    The table in ``out_dir`` may hold games of earlier runs; corrections are merged into them.
+    """
+    table = stored_games(spark, out_dir or new_run_dir(spark, "games_upsert"))
+    deliver_games(table, read_named(spark, base_dir, "games"))
+    return current_games(table)
 
 
 GAMES_UPSERT_CORRECTIONS_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +12,8 @@ from matchlab.functions.split import is_test_row, split_digest
 from matchlab.functions.values import line_is_missing, line_value, mdy_date, nan_to_null
 from matchlab.operators import features as X
 from matchlab.operators.ordering import id_block, rolling_mean
+from matchlab.session import new_run_dir, run_scope
+from matchlab.sources.files import write_parquet
 from matchlab.sources.tables import read_named
 
 
@@ -302,9 +305,17 @@ SELECT game_id, rn <= ceil(0.2 * n) AS is_test FROM r
 
 # ---------------------------------------------------------- training tables
 
+def _published(spark: SparkSession, name: str, build: Callable[[DataFrame, DataFrame], DataFrame],
+               base_dir: str) -> DataFrame:
+    """The training table as written; the job's intermediate tables are gone afterwards."""
+    target = new_run_dir(spark, name)
+    with run_scope(spark):
+        return write_parquet(build(*_games_teams(spark, base_dir)), target)
+
+
 def training_table_base8(spark: SparkSession, base_dir: str) -> DataFrame:
     """First pass: cleaned, joined and encoded base features with the label."""
-    return X.training_base8(*_games_teams(spark, base_dir))
+    return _published(spark, "training_table_base8", X.training_base8, base_dir)
 
 
 TRAINING_TABLE_BASE8_SQL = BASE8_CTES + "SELECT " + BASE8_SELECT + " FROM e"
@@ -312,7 +323,7 @@ TRAINING_TABLE_BASE8_SQL = BASE8_CTES + "SELECT " + BASE8_SELECT + " FROM e"
 
 def training_table_base8_line_filled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Second pass: the first pass with missing lines set to the line median."""
-    return X.training_base8_line_filled(*_games_teams(spark, base_dir))
+    return _published(spark, "training_table_base8_line_filled", X.training_base8_line_filled, base_dir)
 
 
 TRAINING_TABLE_BASE8_LINE_FILLED_SQL = BASE8_CTES + """,
@@ -327,13 +338,12 @@ FROM e, lm
 
 def training_table_form14(spark: SparkSession, base_dir: str) -> DataFrame:
     """Third pass: base features plus rolling score and differential form."""
-    return X.training_form14(*_games_teams(spark, base_dir))
+    return _published(spark, "training_table_form14", X.training_form14, base_dir)
 
 
 def training_table_form12(spark: SparkSession, base_dir: str) -> DataFrame:
     """The table the match model trains on: base features plus rolling form."""
-    table, _, _ = X.training_form12(*_games_teams(spark, base_dir))
-    return table
+    return _published(spark, "training_table_form12", lambda *tables: X.training_form12(*tables)[0], base_dir)
 
 
 TRAINING_TABLE_FORM12_SQL = FORM12_CTES + "SELECT " + FORM12_SELECT + " FROM u"

@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,9 +65,32 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
+#: Folders handed out within each open :func:`run_scope`, the innermost last.
+_scopes: list[list[str]] = []
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder under the work folder that no earlier run has used."""
-    return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
+    folder = os.path.join(work_dir(spark), job, uuid.uuid4().hex)
+    if _scopes:
+        _scopes[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def run_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables of a job at the end of the block.
+
+    These are the folders that :func:`new_run_dir` gave out within the block.
+    Whatever the job returns must be written elsewhere before the block ends.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _scopes.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def table_path(base_dir: str, name: str) -> str:

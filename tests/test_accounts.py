@@ -19,6 +19,7 @@ CASES = [
     (A.client_prediction_summary, A.CLIENT_PREDICTION_SUMMARY_SQL),
     (A.prediction_home_pick_rate, A.PREDICTION_HOME_PICK_RATE_SQL),
     (A.prediction_realized_accuracy, A.PREDICTION_REALIZED_ACCURACY_SQL),
+    (A.backfill_losers, A.BACKFILL_LOSERS_SQL),
 ]
 
 
@@ -84,3 +85,10 @@ def test_readers_see_appended_rows(spark, small_dir, tmp_path):
     accounts = A.accounts_store(spark, f"{small_dir}/accounts.parquet", str(tmp_path / "accounts"))
     A.register_signups(accounts, spark.read.parquet(f"{small_dir}/signups.parquet"))
     assert A.account_lookup(spark, small_dir, store=accounts).where("matches = 0").isEmpty()
+
+
+def test_a_second_pass_fills_no_losers(spark, small_dir):
+    teams = spark.read.parquet(f"{small_dir}/teams.parquet")
+    once = A.backfill_losers(spark, small_dir)
+    assert not once.where("filled").isEmpty()
+    assert A.with_losers(once.drop("filled"), teams).where("filled").isEmpty()

@@ -122,3 +122,34 @@ def test_ingest_passes_unknown_columns_and_refuses_missing_ones(spark, odd_dir,
 def test_merge_can_run_again_into_the_same_place(spark, odd_dir, tmp_path):
     once = sorted(C.games_upsert_corrections(spark, odd_dir, str(tmp_path / "t")).collect(), key=str)
     assert sorted(C.games_upsert_corrections(spark, odd_dir, str(tmp_path / "t")).collect(), key=str) == once
+
+
+def test_deliveries_in_any_order_give_what_one_delivery_gives(spark, odd_dir, tmp_path):
+    games = spark.read.parquet(f"{odd_dir}/games.parquet")
+    want = normalized(C.games_upsert_corrections(spark, odd_dir).collect())
+    parts = [games.where(f"pmod(xxhash64(game_id), 3) = {k}") for k in range(3)]
+    for order in ((0, 1, 2), (2, 0, 1)):
+        table = C.stored_games(spark, str(tmp_path / str(order[0])))
+        for k in order:
+            C.deliver_games(table, parts[k])
+        assert C.deliver_games(table, parts[0]).isEmpty()
+        assert normalized(C.current_games(table).collect()) == want
+
+
+def test_corrections_are_merged_into_the_stored_table(spark, tmp_path):
+    # Made-up games: the second delivery brings a score, a new game and an older row that changes nothing.
+    from matchlab.sources.tables import GAMES_SCHEMA
+    row = lambda i, day, score: (i, day, 2024, "1", False, "A", score, score, "B") + (None,) * 9
+    table = C.stored_games(spark, str(tmp_path / "t"))
+    C.deliver_games(table, spark.createDataFrame([row(5, "9/1/2024", None), row(6, "9/8/2024", 7), row(7, None, 1)],
+                                                 GAMES_SCHEMA), "one")
+    second = [row(8, "9/1/2024", 20), row(2, "9/8/2024", 9), row(9, "9/15/2024", None)]
+    C.deliver_games(table, spark.createDataFrame(second, GAMES_SCHEMA), "two")
+    got = {r.game_id: (r.score_home, r.change) for r in C.game_changes(table, "two").collect()}
+    assert got == {8: (20, "corrected"), 6: (7, "unchanged"), 7: (1, "unchanged"), 9: (None, "added")}
+
+
+def test_feed_files_follow_the_feed(spark, small_dir, tmp_path):
+    feed = C.game_feed(spark, small_dir, json_dir=str(tmp_path / "json"))
+    lines = [json.loads(line) for part in sorted((tmp_path / "json").glob("part-*")) for line in open(part)]
+    assert [r["position"] for r in lines] == list(range(1, feed.count() + 1))
