@@ -66,9 +66,9 @@ def preset_table(games: DataFrame, teams: DataFrame, preset: str) -> tuple[DataF
 
 
 def estimator_for(preset: str, rounds: int | None = None):
-    if preset.startswith("forest"):
-        return new_forest()
-    return new_boosted() if rounds is None else new_boosted(rounds=rounds)
+    """The preset's estimator; ``rounds`` replaces its number of trees."""
+    new = new_forest if preset.startswith("forest") else new_boosted
+    return new() if rounds is None else new(rounds)
 
 
 _RUNS: dict[tuple, PresetRun] = {}
@@ -102,15 +102,17 @@ def release_fits() -> None:
     _STATES.clear()
 
 
-def evaluate(spark: SparkSession, base_dir: str, preset: str) -> DataFrame:
+def evaluate(spark: SparkSession, base_dir: str, preset: str, rounds: int | None = None) -> DataFrame:
+    """The test-side report of ``preset``."""
     games, teams = read_named(spark, base_dir, "games"), read_named(spark, base_dir, "teams")
-    return class_report(run_preset(games, teams, preset).scored)
+    return class_report(run_preset(games, teams, preset, rounds).scored)
 
 
-def train_forest_base8(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_forest_base8(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       rounds: int | None = None) -> DataFrame:
     """Fit and evaluate the 100-tree forest on first-pass base features; saves the fit."""
     games, teams = read_named(spark, base_dir, "games"), read_named(spark, base_dir, "teams")
-    run = run_preset(games, teams, "forest_base8")
+    run = run_preset(games, teams, "forest_base8", rounds)
     target = out_dir or new_run_dir(spark, "forest_base8")
     spark.createDataFrame(
         [(i, f, m, s) for i, (f, m, s) in enumerate(run.fitted.scaling)],
@@ -120,19 +122,19 @@ def train_forest_base8(spark: SparkSession, base_dir: str, out_dir: str | None =
     return class_report(run.scored)
 
 
-def train_forest_base8_line_filled(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_forest_base8_line_filled(spark: SparkSession, base_dir: str, rounds: int | None = None) -> DataFrame:
     """Fit and evaluate the forest on base features with median-filled lines."""
-    return evaluate(spark, base_dir, "forest_base8_line_filled")
+    return evaluate(spark, base_dir, "forest_base8_line_filled", rounds)
 
 
-def train_boosted_form14(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_boosted_form14(spark: SparkSession, base_dir: str, rounds: int | None = None) -> DataFrame:
     """Fit and evaluate boosted trees on base plus score and differential form."""
-    return evaluate(spark, base_dir, "boosted_form14")
+    return evaluate(spark, base_dir, "boosted_form14", rounds)
 
 
-def train_boosted_form12_prior_games(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_boosted_form12_prior_games(spark: SparkSession, base_dir: str, rounds: int | None = None) -> DataFrame:
     """Fit and evaluate the leak-free boosted model (form from earlier games only)."""
-    return evaluate(spark, base_dir, "boosted_form12_prior_games")
+    return evaluate(spark, base_dir, "boosted_form12_prior_games", rounds)
 
 
 # -------------------------------------------------------- the match model
@@ -167,18 +169,18 @@ def _saved(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def train_boosted_form12(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_boosted_form12(spark: SparkSession, base_dir: str, rounds: int | None = None) -> DataFrame:
     """Fit and evaluate the match model; its state is saved for scoring."""
-    match_state(spark, base_dir)
-    return evaluate(spark, base_dir, "boosted_form12")
+    match_state(spark, base_dir, rounds)
+    return evaluate(spark, base_dir, "boosted_form12", rounds)
 
 
-def compare_model_presets(spark: SparkSession, base_dir: str) -> DataFrame:
+def compare_model_presets(spark: SparkSession, base_dir: str, rounds: int | None = None) -> DataFrame:
     """Test rows, accuracy and macro F1 of every preset on the shared split."""
     games, teams = read_named(spark, base_dir, "games"), read_named(spark, base_dir, "teams")
     parts = []
     for preset in PRESETS:
-        report = class_report(run_preset(games, teams, preset).scored)
+        report = class_report(run_preset(games, teams, preset, rounds).scored)
         parts.append(report.where(F.col("class") == "macro avg").select(
             F.lit(preset).alias("preset"), F.col("support").alias("test_rows"),
             "accuracy", F.col("f1").alias("macro_f1")))
