@@ -6,10 +6,11 @@ further spans: names after a title, pairs of capitalised words that start with
 a known first name or follow a word such as "contact", local phone numbers, bank
 accounts and secrets such as access tokens. Labelers vote on each proposal (for, against or
 no opinion) by its exact shape, by word lists around it and by its direct
-context. Votes are counted over the whole corpus as a table of distinct vote
-patterns, which is small whatever the corpus size. Expectation-maximisation
-estimates from it how reliable each labeler is, and a logistic classifier is
-trained on the resulting soft labels; proposals that it accepts are added.
+context. Votes and the rough form of the spans are counted over the whole corpus
+as a table of distinct patterns, which is small whatever the corpus size. For
+each kind, expectation-maximisation estimates from it how reliable each labeler
+is there, and a logistic classifier of votes and form is trained on the
+resulting soft labels; proposals that it accepts are added.
 
 Offsets count code points, ends are exclusive. A null text counts as empty.
 """
@@ -17,8 +18,10 @@ Offsets count code points, ends are exclusive. A null text counts as empty.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +77,8 @@ _CAPITAL = r"(?:[OD]['’])?[A-ZÀ-ÖØ-Þ]\w++(?:-[A-ZÀ-ÖØ-Þ]\w++)*+"
 PAIR = re.compile(rf"(?<!\w)({_CAPITAL})(?=((?: [A-Z]\.)? {_CAPITAL}))")
 WORD_BEFORE = re.compile(r"(\w+)[:,]?\s*\Z")
 VOTERS = 4
+#: Limits between classes of a span's length and of its share of digits, in percent.
+LENGTHS, DIGITS = (12, 20, 32), (1, 40, 80)
 ROUNDS, TRAIN_STEPS, ACCEPT = 50, 400, 0.5
 
 
@@ -156,21 +161,30 @@ def vote(kind: str, text: str, start: int, end: int) -> tuple[int, ...]:
     return shape, listed, context, variety
 
 
+def form(text: str, start: int, end: int) -> tuple[int, int]:
+    """Classes of a span's length and of its share of digits."""
+    size = end - start
+    digits = 100 * sum(map(str.isdigit, text[start:end])) // size
+    return bisect_right(LENGTHS, size), bisect_right(DIGITS, digits)
+
+
 def proposals(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, tuple[int, ...]]]:
-    """(start, index of the kind, end, votes) of spans that no fixed pattern has taken."""
+    """(start, index of the kind, end, votes and form) of spans that no fixed pattern has taken."""
+    starts = [a for a, _, _ in taken]
+    reach = [-1, *accumulate((b for _, _, b in taken), max)]
     for kind, pattern in PROPOSALS.items():
         for start, end in names(text) if kind == "name" else (m.span() for m in pattern.finditer(text)):
-            if not any(a < end and start < b for a, _, b in taken):
-                yield start, KINDS.index(kind), end, vote(kind, text, start, end)
+            if reach[bisect_left(starts, end)] <= start:
+                yield start, KINDS.index(kind), end, vote(kind, text, start, end) + form(text, start, end)
 
 
 def count_votes(docs: DataFrame) -> dict[tuple[int, ...], int]:
-    """How often each pattern (kind, votes) occurs in the corpus: at most 4 x 3^4 rows."""
+    """How often each pattern (kind, votes, form) occurs in the corpus: at most 4 x 3^4 x 4^2 rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found.update((kind, *votes) for _, kind, _, votes in proposals(text, base_spans(text)))
+                found.update((kind, *seen) for _, kind, _, seen in proposals(text, base_spans(text)))
         yield pa.RecordBatch.from_pydict({
             "pattern": pa.array([",".join(map(str, p)) for p in found], pa.string()),
             "n": pa.array(list(found.values()), pa.int64())})
@@ -184,49 +198,51 @@ def estimate_truth(votes: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Probability that a proposal with each row of votes is right, by expectation-maximisation.
 
     Each labeler has its own chance of each vote given the truth; the start is
-    the majority of votes, and one imagined vote of each sort keeps chances off 0.
+    the majority of votes. A few imagined votes keep chances off 0 and, while there
+    are few proposals, hold labelers for somewhat better than chance.
     """
     truth = 1 / (1 + np.exp(-votes.sum(1)))
     for _ in range(ROUNDS):
         log_odds = np.full(len(n), np.log((n @ truth + 1) / (n @ (1 - truth) + 1)))
         for k in range(votes.shape[1]):
             chance = []
-            for weight in (n * truth, n * (1 - truth)):
-                seen = np.array([weight[votes[:, k] == v].sum() + 1 for v in (-1, 0, 1)])
+            for weight, imagined in ((n * truth, (1, 1, 2)), (n * (1 - truth), (2, 1, 1))):
+                seen = np.array([weight[votes[:, k] == v].sum() for v in (-1, 0, 1)]) + imagined
                 chance.append(np.log(seen / seen.sum()))
             log_odds += (chance[0] - chance[1])[votes[:, k] + 1]
         truth = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return truth
 
 
-def features(patterns: np.ndarray) -> np.ndarray:
-    """One column for each kind and for each vote of each labeler."""
-    kinds = patterns[:, :1] == np.arange(len(BASE_KINDS), len(KINDS))
-    votes = [patterns[:, k:k + 1] == np.array([-1, 0, 1]) for k in range(1, patterns.shape[1])]
-    return np.hstack([kinds, *votes]).astype(float)
-
-
-def train_classifier(counts: dict[tuple[int, ...], int]) -> np.ndarray:
-    """Weights of a logistic classifier, trained on the soft labels of every proposal."""
-    if not counts:
-        return np.zeros(len(ADDED_KINDS) + 3 * VOTERS)
-    patterns, n = np.array(list(counts)), np.array(list(counts.values()), float)
-    soft, x = estimate_truth(patterns[:, 1:], n), features(patterns)
-    weights = np.zeros(x.shape[1])
-    share = n / n.sum()
-    for _ in range(TRAIN_STEPS):
-        error = 1 / (1 + np.exp(-x @ weights)) - soft
-        weights -= 2 * (x.T @ (share * error) + 1e-4 * weights)
+def features(seen: np.ndarray) -> np.ndarray:
+    """A constant, one column for each vote of each labeler and one for each class of form."""
+    votes = [seen[:, k:k + 1] == np.array([-1, 0, 1]) for k in range(VOTERS)]
+    forms = [seen[:, k:k + 1] == np.arange(4) for k in (VOTERS, VOTERS + 1)]
+    return np.hstack([np.ones((len(seen), 1)), *votes, *forms]).astype(float)
+
+
+def train_classifiers(counts: dict[tuple[int, ...], int]) -> dict[int, np.ndarray]:
+    """For each kind the weights of a logistic classifier, trained on the soft labels of all its proposals."""
+    weights = {}
+    for kind in sorted({pattern[0] for pattern in counts}):
+        own = {pattern[1:]: n for pattern, n in sorted(counts.items()) if pattern[0] == kind}
+        seen, n = np.array(list(own)), np.array(list(own.values()), float)
+        soft, x, share = estimate_truth(seen[:, :VOTERS], n), features(seen), n / n.sum()
+        w = np.zeros(x.shape[1])
+        for _ in range(TRAIN_STEPS):
+            error = 1 / (1 + np.exp(-x @ w)) - soft
+            w -= x.T @ (share * error) + 1e-4 * w
+        weights[kind] = w
     return weights
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, base and all, each an array of (kind, start, end) in text order."""
-    weights = train_classifier(count_votes(docs))
+    weights = train_classifiers(count_votes(docs))
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
-    def accepted(kind: int, votes: tuple[int, ...]) -> bool:
-        return 1 / (1 + np.exp(-features(np.array([(kind, *votes)])) @ weights))[0] >= ACCEPT
+    def accepted(kind: int, seen: tuple[int, ...]) -> bool:
+        return 1 / (1 + np.exp(-features(np.array([seen]))[0] @ weights[kind])) >= ACCEPT
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[tuple, bool] = {}
@@ -236,10 +252,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             for text in batch.column(1).to_pylist():
                 fixed = base_spans(text)
                 more = []
-                for start, kind, end, votes in proposals(text, fixed):
-                    if (kind, votes) not in known:
-                        known[kind, votes] = accepted(kind, votes)
-                    if known[kind, votes]:
+                for start, kind, end, seen in proposals(text, fixed):
+                    if (kind, seen) not in known:
+                        known[kind, seen] = accepted(kind, seen)
+                    if known[kind, seen]:
                         more.append((start, kind, end))
                 base.append(shown(fixed))
                 every.append(shown(sorted(fixed + more)))

@@ -36,8 +36,8 @@ REPEATED = 0
 FIT_ROWS = 20_000
 HIDDEN, EPOCHS, BATCH, STEP, DECAY = 32, 60, 256, 0.01, 1e-4
 CHUNK = 1 << 20
-#: Partial sums of the word table go through this many tasks before the last one.
-MERGERS = 32
+#: A task adds up at most about this many partial word tables.
+MERGED = 32
 
 _CLASS = np.full(256, 3, np.uint8)
 _CLASS[:0x21] = 0
@@ -103,8 +103,11 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
                 total += np.frombuffer(part.as_buffer(), np.float32)
         yield pa.RecordBatch.from_pydict({"sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-    parts = (docs.select("text").mapInArrow(gather, "sums binary")
-             .repartition(MERGERS).mapInArrow(merge, "sums binary"))
+    texts = docs.select("text")
+    parts, left = texts.mapInArrow(gather, "sums binary"), texts.rdd.getNumPartitions()
+    while left > MERGED:
+        left = -(-left // MERGED)
+        parts = parts.repartition(left).mapInArrow(merge, "sums binary")
     table = np.zeros(size)
     for row in parts.toLocalIterator():
         table += np.frombuffer(row.sums, np.float32)

@@ -1,8 +1,10 @@
 import hashlib
 import random
 import re
+import time
 
-from matchlab.llm.pii import base_spans, names, passes_luhn, personal_data_digests
+from matchlab.llm.pii import ADDED_KINDS as KINDS_ADDED
+from matchlab.llm.pii import base_spans, names, passes_luhn, personal_data_digests, proposals
 
 KINDS = ["email", "ip", "card", "phone"]
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -56,3 +58,23 @@ def test_names_without_a_title(spark):
         for name in wanted[i]:
             at = texts[i].index(name)
             assert f"name:{at}:{at + len(name)}" in spans[i].split(",")
+
+
+def test_many_secrets_do_not_decide_about_phone_numbers(spark):
+    # Made-up identifiers and numbers: three documents in four hold things that look like secrets, few are.
+    rng = random.Random(3)
+    word = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    rows = [(i, f"see {word(30)} and {word(25)}_x") for i in range(600)]
+    rows += [(1000, "Ring (826) 555-4081 today."), (1001, "It was 843-555-7672."), (1002, "Sum 000-000-0000 of nothing.")]
+    found = {r.doc_id: r.spans for r in personal_data_digests(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1000] == "local_phone:5:19" and found[1001] == "local_phone:7:19" and found[1002] == ""
+
+
+def test_proposals_leave_out_what_fixed_patterns_took_in_linear_time():
+    text = "Maria Lopez a.maria-lopez-0123456789@example.com +1 202-555-0143, 202-555-0199; " * 4000
+    started = time.process_time()
+    fixed = base_spans(text)
+    found = list(proposals(text, fixed))
+    assert time.process_time() - started < 10
+    assert [KINDS_ADDED[k - 4] for _, k, _, _ in found].count("local_phone") == 4000 and len(found) == 8000
+    assert not any(a < end and start < b for start, _, end, _ in found[:50] for a, _, b in fixed[:200])
