@@ -105,7 +105,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     texts = docs.select("text")
     parts, left = texts.mapInArrow(gather, "sums binary"), texts.rdd.getNumPartitions()
-    while left > MERGED:
+    while left > 1:
         left = -(-left // MERGED)
         parts = parts.repartition(left).mapInArrow(merge, "sums binary")
     table = np.zeros(size)
