@@ -564,7 +564,9 @@ def fold_games(rows: DataFrame) -> DataFrame:
 
 def current_games(table: BatchTable, but: str | None = None) -> DataFrame:
     """One row per stored game, as all deliveries (without the batch ``but``) leave it."""
-    return fold_games(table.read(but)).select(*UPSERT_COLUMNS)
+    rows = table.read(but)
+    # A single delivery holds each game once.
+    return (fold_games(rows) if len(table.batches().keys() - {but}) > 1 else rows).select(*UPSERT_COLUMNS)
 
 
 def deliver_games(table: BatchTable, games: DataFrame, batch: str | None = None) -> DataFrame:
@@ -575,7 +577,10 @@ def deliver_games(table: BatchTable, games: DataFrame, batch: str | None = None)
     """
     new = fold_games(games.select(
         *UPSERT_COLUMNS, F.when(F.col("score_home").isNotNull(), F.col("game_id")).alias("home_from"),
-        F.when(F.col("score_away").isNotNull(), F.col("game_id")).alias("away_from"))).persist()
+        F.when(F.col("score_away").isNotNull(), F.col("game_id")).alias("away_from")))
+    if not table.batches():
+        return table.add(new, batch)
+    new = new.persist()
     try:
         held = fold_games(table.read(but=batch, parts=table.touched(new)).drop(BATCH))
         merged = fold_games(held.unionByName(new))
