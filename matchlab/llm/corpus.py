@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,12 +29,14 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str,
-                 rows: int = 200_000) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 200_000,
+                 may_cut: Callable[[int], bool] = lambda key: False) -> Iterator[pa.Table]:
     """Regroup sorted Arrow batches so that no run of equal keys is cut.
 
     ``batches`` must be sorted by ``key``. Each table holds one or more whole
-    groups and about ``rows`` rows, more only if a single group is larger.
+    groups and about ``rows`` rows, more only if a single group is larger. Larger
+    groups whose key ``may_cut`` allows are cut; every part after the first
+    begins with the group's first row once more.
     """
     held: list[pa.RecordBatch] = []
     size = 0
@@ -48,6 +50,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str,
         last = batch.column(key)[batch.num_rows - 1]
         first = held[0].column(key)[0]
         if last == first:
+            if may_cut(first.as_py()):
+                table = pa.Table.from_batches(held)
+                yield table
+                held, size = table.slice(0, 1).to_batches(), 1
             continue
         table = pa.Table.from_batches(held)
         cut = pc.index(table.column(key), last).as_py()

@@ -56,11 +56,6 @@ PLACE_WORDS = frozenset("""area article articles bar block blog body bottom box
     outer page panel post posts primary right row secondary section site slot sticky sub tools top unit wrap
     wrapper""".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_]+")
-NAMES = re.compile(
-    r"(?<![a-z])(ad|ads|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumb\w*|sidebar\w*|footer"
-    r"|masthead|comments?|comment-?list|respond|disqus\w*|cookie\w*|consent|gdpr|notices?|popup|modal|newsletter"
-    r"|subscri\w+|social|share|sharing|related|recommend\w*|widget\w*|toolbar|pagination|pager|login|signup|search"
-    r"|complementary|contentinfo|navigation)(?![a-z])", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Names of elements that hold articles other than the page's own.
 OTHER_ARTICLES = re.compile(

@@ -14,7 +14,8 @@ text. The work goes in these steps:
 3. Pieces with one anchor meet in one task, where a matcher finds the windows
    that also occur in an earlier document. An anchor with very many different
    pieces has them cut into single windows, which spread by their content. Each
-   block sends such a window once or twice, however many documents have it.
+   block sends such a window once or twice, however many documents have it, and
+   the windows of all blocks are only compared with the earliest, in portions.
 4. Each block applies the answers to its documents.
 
 The text itself is shuffled once, by block. Whole documents that equal an earlier
@@ -179,8 +180,11 @@ class Repeats:
         return mix(PrefixHash(symbols.astype(np.uint64) + np.uint64(1)).grams(self.window))
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For pieces sorted by anchor: runs [begin, end) of windows that an earlier document has."""
-        for table in whole_groups(batches, "key", 25_000):
+        """For pieces sorted by anchor and document: runs [begin, end) of windows that an earlier document has.
+
+        Single windows, whose keys are negative, need only the earliest one beside them, which stands first.
+        """
+        for table in whole_groups(batches, "key", 25_000, may_cut=lambda key: key < 0):
             key, content, doc, latest, block = (table.column(c).to_numpy() for c in
                                                 ("key", "content", "doc", "latest", "block"))
             data, offsets = text_bytes(table.column("piece").combine_chunks().cast(pa.large_binary()))
@@ -337,6 +341,17 @@ def _slices(symbols: np.ndarray, begin: np.ndarray, size: np.ndarray) -> pa.Arra
     return pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
 
+def deal_to_blocks(docs: DataFrame, blocks: int) -> DataFrame:
+    """Every row with its place in the order of documents (``doc``), its own hash (``row``) and its block.
+
+    Rows are dealt by id and text, so that rows without an id, or with a common one, spread as well.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    return (docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(LAST)).alias("doc"), whole_text().alias("text"))
+            .withColumn("row", F.xxhash64("doc", "text"))
+            .withColumn("block", F.pmod("row", F.lit(blocks)).cast("int")))
+
+
 def mark_repeats(docs: DataFrame, how: Repeats, result: Callable[[str | None, np.ndarray], dict],
                  schema: str, wide_pieces: int = WIDE_PIECES) -> DataFrame:
     """Apply ``result`` to every text and the marks of its repeated symbols.
@@ -346,10 +361,7 @@ def mark_repeats(docs: DataFrame, how: Repeats, result: Callable[[str | None, np
     than all others.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    doc_id = F.col("doc_id").cast("long")
-    dealt = (docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(LAST)).alias("doc"), whole_text().alias("text"))
-             .withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
-             .withColumn("row", F.xxhash64("doc", "text")))
+    dealt = deal_to_blocks(docs, size // BLOCK_BYTES + 1)
     digests = dealt.select("block", "doc", "row", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("doc").alias("first"))
     copies = digests.join(originals, "digest").where("doc > first").select(
@@ -365,7 +377,7 @@ def mark_repeats(docs: DataFrame, how: Repeats, result: Callable[[str | None, np
     told = shared.unionByName(copies.select(F.col("row").alias("key"), "block", F.lit(COPY).alias("kind")))
     sent = blocks.cogroup(told.groupBy("block")).applyInArrow(
         lambda docs, told: how.send(docs, told), "key long, content long, doc long, piece binary, latest boolean, block int")
-    answers = (sent.repartition("key").sortWithinPartitions("key")
+    answers = (sent.repartition("key").sortWithinPartitions("key", "doc")
                .mapInArrow(how.answer, "block int, content long, begin int, end int")
                .unionByName(copies.select("block", F.col("row").alias("content"), F.lit(WHOLE).alias("begin"),
                                           F.lit(WHOLE).alias("end"))))

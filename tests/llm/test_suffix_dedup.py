@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matchlab.llm.repeats import WIDE, Repeats, read_bytes
+from matchlab.llm.repeats import EARLIER, WIDE, Repeats, deal_to_blocks, read_bytes
 from matchlab.llm.suffix_dedup import Suffixes, document_repeated_bytes, match_suffixes, remove_repeated_bytes
 
 
@@ -72,6 +72,27 @@ def test_a_block_sends_common_windows_once_or_twice():
     assert {p[:50].decode() for p in sent.column("piece").to_pylist()} >= {passage[k:k + 50] for k in range(71)}
 
 
+def test_windows_that_very_many_blocks_have_are_answered_in_portions():
+    window, n = b"w" * 50, 60_000
+    rows = pa.table({"key": [-5] * n, "content": [7] * n, "doc": range(n), "piece": [window] * n,
+                     "latest": [False] * n, "block": pa.array(range(n), pa.int32())})
+    answers = pa.Table.from_batches(Repeats(read_bytes, match_suffixes, 50, 16).answer(iter(rows.to_batches(10_000))))
+    assert sorted(answers.column("block").to_pylist()) == list(range(1, n))
+    assert set(answers.column("begin").to_pylist()) == {EARLIER}
+
+
+def test_rows_without_an_id_spread_over_blocks_and_keep_their_own_repeats(spark, monkeypatch):
+    monkeypatch.setattr("matchlab.llm.repeats.BLOCK_BYTES", 2000)
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh ", k=80))
+    rows = [(None, "".join(rng.choices("abcdefgh ", k=90)) + passage) for _ in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert deal_to_blocks(docs, 6).select("block").distinct().count() == 6
+    assert {len(r.kept) for r in remove_repeated_bytes(docs).collect()} == {170}
+    known = docs.unionByName(spark.createDataFrame([(3, passage)], docs.schema))
+    assert sorted(len(r.kept) for r in remove_repeated_bytes(known).collect()) == [80] + [90] * 60
+
+
 def test_suffixes_are_sorted_within_groups():
     rng = random.Random(4)
     data = np.array([rng.choice([97, 98]) for _ in range(400)], np.uint8)
