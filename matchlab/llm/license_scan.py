@@ -1,13 +1,16 @@
 """Licence notices in documents, found through a positional index of rare words.
 
-Document frequencies of all words of the licence templates are counted over
-the whole corpus. Each template is indexed by its rarest words with their
-positions. A document is looked up by the indexed words it holds: every
-occurrence votes for a template and for the place at which that template would
-start, so postings meet only where words stand at the right distance from each
-other. A candidate counts once the document has the template's key phrase at
-its place. Plain mentions of three licences ("MIT license" and the like) are
-always reported, with or without a template around them.
+Document frequencies of all words of the licence notices are counted over the
+whole corpus. The index maps each of these words to its places in the notices. Of
+every notice whose key phrase a document could hold, the document's rarest words
+are looked up, so many that a copy of the notice with up to ``1 - LEAST_SHARE`` of
+its words changed must still have some of them in place. Their postings are
+intersected by relative position: only where enough of them agree on where the
+notice starts is it compared word by word, and it counts once its key phrase
+stands there, too. Nothing that a comparison at every place would find is missed.
+
+Plain mentions of three licences ("MIT license" and the like) are always
+reported, with or without a notice around them.
 
 Words are runs of ASCII letters and digits and of non-ASCII characters, after
 lower-casing A-Z. A null text counts as empty: no words, no labels, score 0.
@@ -16,8 +19,10 @@ lower-casing A-Z. A null text counts as empty: no words, no labels, score 0.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from operator import eq
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +47,19 @@ TEMPLATES = [
      "provided that the following conditions are met", "redistribution and use in source and binary forms"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
      "fee is hereby granted", "permission to use copy modify and or distribute this software"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+     "portions of the Software", "shall be included in all copies or substantial portions of the software"),
+    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+     "except in compliance with the license"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+     "following disclaimer", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+     "following disclaimer in the documentation and/or other materials provided with the distribution",
+     "redistributions in binary form must reproduce the above copyright notice"),
+    ("zlib", "In no event will the authors be held liable for any damages arising from the use of this software",
+     "authors be held liable for any damages arising from the use of this software"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+     "eclipse public license"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License",
      "mozilla public license"),
     ("cc-by", "Licensed under CC BY 4.0", "cc by 4 0"),
@@ -53,8 +71,6 @@ TEMPLATES = [
     ("unlicense", "This is free and unencumbered software released into the public domain",
      "unencumbered software released into the public domain"),
 ]
-#: Rarest words of a template that index it.
-INDEXED_WORDS = 6
 #: Share of a template's words that must stand at their places.
 LEAST_SHARE = 0.7
 
@@ -87,49 +103,84 @@ def word_frequencies(docs: DataFrame) -> dict[bytes, int]:
     return {bytes(r.word): r.n for r in rows}
 
 
+@dataclass
+class Notice:
+    """A template with its words from the rarest on, each with its places, and how many words may differ."""
+
+    label: str
+    words: list[bytes]
+    phrase: list[bytes]
+    places: dict[bytes, list[int]]
+    spare: int
+
+    def share_at(self, words: list[bytes], start: int) -> float:
+        """The share of the notice's words that stand in place if it starts at ``start``; 0 without the key phrase."""
+        here = words[max(0, start):max(0, start + len(self.words))]
+        same = sum(map(eq, here, self.words[max(0, -start):]))
+        if same < len(self.words) - self.spare:
+            return 0.0
+        size = len(self.phrase)
+        return same / len(self.words) * any(here[k:k + size] == self.phrase for k in range(len(here) - size + 1))
+
+
 class LicenseIndex:
-    """Templates indexed by their rarest words and the words' positions."""
+    """The notices' words with their positions, and the phrases that are mentions."""
 
     def __init__(self, frequencies: dict[bytes, int]):
-        self.templates = [(label, words_of(text), words_of(phrase)) for label, text, phrase in TEMPLATES]
-        self.postings: dict[bytes, list[tuple[int, int, float]]] = defaultdict(list)
-        for t, (_, words, _) in enumerate(self.templates):
-            rare = sorted(set(words), key=lambda w: (frequencies.get(w, 0), -len(w), w))[:INDEXED_WORDS]
-            for at, word in enumerate(words):
-                if word in rare:
-                    self.postings[word].append((t, at, 1 / math.log(2 + frequencies.get(word, 0))))
-        self.indexed = frozenset(self.postings)
+        self.notices = []
+        for label, text, phrase in TEMPLATES:
+            words = words_of(text)
+            rarest = sorted(set(words), key=lambda w: (frequencies.get(w, 0), -len(w), w))
+            places = {word: [at for at, w in enumerate(words) if w == word] for word in rarest}
+            spare = len(words) - math.ceil(LEAST_SHARE * len(words))
+            self.notices.append(Notice(label, words, words_of(phrase), places, spare))
+        self.vocabulary = frozenset(w for notice in self.notices for w in notice.words)
         self.mentions = [(words_of(phrase), label) for phrase, label in MENTIONS.items()]
 
+    def postings(self, words: list[bytes]) -> tuple[dict[bytes, list[tuple[int, int]]], dict[int, int]]:
+        """The document's rarest words of each notice with their places there, and how many places must agree."""
+        held = self.vocabulary.intersection(words)
+        found: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        needed = {}
+        for n, notice in enumerate(self.notices):
+            if not held.issuperset(notice.phrase):
+                continue
+            spare = notice.spare - sum(len(at) for word, at in notice.places.items() if word not in held)
+            if spare < 0:
+                continue
+            looked_up = 0
+            for word, places in notice.places.items():
+                if word in held and looked_up < spare + 2:
+                    found[word] += [(n, at) for at in places]
+                    looked_up += len(places)
+            needed[n] = looked_up - spare
+        return found, needed
+
+    def notices_in(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
+        """Label and share of words in place of every notice that the words hold."""
+        found, needed = self.postings(words)
+        if not needed:
+            return
+        agree = Counter((n, i - at) for i, word in enumerate(words) if word in found for n, at in found[word])
+        for (n, start), places in agree.items():
+            if places >= needed[n] and (share := self.notices[n].share_at(words, start)):
+                yield self.notices[n].label, share
+
     def scan(self, text: str) -> tuple:
         words = words_of(text)
         base: list[int] = []
         base_labels: set[str] = set()
-        labels: set[str] = set()
-        score = 0.0
-        places = [(i, w) for i, w in enumerate(words) if w in self.indexed or w == b"license"]
-        votes: dict[tuple[int, int], float] = defaultdict(float)
-        for i, word in places:
-            if word == b"license":
-                for phrase, label in self.mentions:
-                    start = i + 1 - len(phrase)
-                    if start >= 0 and words[start:i + 1] == phrase:
-                        base.append(start)
-                        base_labels.add(label)
-            for t, at, weight in self.postings.get(word, ()):
-                votes[t, i - at] += weight
-        for (t, start), _ in sorted(votes.items(), key=lambda v: -v[1]):
-            label, template, phrase = self.templates[t]
-            here = words[max(0, start):max(0, start + len(template))]
-            shift = max(0, -start)
-            share = sum(a == b for a, b in zip(here, template[shift:])) / len(template)
-            if share >= LEAST_SHARE and share > (score if label in labels else 0):
-                if any(here[k:k + len(phrase)] == phrase for k in range(len(here) - len(phrase) + 1)):
-                    labels.add(label)
-                    score = max(score, share)
+        for i in [i for i, word in enumerate(words) if word == b"license"]:
+            for phrase, label in self.mentions:
+                start = i + 1 - len(phrase)
+                if start >= 0 and words[start:i + 1] == phrase:
+                    base.append(start)
+                    base_labels.add(label)
+        notices = list(self.notices_in(words))
+        labels = base_labels.union(label for label, _ in notices)
         return (len(words), len(base), min(base, default=None), max(base, default=None),
-                ",".join(sorted(base_labels)), ",".join(sorted(labels | base_labels)),
-                1.0 if base else score)
+                ",".join(sorted(base_labels)), ",".join(sorted(labels)),
+                1.0 if base else max((share for _, share in notices), default=0.0))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
