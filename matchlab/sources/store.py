@@ -11,6 +11,12 @@ Tables can be sorted by a ``part``, a number that a row's key determines, such
 as its day or the beginning of its hash. Work that touches few parts then reads
 only these from the Parquet files, by their statistics.
 
+Tables of very many small batches would be slow to read, so whenever
+``MERGE_AFTER`` of them have come together, the writer also stores their rows in
+common files. A second record of each batch names these files, and one last record
+makes readers use them for all of the batches at once. The batches' own folders
+stay for readers that have begun with them.
+
 One writer per table at a time.
 """
 
@@ -24,6 +30,10 @@ from pyspark.sql import types as T
 
 # Columns that batches have besides the table's own.
 BATCH, PART = "batch", "part"
+# Batches in folders of their own before their rows are written together.
+MERGE_AFTER = 64
+# What the records of merged batches begin with after the batch's name; it sorts before all other attempts.
+MERGED = "-"
 # Parts looked up at a time are given to the reader as at most so many ranges.
 MOST_RANGES = 24
 # Beyond so many different parts, everything between the first and the last is read.
@@ -58,27 +68,72 @@ class BatchTable:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.folder, *names]))
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _names(self, folder: str) -> list[str]:
+        path, fs = self._path(folder)
+        return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _records(self) -> list[tuple[str, str]]:
+        """(batch, attempt) of every record that counts, in order."""
+        # Merges come first: one that is listed has all of its batches' records.
+        merges = set(self._names("merges"))
+        records = [(batch, attempt) for batch, _, attempt in (name.rpartition(".") for name in self._names("records"))]
+        return [(batch, attempt) for batch, attempt in records if not attempt.startswith(MERGED) or attempt in merges]
+
+    def _record(self, *names: str) -> None:
+        record, fs = self._path(*names)
+        fs.create(record, False).close()
+
+    def _folder(self, batch: str, attempt: str) -> str:
+        return f"{self.folder}/merged/{attempt}" if attempt.startswith(MERGED) else f"{self.folder}/data/{BATCH}={batch}/{attempt}"
+
     def batches(self) -> dict[str, str]:
         """The folder of every batch that is part of the table, by name."""
-        records, fs = self._path("records")
-        names = sorted(f.getPath().getName() for f in fs.listStatus(records)) if fs.exists(records) else []
         # Of two attempts that finished at once, all readers take the same one.
-        return {batch: f"{self.folder}/data/{BATCH}={batch}/{attempt}"
-                for batch, _, attempt in (name.rpartition(".") for name in reversed(names))}
+        return {batch: self._folder(batch, attempt) for batch, attempt in reversed(self._records())}
+
+    def replaced(self) -> list[str]:
+        """Folders that new readers no longer use, because their rows were merged or another attempt counts."""
+        used = set(self.batches().values())
+        return [folder for record in self._records() if (folder := self._folder(*record)) not in used]
+
+    def _write(self, rows: DataFrame, folder: str, order: str | None) -> None:
+        if order:
+            rows = rows.repartitionByRange(order).sortWithinPartitions(order)
+        rows.write.parquet(folder)
+
+    def _merge(self) -> None:
+        """Write the rows of all batches that have folders of their own together."""
+        own = self._own(self.batches())
+        attempt = MERGED + uuid.uuid4().hex
+        rows = self._scan(list(own.values()), merged=False)
+        self._write(rows, f"{self.folder}/merged/{attempt}", BATCH if self.part is None else PART)
+        for batch in own:
+            self._record("records", f"{batch}.{attempt}")
+        self._record("merges", attempt)
+
+    def _own(self, batches: dict[str, str]) -> dict[str, str]:
+        return {batch: path for batch, path in batches.items() if path.startswith(f"{self.folder}/data/")}
 
     def add(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
         """Add ``rows`` as one batch, unless it is there already; return the batch as stored."""
-        batch = batch_name(batch) or uuid.uuid4().hex
-        if batch not in self.batches():
+        batch, held = batch_name(batch) or uuid.uuid4().hex, self.batches()
+        if batch not in held:
             attempt = uuid.uuid4().hex
             rows = rows.select(*self.schema.fieldNames(), *([self.part.alias(PART)] if self.part is not None else []))
-            if self.part is not None:
-                rows = rows.repartitionByRange(PART).sortWithinPartitions(PART)
-            rows.write.parquet(f"{self.folder}/data/{BATCH}={batch}/{attempt}")
-            record, fs = self._path("records", f"{batch}.{attempt}")
-            fs.create(record, False).close()
+            self._write(rows, self._folder(batch, attempt), None if self.part is None else PART)
+            # The new batch keeps its own folder, as its writer reads it next.
+            if len(self._own(held)) >= MERGE_AFTER:
+                self._merge()
+            self._record("records", f"{batch}.{attempt}")
         return self.read(only=batch).drop(BATCH)
 
+    def _scan(self, paths: list[str], merged: bool) -> DataFrame:
+        """The stored rows of some folders, with their batch and part."""
+        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.StringType())]
+                              + [T.StructField(PART, T.LongType())] * (self.part is not None))
+        reader = self.spark.read.schema(stored)
+        return (reader if merged else reader.option("basePath", f"{self.folder}/data")).parquet(*paths)
+
     def read(self, but: str | int | None = None, only: str | int | None = None,
              parts: list[tuple[int, int]] | None = None) -> DataFrame:
         """The table's rows with the name of their ``batch``.
@@ -87,12 +142,16 @@ class BatchTable:
         are the ranges of parts to read.
         """
         but, only = batch_name(but), batch_name(only)
-        paths = [path for batch, path in self.batches().items() if batch != but and only in (None, batch)]
+        wanted = {batch: path for batch, path in self.batches().items() if batch != but and only in (None, batch)}
+        own = self._own(wanted)
         fields = [*self.schema.fields, T.StructField(BATCH, T.StringType())]
-        if not paths:
+        scans = [self._scan(list(own.values()), merged=False)] if own else []
+        if merged := sorted(set(wanted.values()) - set(own.values())):
+            rows = self._scan(merged, merged=True)
+            scans.append(rows.where(F.col(BATCH) == only) if only else rows.where(F.col(BATCH) != but) if but else rows)
+        if not scans:
             return self.spark.createDataFrame([], T.StructType(fields))
-        stored = T.StructType(fields + [T.StructField(PART, T.LongType())] * (self.part is not None))
-        rows = self.spark.read.schema(stored).option("basePath", f"{self.folder}/data").parquet(*paths)
+        rows = scans[0] if len(scans) == 1 else scans[0].unionByName(scans[1])
         if parts is not None:
             touched = F.lit(False)
             for first, last in parts:
