@@ -1,12 +1,16 @@
 """Exact duplicates by a stateful stream of content digests.
 
-Arriving documents update a keyed state on shared disk, one entry per digest
-and without expiry: the stable identifier of the row that stays (the largest
-``doc_id``), which also locates its content, and the number of rows seen.
-Every micro-batch adds the entries it changed, and reading the state folds
-them by digest, so the state never has to fit in memory. Wherever a digest was
-met more than once the full texts are compared, so that two texts with one
-digest stay apart.
+Documents land in a folder and are streamed from there in micro-batches. The
+keyed state lives on shared disk, has no expiry and never has to fit in memory:
+for every digest it holds the stable identifier of the row that stays (the
+largest ``doc_id``), the number of rows seen, and the place where a text with
+that digest has landed. A micro-batch adds the entries it changed, and reading
+the state folds them by digest.
+
+Wherever a micro-batch repeats a digest, or hits one of an earlier micro-batch,
+the full texts are compared byte by byte; those of earlier ones are read again
+from their places. Digests that turn out to stand for several texts are noted
+beside the state, and their rows are grouped by text instead.
 
 Texts are equal when they are identical after lower-casing A-Z. A null text
 counts as empty, repeated rows count as separate members of their group, and
@@ -24,13 +28,15 @@ from matchlab.llm.corpus import lower_ascii, read_documents, whole_text
 from matchlab.session import new_run_dir
 from matchlab.sources.store import BatchTable
 
-#: Hit digests are hashed to this many slots; their table, one number per slot at most, is
+#: Columns of landed documents; ``place`` is a number that no other landed row has.
+LANDED = "doc_id long, text string, digest string, text_sha256 string, place long"
+#: Hits are hashed to this many slots; their table, one number per slot at most, is
 #: broadcast to keep the texts of single documents out of the shuffle.
 HIT_SLOTS = 1 << 18
-
-
-def _slot() -> Column:
-    return F.pmod(F.xxhash64("digest"), F.lit(HIT_SLOTS))
+#: Micro-batches that a whole table is streamed in.
+MICRO_BATCHES = 4
+#: Groups with at least one row in so many are joined by broadcast: there can't be more of them than this.
+LARGE_GROUPS = 1000
 
 
 def sha256(text: Column) -> Column:
@@ -39,29 +45,62 @@ def sha256(text: Column) -> Column:
 
 def state_table(spark: SparkSession, state_dir: str) -> BatchTable:
     """The entries that each micro-batch added to the state."""
-    return BatchTable(spark, state_dir, "digest string, keep_id long, group_size long")
+    return BatchTable(spark, f"{state_dir}/entries", "digest string, keep_id long, group_size long, place long")
+
+
+def collision_table(spark: SparkSession, state_dir: str) -> BatchTable:
+    """The digests that each micro-batch found to stand for several texts."""
+    return BatchTable(spark, f"{state_dir}/collisions", "digest string")
+
+
+def possible_hits(rows: DataFrame, column: str, hits: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among ``hits``, and few others."""
+    slot = F.pmod(F.xxhash64(column), F.lit(HIT_SLOTS))
+    return rows.withColumn("slot", slot).join(F.broadcast(hits.select(slot.alias("slot")).distinct()), "slot", "left_semi")
 
 
-def update_state(arrivals: DataFrame, state_dir: str, checkpoint: str) -> None:
-    """Fold a stream of (doc_id, digest) into the keyed state; return when caught up.
+def different_texts(texts: DataFrame) -> DataFrame:
+    """The digests that stand for several texts; copies are reduced to one per task before they meet."""
+    return texts.select("digest", "text").distinct().groupBy("digest").count().where("count > 1").select("digest")
+
+
+def update_state(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,
+                 files_per_batch: int | None = None) -> None:
+    """Fold the documents that have landed since the last call into the state; return when caught up.
 
     Each micro-batch adds its entries once; a replay finds them there. Calling
     this again with the same ``checkpoint`` goes on after the last finished batch.
     """
-    state = state_table(arrivals.sparkSession, state_dir)
+    state, collisions = state_table(spark, state_dir), collision_table(spark, state_dir)
 
     def remember(batch: DataFrame, batch_id: int) -> None:
-        state.add(batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id"),
-                                              F.count(F.lit(1)).alias("group_size")), batch_id)
-
-    (arrivals.writeStream.foreachBatch(remember).option("checkpointLocation", checkpoint)
+        new = state.add(batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"),
+                                                    F.min("place").alias("place")), batch_id)
+        stored = state.read(but=batch_id).select("digest", "place").join(new.select("digest"), "digest", "left_semi")
+        repeated = new.where("group_size > 1").select("digest").union(stored.select("digest"))
+        landed = spark.read.schema(LANDED).parquet(landing)
+        texts = possible_hits(batch, "digest", repeated).unionByName(possible_hits(landed, "place", stored))
+        collisions.add(different_texts(texts), batch_id)
+
+    stream = spark.readStream.schema(LANDED)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    (stream.parquet(landing).writeStream.foreachBatch(remember).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The entry of every digest seen so far: digest, keep_id, group_size."""
+    """The entry of every digest seen so far: digest, keep_id, group_size, place."""
     return (state_table(spark, state_dir).read().groupBy("digest")
-            .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
+            .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.min("place").alias("place")))
+
+
+def with_group(rows: DataFrame, groups: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Join each row with its group; members of large groups stay where they are."""
+    large = F.col("group_size") * LARGE_GROUPS >= n_rows
+    common = F.broadcast(groups.where(large))
+    return rows.join(common, key).unionByName(
+        rows.join(common.select(key), key, "left_anti").join(groups.where(~large), key))
 
 
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
@@ -73,38 +112,24 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "exact-copies")
-    text = lower_ascii(whole_text())
-    arrivals, state_dir = f"{run}/arrivals", f"{run}/state"
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-     .select("doc_id", digest(F.col("text")).alias("digest"), sha256(F.col("text")).alias("text_sha256"))
-     .write.parquet(arrivals))
-    seen = spark.read.parquet(arrivals)
-    update_state(spark.readStream.schema(seen.schema).parquet(arrivals).select("doc_id", "digest"),
-                 state_dir, f"{run}/checkpoint")
-    state = read_state(spark, state_dir)
-
-    hits = state.where("group_size > 1").select("digest")
-    slots = hits.select(_slot().alias("slot")).distinct()
-    members = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-               .withColumn("digest", digest(F.col("text")))
-               .join(F.broadcast(slots), _slot() == F.col("slot"), "left_semi")
-               .join(hits, "digest", "left_semi"))
-    apart = (members.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
-             .where("least != most").select("digest"))
-    apart.write.parquet(f"{run}/apart")
-    apart = spark.read.parquet(f"{run}/apart")
-
-    if apart.isEmpty():
-        groups = seen.join(state, "digest")
+    landing, state_dir = f"{run}/landing", f"{run}/state"
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), lower_ascii(whole_text()).alias("text"))
+     .select("doc_id", "text", digest(F.col("text")).alias("digest"), sha256(F.col("text")).alias("text_sha256"),
+             F.monotonically_increasing_id().alias("place")).write.parquet(landing))
+    landed = spark.read.schema(LANDED).parquet(landing)
+    update_state(spark, landing, state_dir, f"{run}/checkpoint", -(-len(landed.inputFiles()) // MICRO_BATCHES))
+
+    n_rows = landed.count()
+    rows = landed.select("doc_id", "digest", "text_sha256")
+    state = read_state(spark, state_dir).drop("place")
+    collisions = collision_table(spark, state_dir).read().select("digest").distinct()
+    if collisions.isEmpty():
+        groups = with_group(rows, state, "digest", n_rows)
     else:
-        split = members.join(apart, "digest", "left_semi")
-        by_text = (split.groupBy("text").agg(F.max("doc_id").alias("keep_id"),
-                                             F.count(F.lit(1)).alias("group_size")))
-        groups = (seen.join(apart, "digest", "left_anti").join(state, "digest")
-                  .select("doc_id", "text_sha256", "keep_id", "group_size")
-                  .unionByName(split.select("doc_id", "text").join(by_text, "text")
-                               .select("doc_id", sha256(F.col("text")).alias("text_sha256"),
-                                       "keep_id", "group_size")))
+        split = landed.join(collisions, "digest", "left_semi").select("doc_id", "text", "text_sha256")
+        by_text = split.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        groups = (with_group(rows.join(collisions, "digest", "left_anti"), state, "digest", n_rows).drop("digest")
+                  .unionByName(with_group(split, by_text, "text", n_rows).drop("text")))
     return groups.select("doc_id", "keep_id", "group_size",
                          F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
