@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from matchlab.session import table_path
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Groups with at least one row in so many are joined by broadcast: there can't be more of them than this.
+LARGE_GROUPS = 1000
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,6 +31,14 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
 
 
+def with_group(rows: DataFrame, groups: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Join each of ``n_rows`` rows with its group, which has its ``group_size``; members of large groups aren't shuffled."""
+    large = F.col("group_size") * LARGE_GROUPS >= n_rows
+    common = groups.where(large)
+    return rows.join(F.broadcast(common), key).unionByName(
+        rows.join(F.broadcast(common.select(key)), key, "left_anti").join(groups.where(~large), key))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 200_000,
                  may_cut: Callable[[int], bool] = lambda key: False) -> Iterator[pa.Table]:
     """Regroup sorted Arrow batches so that no run of equal keys is cut.

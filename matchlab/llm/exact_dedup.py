@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlab.llm.corpus import lower_ascii, read_documents, whole_text
+from matchlab.llm.corpus import lower_ascii, read_documents, whole_text, with_group
 from matchlab.session import new_run_dir
 from matchlab.sources.store import BatchTable
 
@@ -35,8 +35,6 @@ LANDED = "doc_id long, text string, digest string, text_sha256 string, place lon
 HIT_SLOTS = 1 << 18
 #: Micro-batches that a whole table is streamed in.
 MICRO_BATCHES = 4
-#: Groups with at least one row in so many are joined by broadcast: there can't be more of them than this.
-LARGE_GROUPS = 1000
 
 
 def sha256(text: Column) -> Column:
@@ -95,14 +93,6 @@ def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
             .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.min("place").alias("place")))
 
 
-def with_group(rows: DataFrame, groups: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Join each row with its group; members of large groups stay where they are."""
-    large = F.col("group_size") * LARGE_GROUPS >= n_rows
-    common = F.broadcast(groups.where(large))
-    return rows.join(common, key).unionByName(
-        rows.join(common.select(key), key, "left_anti").join(groups.where(~large), key))
-
-
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Each row's group of equal texts: doc_id, keep_id, group_size, kept, text_sha256.
 

@@ -36,8 +36,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchlab.llm.corpus import whole_groups, whole_text
+from matchlab.llm.corpus import whole_groups, whole_text, with_group
 from matchlab.llm.rolling import BYTE_VALUES, PrefixHash, mix, row_ranges, text_bytes
+from matchlab.session import new_run_dir
 
 #: Text of a block, and text that is cut at a time.
 BLOCK_BYTES, CHUNK = 4 << 20, 1 << 20
@@ -352,6 +353,15 @@ def deal_to_blocks(docs: DataFrame, blocks: int) -> DataFrame:
             .withColumn("block", F.pmod("row", F.lit(blocks)).cast("int")))
 
 
+def whole_copies(dealt: DataFrame, n_rows: int) -> DataFrame:
+    """Block and row of every document whose whole text an earlier one has, as a written table."""
+    digests = dealt.select("block", "doc", "row", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"))
+    originals = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("group_size"))
+    path = new_run_dir(dealt.sparkSession, "whole-copies")
+    with_group(digests, originals, "digest", n_rows).where("doc > first").select("block", "row").write.parquet(path)
+    return dealt.sparkSession.read.schema("block int, row long").parquet(path)
+
+
 def mark_repeats(docs: DataFrame, how: Repeats, result: Callable[[str | None, np.ndarray], dict],
                  schema: str, wide_pieces: int = WIDE_PIECES) -> DataFrame:
     """Apply ``result`` to every text and the marks of its repeated symbols.
@@ -360,12 +370,9 @@ def mark_repeats(docs: DataFrame, how: Repeats, result: Callable[[str | None, np
     Rows with one doc_id count as one document, and rows without one as later
     than all others.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = deal_to_blocks(docs, size // BLOCK_BYTES + 1)
-    digests = dealt.select("block", "doc", "row", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
-    originals = digests.groupBy("digest").agg(F.min("doc").alias("first"))
-    copies = digests.join(originals, "digest").where("doc > first").select(
-        F.col("block").alias("block"), F.col("row").alias("row"))
+    size, n_rows = docs.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
+    dealt = deal_to_blocks(docs, (size or 0) // BLOCK_BYTES + 1)
+    copies = whole_copies(dealt, n_rows)
     blocks = dealt.repartition("block").groupBy("block")
     key = Window.partitionBy("key")
     shared = (blocks.cogroup(copies.groupBy("block"))

@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from matchlab.llm import exact_dedup
+from matchlab.llm import corpus, exact_dedup
 from matchlab.llm.exact_dedup import LANDED, collision_table, find_copies, read_state, state_table, update_state
 
 # Made-up rows: copies by case, a null and an empty text, non-ASCII case pairs, repeated rows.
@@ -66,7 +66,7 @@ def test_a_hit_is_compared_with_the_text_that_landed_earlier(spark, tmp_path):
 
 def test_a_table_is_streamed_in_several_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "new_run_dir", lambda *_: str(tmp_path))
-    monkeypatch.setattr(exact_dedup, "LARGE_GROUPS", 4)
+    monkeypatch.setattr(corpus, "LARGE_GROUPS", 4)
     rows = [(i, f"text {i % 7 * (i % 2)}") for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
     assert collect(find_copies(docs)) == expected(rows)
