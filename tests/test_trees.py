@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from matchlab.operators import trees as T
+from matchlab.operators import models as M, trees as T
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,18 @@ def test_sums_per_node_feature_and_bin(nodes):
     assert np.allclose(T.bin_sums(bins, node, nodes, target), plain_sums(bins, node, nodes, target))
 
 
+def test_rows_descend_one_by_one_to_the_same_node():
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, T.BINS, (3, 200), np.uint8)
+    levels = [(rng.integers(0, 3, 2 ** n), rng.integers(0, T.BINS, 2 ** n, np.uint8)) for n in range(T.WALKED_LEVELS + 2)]
+    for depth in range(len(levels) + 1):
+        for row, found in zip(bins.T, T.descend(bins, levels[:depth])):
+            node = 0
+            for feature, cut in levels[:depth]:
+                node = 2 * node + int(row[feature[node]] > cut[node])
+            assert node == found
+
+
 def test_boosted_trees_equal_trees_of_all_rows_at_once(rows, blocks):
     packed, edges = blocks
     fitted = T.BoostedTrees(rounds=3, step=0.5, depth=3).fit(packed, edges)
@@ -62,3 +75,12 @@ def test_fits_find_the_rule_and_can_be_stored(spark, rows, blocks, tmp_path):
         model.save(spark, str(tmp_path / name))
         columns = [np.arange(9.0), np.arange(9.0)[::-1], np.full(9, np.nan)]
         assert (T.Trees.load(spark, str(tmp_path / name)).sums(columns) == model.sums(columns)).all()
+
+
+def test_rows_of_one_partition_are_dealt_out_before_quantiles(spark, monkeypatch):
+    # Made-up rows in a single partition, as a small stored table has them.
+    table = spark.range(0, 4000, 1, 1).selectExpr("double(id % 9) a", "double(id % 4) b", "int(id % 9 > 4) label")
+    seen, edges = [], M.bin_edges
+    monkeypatch.setattr(M, "bin_edges", lambda rows, features: (seen.append(rows.rdd.getNumPartitions()), edges(rows, features))[1])
+    M.fit(table, ["a", "b"], T.BoostedTrees(1, 0.5, 2, task_rows=1000), F.lit(True))
+    assert seen == [4]
