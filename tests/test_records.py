@@ -1,5 +1,6 @@
 import pytest
 
+from matchlab.operators import wins as W
 from matchlab.plans import records as R
 from tests.helpers import assert_same_rows
 
@@ -26,3 +27,20 @@ def test_matches_sql(spark, job, sql, scale):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(job(spark, base), sql, base)
+
+
+def test_pair_history_moves_pairs_and_not_their_periods(spark):
+    # Made-up teams: C has no games.
+    pairs = spark.createDataFrame([("A", "B"), ("A", "C"), ("C", "D"), ("A", "B")], "one string, two string")
+    wins = spark.createDataFrame([("A", 2000, 3), ("A", 2005, 1), ("B", 2005, 2)], "team string, period int, wins long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = W.pair_history(pairs, wins, "one", "two", "period", "one_wins", "two_wins")
+        plan = history._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(tuple(r) for r in history.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows == [("A", "B", 2000, 3, 0), ("A", "B", 2005, 1, 2), ("A", "C", 2000, 3, 0), ("A", "C", 2005, 1, 0)]
+    # The plan's text begins with its last step: no exchange follows the rows per period.
+    assert "Generate" in plan and plan.index("Generate") < plan.index("Exchange")
