@@ -1,5 +1,6 @@
 import hashlib
 import os
+import threading
 from datetime import datetime
 
 import pytest
@@ -34,6 +35,18 @@ def test_class_never_predicted(spark):
     assert got["0"].precision == 0.0 and got["0"].f1 == 0.0
 
 
+def test_presets_are_fitted_side_by_side(spark, small_dir, monkeypatch):
+    scored = spark.createDataFrame([(1, 1), (0, 1)], "label int, prediction int")
+    all_begun = threading.Barrier(len(T.PRESETS))
+
+    def fit(games, teams, preset, rounds):
+        all_begun.wait(timeout=20)
+        return T.PresetRun(None, None, scored)
+
+    monkeypatch.setattr(T, "run_preset", fit)
+    assert [r.preset for r in T.compare_model_presets(spark, small_dir).collect()] == T.PRESETS
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [
     (T.favourite_rule_report, T.FAVOURITE_RULE_REPORT_SQL),
