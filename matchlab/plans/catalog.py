@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from matchlab.operators.dimension import first_code_per_name, name_to_codes, wit
 from matchlab.operators.ordering import first_per_key, id_block, sorted_with_position, with_position
 from matchlab.session import new_run_dir, table_path
 from matchlab.sources.files import doubles_without_nan, json_text, read_csv_by_name, write_json_records, write_parquet
-from matchlab.sources.store import BATCH, BatchTable
+from matchlab.sources.store import BATCH, PART, BatchTable
 from matchlab.sources.tables import GAMES_SCHEMA, TEAMS_SCHEMA, read_all_columns, read_named
 
 
@@ -550,16 +549,33 @@ def stored_games(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, folder, STORED_GAMES, day)
 
 
+# Rows that agree in these are one game; a row without a date is a game of its own.
+GAME_KEY = [*NATURAL_KEY, "undated"]
+
+
+def _with_game_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("undated", F.when(F.col("schedule_date").isNull(), F.col("game_id")))
+
+
+def game_state(rows: Column | None = None) -> Column:
+    """What a game's ``rows`` (all by default) say: the latest row, and each score from the latest row that has one.
+
+    Null if there are no such rows.
+    """
+    def of(value: Column) -> Column:
+        return value if rows is None else F.when(rows, value)
+
+    last, sources = F.max(of(F.struct("game_id", "schedule_season"))), {c: of(F.col(c)) for c in ("home_from", "away_from")}
+    return F.when(last.isNotNull(), F.struct(
+        last["game_id"].alias("game_id"), last["schedule_season"].alias("schedule_season"),
+        F.max_by("score_home", sources["home_from"]).alias("score_home"),
+        F.max_by("score_away", sources["away_from"]).alias("score_away"),
+        *[F.max(source).alias(c) for c, source in sources.items()]))
+
+
 def fold_games(rows: DataFrame) -> DataFrame:
-    """One row per game: its latest row, and each score from the latest row that has one."""
-    undated = F.when(F.col("schedule_date").isNull(), F.col("game_id")).alias("undated")
-    return (rows.groupBy(*NATURAL_KEY, undated)
-            .agg(F.max(F.struct("game_id", "schedule_season")).alias("last"),
-                 F.max_by("score_home", "home_from").alias("score_home"),
-                 F.max_by("score_away", "away_from").alias("score_away"),
-                 F.max("home_from").alias("home_from"), F.max("away_from").alias("away_from"))
-            .select("last.game_id", "schedule_date", "last.schedule_season", "team_home", "team_away",
-                    "score_home", "score_away", "home_from", "away_from"))
+    """One row per game, as all of its rows leave it."""
+    return _with_game_key(rows).groupBy(*GAME_KEY).agg(game_state().alias("now")).select(*NATURAL_KEY, "now.*")
 
 
 def current_games(table: BatchTable, but: str | None = None) -> DataFrame:
@@ -575,31 +591,28 @@ def deliver_games(table: BatchTable, games: DataFrame, batch: str | None = None)
     Only days that the delivery touches are read, and only games that it adds or
     changes are written. A repeated delivery changes nothing.
     """
-    new = fold_games(games.select(
+    rows = games.select(
         *UPSERT_COLUMNS, F.when(F.col("score_home").isNotNull(), F.col("game_id")).alias("home_from"),
-        F.when(F.col("score_away").isNotNull(), F.col("game_id")).alias("away_from")))
-    if not table.batches():
-        return table.add(new, batch)
-    new = new.persist()
-    try:
-        held = fold_games(table.read(but=batch, parts=table.touched(new)).drop(BATCH))
-        merged = fold_games(held.unionByName(new))
-        return table.add(merged.exceptAll(held), batch)
-    finally:
-        new.unpersist()
+        F.when(F.col("score_away").isNotNull(), F.col("game_id")).alias("away_from"), F.lit(False).alias("held"))
+    if table.batches():
+        held = table.read(but=batch, parts=table.touched(rows)).drop(BATCH)
+        rows = held.withColumn("held", F.lit(True)).unionByName(rows)
+    # Rows move once, to where they are stored: there each game is merged and compared with what was held.
+    merged = (_with_game_key(table.ranged(rows)).groupBy(PART, *GAME_KEY)
+              .agg(game_state().alias("now"), game_state(F.col("held")).alias("before"))
+              .where(F.col("before").isNull() | (F.col("now") != F.col("before"))))
+    return table.add(merged.select(PART, *NATURAL_KEY, "now.*"), batch, ranged=True)
 
 
 def game_changes(table: BatchTable, batch: str) -> DataFrame:
     """Every stored game with what the delivery ``batch`` did: added, corrected or unchanged."""
-    key = [*NATURAL_KEY, "undated"]
-    undated = F.when(F.col("schedule_date").isNull(), F.col("game_id"))
-    after, before = (current_games(table, but).withColumn("undated", undated) for but in (None, batch))
-    facts = ["schedule_season", "score_home", "score_away"]
-    before = before.select(*[F.col(c).alias(f"_{c}") for c in key], F.struct(*facts).alias("_before"))
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
-    change = (F.when(F.col("_before").isNull(), "added").when(F.struct(*facts) != F.col("_before"), "corrected")
-              .otherwise("unchanged"))
-    return after.join(before, same, "left").select(*UPSERT_COLUMNS, change.alias("change"))
+    # Dealt out before they are grouped: a row is smaller than the two states that it begins.
+    states = (_with_game_key(table.read()).repartition(*GAME_KEY).groupBy(*GAME_KEY)
+              .agg(game_state().alias("now"), game_state(F.col(BATCH) != batch).alias("before")))
+    now, before = (F.struct(*[F.col(f"{state}.{c}") for c in ("schedule_season", "score_home", "score_away")])
+                   for state in ("now", "before"))
+    change = F.when(F.col("before").isNull(), "added").when(now != before, "corrected").otherwise("unchanged")
+    return states.select(*NATURAL_KEY, "now.*", change.alias("change")).select(*UPSERT_COLUMNS, "change")
 
 
 def games_upsert_corrections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -149,6 +149,19 @@ def test_corrections_are_merged_into_the_stored_table(spark, tmp_path):
     assert got == {8: (20, "corrected"), 6: (7, "unchanged"), 7: (1, "unchanged"), 9: (None, "added")}
 
 
+def test_changes_are_found_with_one_shuffle(spark, tmp_path):
+    # Made-up games: the stored table needs no second shuffle to compare its games with those before the delivery.
+    games = spark.range(4).selectExpr(
+        "id game_id", "'9/1/2024' schedule_date", "2024 schedule_season", "string(id % 3) team_home", "'B' team_away",
+        "int(id) score_home", "int(id) score_away")
+    table = C.stored_games(spark, str(tmp_path / "t"))
+    C.deliver_games(table, games.where("game_id < 2"), "one")
+    C.deliver_games(table, games.where("game_id >= 2"), "two")
+    changes = C.game_changes(table, "two")
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {r.game_id: r.change for r in changes.collect()} == {3: "corrected", 1: "unchanged", 2: "added"}
+
+
 def test_feed_files_follow_the_feed(spark, small_dir, tmp_path):
     feed = C.game_feed(spark, small_dir, json_dir=str(tmp_path / "json"))
     lines = [json.loads(line) for part in sorted((tmp_path / "json").glob("part-*")) for line in open(part)]
